@@ -65,6 +65,9 @@ def market_scores(scores: DataFrame, posts: DataFrame) -> DataFrame:
 def activity_features(flat_timed: DataFrame) -> DataFrame:
     """Per-account posting behaviour over the whole archive.
 
+    ``flat_timed`` holds flattened posts with their label, time and the text as
+    delivered (``raw_text``).
+
     ``posts``, ``relevant_posts``, ``active_days``, ``active_hours``, ``first_post``,
     ``last_post``, ``distinct_texts`` and ``mean_retweets`` per exact screen name.
     """
@@ -75,7 +78,7 @@ def activity_features(flat_timed: DataFrame) -> DataFrame:
         F.countDistinct(F.hour("date_time")).alias("active_hours"),
         F.min("date_time").alias("first_post"),
         F.max("date_time").alias("last_post"),
-        F.countDistinct("text").alias("distinct_texts"),
+        F.countDistinct("raw_text").alias("distinct_texts"),
         F.avg("retweet_count").alias("mean_retweets"),
     ))
 

@@ -4,6 +4,7 @@ airing reports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import airings as air
 from adpulse.operators import reports
@@ -92,5 +93,10 @@ def market_point_lookup(spark: SparkSession, tables_dir: str, name: str | None =
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ad feed from CSV with a header line, as 19 text columns."""
-    return read_header_csv(spark, path, AIRING_FEED)
+    """The ad feed from CSV with a header line, as 19 text columns.
+
+    An empty field means a missing value in the feed, whether quoted or not, so both
+    read as null.
+    """
+    feed = read_header_csv(spark, path, AIRING_FEED)
+    return feed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in feed.columns])

@@ -162,7 +162,8 @@ def top_hashtags_by_candidate_day(spark: SparkSession, tables_dir: str, top: int
 
 def flat_labelled_timed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flattened post with its label, time and buckets."""
-    return msg.with_post_time(msg.with_label(post_flatten(spark, tables_dir)))
+    flat = post_flatten(spark, tables_dir).withColumn("raw_text", F.col("text"))
+    return msg.with_post_time(msg.with_label(flat))
 
 
 def account_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs run over the stored archive table: each reads the line table as a file
 stream, processes everything available (``availableNow``), and returns the stored result.
 
-Checkpoints live in the cluster's checkpoint folder and outputs under the warehouse,
-both keyed by the input folder, so running a job again resumes from its checkpoint
-and adds nothing for files already processed.
+Each output and its stream checkpoint (the progress record) live side by side under
+the warehouse, keyed by the input folder, so running a job again resumes from its
+checkpoint and adds nothing for files already processed.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.common import inputs
-from adpulse.session import checkpoint_root, output_dir, source_tag
+from adpulse.session import output_dir
 from adpulse.sources.tables import table_path
 from adpulse.streaming import jobs
 from adpulse.streaming.sources import line_table_stream
 
 
 def _checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{checkpoint_root(spark)}/adpulse/{source_tag(tables_dir)}/{name}"
+    """The stream's progress record, kept beside its output so the two move together."""
+    return output_dir(spark, tables_dir, f"{name}_progress")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def capture_lines(lines: DataFrame) -> DataFrame:
     tracked English messages; each line unchanged."""
     keys = top_level_key_count(F.col("value"))
     msg = F.from_json("value", "lang string, text string")
-    keep = (keys <= 2) | ((keys > 2) & (msg["lang"] == "en") & track_match(msg["text"]))
+    tracked = F.col("file_name").contains(ARCHIVE_MARKER) & (msg["lang"] == "en") & track_match(msg["text"])
+    keep = (keys <= 2) | ((keys > 2) & tracked)
     return lines.where(keep).select("value")
 
 
