@@ -105,3 +105,25 @@ def load_score_files(spark: SparkSession, files: str, table_path: str) -> DataFr
     loaded = read_headerless_csv(spark, files, BOT_SCORES)
     append_table(loaded, table_path)
     return read_back(spark, table_path, BOT_SCORES).agg(F.count("*").alias("n"))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'message_lines' AS table_name, count(*) AS n FROM message_lines
+UNION ALL SELECT 'ad_airings', count(*) FROM ad_airings
+UNION ALL SELECT 'bot_scores', count(*) FROM bot_scores
+UNION ALL SELECT 'gazetteer', count(*) FROM gazetteer
+UNION ALL SELECT 'market_master', count(*) FROM market_master
+UNION ALL SELECT 'market_crosswalk', count(*) FROM market_crosswalk
+UNION ALL SELECT 'sentiment_lexicon', count(*) FROM sentiment_lexicon
+"""
+
+BOT_SCORE_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY screen_name NULLS FIRST, score NULLS FIRST,
+    content_classification NULLS FIRST, temporal_classification NULLS FIRST,
+    network_classification NULLS FIRST, friend_classification NULLS FIRST,
+    sentiment_classification NULLS FIRST, user_classification NULLS FIRST) AS INTEGER) AS rank, *
+FROM bot_scores
+QUALIFY rank <= 100
+"""

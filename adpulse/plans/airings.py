@@ -100,3 +100,96 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     feed = read_header_csv(spark, path, AIRING_FEED)
     return feed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in feed.columns])
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names), used to
+# test the jobs above.
+
+AIRING_TIME_PARSE_SQL = r"""
+WITH t AS (
+  SELECT id,
+    CASE WHEN regexp_matches(start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(start_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS start_time,
+    CASE WHEN regexp_matches(end_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(end_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS end_time,
+    CASE WHEN regexp_matches(date_created, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(date_created, 1, 19), '%Y-%m-%d %H:%M:%S') END AS date_created
+  FROM ad_airings)
+SELECT id, start_time, end_time, date_created, CAST(start_time AS DATE) AS ad_date,
+       CAST(hour(start_time) AS INTEGER) AS hours, CAST(minute(start_time) AS INTEGER) AS minutes
+FROM t
+"""
+
+AIRING_CANDIDATE_LABEL_SQL = """
+SELECT id, candidates,
+  CASE WHEN contains(candidates, 'Trumbull') AND contains(candidates, 'Calloway') THEN 'both'
+       WHEN contains(candidates, 'Trumbull') THEN 'trumbull'
+       WHEN contains(candidates, 'Calloway') THEN 'calloway' END AS candidate
+FROM ad_airings
+"""
+
+AIRING_SNAPSHOT_SQL = r"""
+WITH cw AS (SELECT DISTINCT addata_dma, masterdata_dma FROM market_crosswalk),
+p AS (
+  SELECT a.*, cw.masterdata_dma,
+    CASE WHEN regexp_matches(a.start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(a.start_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS st,
+    CASE WHEN regexp_matches(a.end_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(a.end_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS et,
+    CASE WHEN regexp_matches(a.date_created, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(a.date_created, 1, 19), '%Y-%m-%d %H:%M:%S') END AS dc
+  FROM ad_airings a LEFT JOIN cw ON a.location = cw.addata_dma
+  WHERE a.race = 'PRES')
+SELECT id, wp_identifier, network, masterdata_dma AS location, program, program_type, st AS start_time,
+  CAST((hour(st) * 60 + minute(st) + 2) // 5 AS INTEGER) AS five_minute_interval,
+  CAST((hour(st) * 60 + minute(st) + 5) // 10 AS INTEGER) AS ten_minute_interval,
+  CAST((hour(st) * 60 + minute(st) + 7) // 15 AS INTEGER) AS fifteen_minute_interval,
+  et AS end_time, archive_id, embed_url, sponsors, sponsor_types, race,
+  TRY_CAST(trim(cycle) AS INTEGER) AS cycle, subjects,
+  CASE WHEN contains(candidates, 'Trumbull') AND contains(candidates, 'Calloway') THEN 'both'
+       WHEN contains(candidates, 'Trumbull') THEN 'trumbull'
+       WHEN contains(candidates, 'Calloway') THEN 'calloway' END AS candidates,
+  type, message, dc AS date_created, CAST(st AS DATE) AS ad_date
+FROM p
+"""
+
+CROSSWALK_ANNOTATE_SQL = """
+SELECT a.id, a.location, cw.masterdata_dma
+FROM ad_airings a
+LEFT JOIN (SELECT DISTINCT addata_dma, masterdata_dma FROM market_crosswalk) cw ON a.location = cw.addata_dma
+"""
+
+CROSSWALK_AUDIT_SQL = """
+SELECT a.location AS old_location, cw.masterdata_dma AS new_location
+FROM ad_airings a
+JOIN (SELECT DISTINCT addata_dma, masterdata_dma FROM market_crosswalk) cw
+  ON a.location = cw.addata_dma AND cw.masterdata_dma <> a.location
+"""
+
+UNMATCHED_FEED_MARKETS_SQL = r"""
+SELECT location, count(*) AS airings,
+  min(CASE WHEN regexp_matches(start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+           THEN try_strptime(substr(start_time, 1, 19), '%Y-%m-%d %H:%M:%S') END) AS first_start,
+  max(CASE WHEN regexp_matches(start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+           THEN try_strptime(substr(start_time, 1, 19), '%Y-%m-%d %H:%M:%S') END) AS last_start
+FROM ad_airings
+WHERE location IS NOT NULL AND location NOT IN (SELECT addata_dma FROM market_crosswalk)
+GROUP BY location
+"""
+
+SPONSOR_TONE_COUNTS_SQL = f"""
+SELECT sponsors, candidates AS candidate, count(*) AS airings,
+  CAST(count(*) FILTER (WHERE message = 'pro') AS BIGINT) AS pro_airings,
+  CAST(count(*) FILTER (WHERE message = 'con') AS BIGINT) AS con_airings,
+  count(DISTINCT location) AS markets
+FROM ({AIRING_SNAPSHOT_SQL}) s
+GROUP BY sponsors, candidates
+"""
+
+AD_VOLUME_BY_NETWORK_DAY_SQL = f"""
+SELECT location AS dma_name, network, candidates AS candidate, ad_date, count(*) AS airings,
+  count(DISTINCT wp_identifier) AS creatives,
+  CAST(coalesce(sum(epoch(end_time) - epoch(start_time)), 0) AS BIGINT) AS seconds
+FROM ({AIRING_SNAPSHOT_SQL}) s
+GROUP BY location, network, candidates, ad_date
+"""

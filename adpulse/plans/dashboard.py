@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import reports
 from adpulse.operators import rollups as ru
 from adpulse.operators.accounts import market_scores
+from adpulse.plans.airings import AIRING_SNAPSHOT_SQL
 from adpulse.plans.common import airings, inputs, posts
 from adpulse.schemas import AIRING_COLUMNS, POSTS
 from adpulse.session import output_dir
@@ -113,3 +114,35 @@ def dashboard_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     post_side = replace_table(ru.post_rollup(post_table, ru.distinct_scores(t.bot_scores)), out("post_rollup"))
     ad_side = ru.airing_rollup(airing_table, buckets="floor")
     return replace_table(ru.alignment(post_side, ad_side), out("alignment"))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names), used to
+# test the rollups above.
+
+AIRING_ROLLUP_SQL = f"""
+SELECT location AS dma_name, candidates AS candidate, ad_date, five_minute_interval,
+  count(*) AS ad_count,
+  CAST(count(*) FILTER (WHERE message = 'pro') AS BIGINT) AS pro_ads_count,
+  CAST(count(*) FILTER (WHERE message = 'con') AS BIGINT) AS con_ads_count
+FROM ({AIRING_SNAPSHOT_SQL}) s
+GROUP BY location, candidates, ad_date, five_minute_interval
+"""
+
+AIRING_ROLLUP_FLOOR_SQL = f"""
+SELECT location AS dma_name, candidates AS candidate, ad_date,
+  CAST((hour(start_time) * 60 + minute(start_time)) // 5 AS INTEGER) AS five_minute_interval,
+  count(*) AS ad_count,
+  CAST(count(*) FILTER (WHERE message = 'pro') AS BIGINT) AS pro_ads_count,
+  CAST(count(*) FILTER (WHERE message = 'con') AS BIGINT) AS con_ads_count
+FROM ({AIRING_SNAPSHOT_SQL}) s
+GROUP BY ALL
+"""
+
+AIRING_ROLLUP_AS_WRITTEN_SQL = f"""
+SELECT location AS dma_name, candidates AS candidate, ad_date, five_minute_interval,
+  count(*) AS ad_count,
+  CAST(count(*) FILTER (WHERE message > 'pro') AS BIGINT) AS pro_ads_count,
+  CAST(count(*) FILTER (WHERE message > 'con') AS BIGINT) AS con_ads_count
+FROM ({AIRING_SNAPSHOT_SQL}) s
+GROUP BY location, candidates, ad_date, five_minute_interval
+"""

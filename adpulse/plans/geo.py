@@ -67,3 +67,26 @@ def write_gazetteer_latin1(df: DataFrame, path: str) -> None:
 
 def gazetteer_export_path(spark: SparkSession, tables_dir: str) -> str:
     return output_dir(spark, tables_dir, "gazetteer_latin1")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+STATE_ALIAS_TABLE_SQL = """
+SELECT DISTINCT state_name AS alias, state_abbrev AS state, 'name' AS kind FROM gazetteer
+WHERE state_name IS NOT NULL AND state_abbrev IS NOT NULL
+UNION
+SELECT DISTINCT state_abbrev, state_abbrev, 'code' FROM gazetteer
+WHERE state_name IS NOT NULL AND state_abbrev IS NOT NULL
+"""
+
+STATE_CITY_LISTS_SQL = """
+SELECT state_abbrev AS state, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names,
+  CAST(count(DISTINCT name) AS INTEGER) AS n_names
+FROM gazetteer WHERE state_abbrev IS NOT NULL GROUP BY state_abbrev
+"""
+
+GAZETTEER_DUPLICATE_PLACES_SQL = """
+SELECT name, state_abbrev, count(*) AS listings, count(DISTINCT dma_key) AS markets, min(key) AS lowest_key,
+  arg_min([dma_name], key)[1] AS chosen_market
+FROM gazetteer GROUP BY name, state_abbrev HAVING count(*) > 1
+"""

@@ -38,3 +38,18 @@ def market_match_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scalable crosswalk: best match among master names sharing a character trigram."""
     t = inputs(spark, tables_dir)
     return mt.best_match_blocked(mt.feed_names(t.ad_airings), t.market_master)
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+MARKET_MATCH_LEVENSHTEIN_SQL = """
+WITH f AS (SELECT DISTINCT location AS addata_dma FROM ad_airings WHERE location IS NOT NULL),
+p AS (SELECT f.addata_dma, m.name, m.code, levenshtein(f.addata_dma, m.name) AS distance
+      FROM f CROSS JOIN market_master m)
+SELECT addata_dma, arg_min(name, (distance, code)) AS masterdata_dma, arg_min(code, (distance, code)) AS code,
+  CAST(min(distance) AS INTEGER) AS distance,
+  CASE WHEN greatest(length(addata_dma), length(arg_min(name, (distance, code)))) = 0 THEN 1.0
+       ELSE 1.0 - min(distance) / greatest(length(addata_dma), length(arg_min(name, (distance, code)))) END
+    AS similarity
+FROM p GROUP BY addata_dma
+"""
