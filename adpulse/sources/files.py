@@ -71,11 +71,13 @@ def write_headerless_csv(df: DataFrame, path: str, sep: str = ",", encoding: str
                          mode: str = "overwrite") -> None:
     """Headerless delimited text that reads back without splitting rows.
 
-    Fields holding the separator, a quote, CR or LF are quoted, inner quotes doubled.
+    Fields holding the separator, a quote, CR or LF are quoted, inner quotes doubled;
+    surrounding white space is written as it is.
     """
     (df.write.mode(mode)
      .option("header", "false").option("sep", sep).option("encoding", encoding)
      .option("quote", '"').option("escape", '"').option("quoteAll", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
