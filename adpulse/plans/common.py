@@ -1,14 +1,28 @@
 """Shared building blocks of the jobs: the enriched post table and the airing snapshot,
-computed from the input folder."""
+computed from the input folder.
+
+The post table is the costly one (parsing, sentiment, location), and most reports read
+it.  It is kept as a stored table beside a signature of the input files it was built
+from (paths, sizes and modification times, listed with the ``binaryFile`` source and
+folded on the executors).  A job that needs the post table reads the stored one while
+the signature still matches, and rebuilds it when any input file changed.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators.airings import snapshot
 from adpulse.operators.posts import enrich_posts
-from adpulse.session import ensure_utc
-from adpulse.sources.tables import Inputs
+from adpulse.schemas import POSTS
+from adpulse.session import ensure_utc, output_dir
+from adpulse.sources.sinks import read_back, replace_table
+from adpulse.sources.tables import Inputs, table_path
+
+# The inputs the enriched post table is built from.
+POST_INPUTS = ("message_lines", "gazetteer", "sentiment_lexicon")
 
 
 def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
@@ -17,10 +31,52 @@ def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(spark, tables_dir)
 
 
-def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
-    """The 20-column enriched post table built from the archive and dimensions."""
+def input_signature(spark: SparkSession, tables_dir: str, names=POST_INPUTS) -> str:
+    """A signature of the files behind the named input tables: their number and a
+    combined hash of each file's path, size and modification time."""
+    paths = [table_path(tables_dir, n) for n in names]
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "length", "modificationTime"))
+    row = listing.agg(F.count("*").alias("n"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
+def _stored_signature(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.text(path).first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
+
+
+def build_post_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored post table from the inputs (replacing it) and record the
+    signature of the inputs it was built from."""
     t = inputs(spark, tables_dir)
-    return enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon, **options)
+    signature = input_signature(spark, tables_dir)
+    path = output_dir(spark, tables_dir, "posts")
+    stored = replace_table(enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon), path, ["date"])
+    spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite").text(
+        output_dir(spark, tables_dir, "posts_inputs"))
+    return stored
+
+
+def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The 20-column enriched post table of the archive in ``tables_dir``.
+
+    With no options this is the stored post table, rebuilt first when its inputs have
+    changed.  Options (``prefer``, ``fan_out``, ``sentinels``) select legacy variants,
+    which are computed directly.
+    """
+    if options:
+        t = inputs(spark, tables_dir)
+        return enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon, **options)
+    ensure_utc(spark)
+    current = input_signature(spark, tables_dir)
+    if _stored_signature(spark, output_dir(spark, tables_dir, "posts_inputs")) != current:
+        return build_post_table(spark, tables_dir)
+    return read_back(spark, output_dir(spark, tables_dir, "posts"), POSTS)
 
 
 def airings(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

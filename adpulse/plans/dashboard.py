@@ -9,7 +9,7 @@ from adpulse.operators import reports
 from adpulse.operators import rollups as ru
 from adpulse.operators.accounts import market_scores
 from adpulse.plans.airings import AIRING_SNAPSHOT_SQL
-from adpulse.plans.common import airings, inputs, posts
+from adpulse.plans.common import airings, build_post_table, inputs, posts
 from adpulse.schemas import AIRING_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.sinks import replace_table
@@ -107,7 +107,7 @@ def dashboard_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     def out(name: str) -> str:
         return output_dir(spark, tables_dir, name)
 
-    post_table = replace_table(posts(spark, tables_dir), out("posts"), ["date"]).select(*POSTS.fieldNames())
+    post_table = build_post_table(spark, tables_dir).select(*POSTS.fieldNames())
     airing_table = replace_table(airings(spark, tables_dir), out("airings"), ["ad_date"]).select(*AIRING_COLUMNS)
     replace_table(market_scores(t.bot_scores, post_table), out("account_market_scores"))
     replace_table(ru.airing_rollup(airing_table), out("airing_rollup"))

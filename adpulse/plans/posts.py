@@ -16,7 +16,7 @@ from adpulse.operators import accounts as acc
 from adpulse.operators import messages as msg
 from adpulse.operators import sentiment as sen
 from adpulse.operators.posts import enrich_posts
-from adpulse.plans.common import inputs, posts
+from adpulse.plans.common import build_post_table, inputs, posts
 from adpulse.schemas import POST_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.files import first_archive_file, write_headerless_csv
@@ -88,9 +88,10 @@ def lexicon_miss_tokens_top(spark: SparkSession, tables_dir: str, top: int = 200
 def post_enrich_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the enriched post table from the whole archive, replacing the previous one.
 
-    The table is stored partitioned by day.
+    The table is stored partitioned by day, with the signature of the inputs it was
+    built from, so the reports that read it know it is current.
     """
-    return replace_table(posts(spark, tables_dir), output_dir(spark, tables_dir, "posts"), ["date"])
+    return build_post_table(spark, tables_dir)
 
 
 def post_enrich_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
