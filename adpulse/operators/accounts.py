@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.text import normalise_text
 from adpulse.schemas import SCORE_CATEGORIES, SCORER_RESPONSE
-from adpulse.session import ensure_checkpoint_dir, ship_with_tasks
+from adpulse.session import ensure_checkpoint_dir, materialize, ship_with_tasks
 
 SCORE_COLUMNS = ("screen_name", "score", *SCORE_CATEGORIES)
 
@@ -100,42 +100,61 @@ def model_features(features: DataFrame) -> DataFrame:
     )
 
 
-def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20, seed: int = 7) -> DataFrame:
-    """Fit a regression tree on scored accounts and predict a score for every active one.
+def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20,
+                     ridge: float = 1.0) -> DataFrame:
+    """Fit a ridge regression of bot score on behaviour features and predict a score for
+    every account with at least ``min_posts`` posts.
 
-    Labels are each account's largest non-null score.  Predictions are clipped to
-    [0, 1].  When the fitted tree does not beat the mean label on absolute error over
-    the labelled accounts, the median label (which minimises absolute error among
+    Labels are each account's largest non-null score.  Features are standardised over
+    the active accounts; the normal equations are summed on the executors in one
+    aggregation (a fixed number of sums, however many accounts) and the small
+    (features + 1)-square system is solved on the driver.  Predictions are clipped to
+    [0, 1].  When the fit does not beat the mean label on absolute error over the
+    labelled accounts, the median label (which minimises absolute error among
     constants) is predicted instead.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
+    import numpy as np
 
     active = model_features(features.where(F.col("posts") >= min_posts))
     labels = (scores.where(F.col("score").isNotNull()).groupBy("screen_name")
               .agg(F.max("score").alias("label"))
               .withColumnRenamed("screen_name", "user_screen_name"))
-    data = active.join(labels, "user_screen_name", "left")
-    vectors = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(data)
-    train = vectors.where(F.col("label").isNotNull())
-    if train.limit(1).count() == 0:
+    data = materialize(active.join(labels, "user_screen_name", "left"))
+    cols = list(FEATURE_COLUMNS)
+    moments = data.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                       *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    z = [((F.col(c) - F.lit(moments[f"m_{c}"] or 0.0)) / F.lit(moments[f"s_{c}"] or 1.0)) if moments[f"s_{c}"]
+         else F.lit(0.0) for c in cols]
+    terms = [F.lit(1.0)] + z
+    k = len(terms)
+    labelled = data.where(F.col("label").isNotNull())
+    sums = labelled.agg(
+        F.count("*").alias("n"),
+        *[F.sum(terms[i] * terms[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)],
+        *[F.sum(terms[i] * F.col("label")).alias(f"xy_{i}") for i in range(k)],
+    ).first()
+    if not sums["n"]:
         return data.select("user_screen_name", F.lit(False).alias("labelled"),
                            F.lit(None).cast("double").alias("label"), F.lit(0.5).alias("predicted_score"))
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=4,
-                                 minInstancesPerNode=2, seed=seed).fit(train)
-    predicted = tree.transform(vectors).withColumn(
-        "prediction", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)))
-    stats = predicted.where(F.col("label").isNotNull()).agg(
+    xtx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = sums[f"xx_{i}_{j}"]
+    xty = np.array([sums[f"xy_{i}"] for i in range(k)])
+    penalty = np.eye(k) * ridge
+    penalty[0, 0] = 0.0
+    weights = np.linalg.lstsq(xtx + penalty, xty, rcond=None)[0]
+    fitted = sum((F.lit(float(w)) * t for w, t in zip(weights, terms)), F.lit(0.0))
+    prediction = F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))
+    check = labelled.agg(
+        F.avg(F.abs(prediction - F.col("label"))).alias("model"),
         F.avg("label").alias("mean_label"),
         F.percentile(F.col("label"), 0.5).alias("median_label"),
     ).first()
-    errors = predicted.where(F.col("label").isNotNull()).agg(
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
-        F.avg(F.abs(F.lit(stats["mean_label"]) - F.col("label"))).alias("mean"),
-    ).first()
-    final = F.col("prediction") if errors["model"] <= errors["mean"] else F.lit(float(stats["median_label"]))
-    return predicted.select("user_screen_name", F.col("label").isNotNull().alias("labelled"),
-                            "label", final.cast("double").alias("predicted_score"))
+    mean_error = labelled.agg(F.avg(F.abs(F.lit(check["mean_label"]) - F.col("label")))).first()[0]
+    final = prediction if check["model"] <= mean_error else F.lit(float(check["median_label"]))
+    return data.select("user_screen_name", F.col("label").isNotNull().alias("labelled"),
+                       "label", final.cast("double").alias("predicted_score"))
 
 
 def coordinated_groups(flat: DataFrame, min_length: int = 30, max_rounds: int = 50) -> DataFrame:
