@@ -85,6 +85,36 @@ def flat_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return flatten(message_objects(archive_lines(lines)), keep)
 
 
+STAGED_COLUMNS = (
+    "file_name", *FLAT_COLUMNS, "clean_text", "candidate", "date_time", "date", "five_minute_interval",
+    "ten_minute_interval", "fifteen_minute_interval", "hashtags",
+)
+
+
+def stage_messages(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staging form of the archive: every message object of the archive files,
+    flattened, with its line-break-free text, contender label, UTC time, minute buckets
+    and distinct lower-cased hashtags.
+
+    ``text`` stays as delivered; ``clean_text`` has each CR and LF replaced by a space.
+    The JSON of each line is walked twice (key count, then the narrow parse), and
+    nothing else needs the raw line, so jobs downstream of the stored staging table
+    never parse JSON again.
+    """
+    parsed = parse_message(message_objects(archive_lines(lines)))
+    tags = F.array_distinct(F.filter(F.transform(F.col("msg.entities.hashtags"), lambda h: F.lower(h["text"])),
+                                     lambda t: t.isNotNull()))
+    flat = parsed.select(*keep, "file_name", *flat_columns(),
+                         strip_newlines(F.col("msg.text")).alias("clean_text"),
+                         parse_post_time(F.col("msg.created_at")).alias("date_time"),
+                         tags.alias("hashtags"))
+    return flat.select(*keep, "file_name", *FLAT_COLUMNS, "clean_text",
+                       mention_label(F.col("clean_text")).alias("candidate"), "date_time",
+                       F.to_date("date_time").alias("date"),
+                       *[c.alias(n) for n, c in bucket_columns(F.col("date_time"), "floor").items()],
+                       "hashtags")
+
+
 def with_label(posts: DataFrame) -> DataFrame:
     """Adds the line-break-free text and the contender label."""
     return (posts.withColumn("text", strip_newlines(F.col("text")))
@@ -154,22 +184,16 @@ def late_arrivals(lines: DataFrame, posts_with_time: DataFrame, late_seconds: in
                     "max_lateness_seconds"))
 
 
-def top_hashtags(messages: DataFrame, top: int = 10) -> DataFrame:
+def top_hashtags(staged: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` hashtags per contender label and day among relevant, dated posts.
 
     A line counts once per distinct lower-cased hashtag.  Hashtags are counted per
     (label, day, hashtag) with partial aggregation before the ranking window, so the
     window only sees one row per hashtag.
     """
-    parsed = parse_message(messages)
-    posts = (parsed.select(
-        mention_label(strip_newlines(F.col("msg.text"))).alias("candidate"),
-        F.to_date(parse_post_time(F.col("msg.created_at"))).alias("date"),
-        F.array_distinct(F.filter(F.transform(F.col("msg.entities.hashtags"), lambda h: F.lower(h["text"])),
-                                  lambda t: t.isNotNull())).alias("tags"))
-        .where((F.col("candidate") != "none") & F.col("date").isNotNull()))
-    counts = (posts.select("candidate", "date", F.explode("tags").alias("hashtag"))
+    posts = staged.where((F.col("candidate") != "none") & F.col("date").isNotNull())
+    counts = (posts.select("candidate", "date", F.explode("hashtags").alias("hashtag"))
               .groupBy("candidate", "date", "hashtag").agg(F.count("*").alias("posts")))
     w = Window.partitionBy("candidate", "date").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
             .select("candidate", "date", "rank", "hashtag", "posts"))

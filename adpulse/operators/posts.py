@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import strip_newlines
 from adpulse.operators.geo import market_table, resolve_locations
-from adpulse.operators.messages import flat_posts, with_label, with_post_time
+from adpulse.operators.messages import stage_messages
 from adpulse.operators.sentiment import score_units
 from adpulse.schemas import POST_COLUMNS
 from adpulse.session import materialize
@@ -82,6 +82,18 @@ def attach_location(posts: DataFrame, gazetteer: DataFrame, prefer: str = "place
     return located.join(markets, ["city", "state"], "left")
 
 
+def enrich_staged(staged: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, prefer: str = "place",
+                  fan_out: bool = False) -> DataFrame:
+    """Staged messages (see ``messages.stage_messages``) to the 20-column post table.
+
+    Keeps the relevant posts (label not ``none``); repeated lines and ids stay repeated.
+    """
+    flat = staged.withColumnRenamed("text", "raw_text").withColumnRenamed("clean_text", "text")
+    scored = attach_sentiment(flat, lexicon)
+    located = attach_location(scored, gazetteer, prefer, fan_out)
+    return located.select(*POST_COLUMNS)
+
+
 def enrich_posts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, prefer: str = "place",
                  fan_out: bool = False, sentinels: bool = False) -> DataFrame:
     """Archive lines to the 20-column post table.
@@ -89,20 +101,18 @@ def enrich_posts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, pre
     Keeps lines of ``.tweets`` files that are JSON objects with more than two top-level
     keys and whose label is not ``none``; repeated lines and ids stay repeated.
     ``prefer``, ``fan_out`` and ``sentinels`` select the legacy location choice, market
-    fan-out and placeholder values (``'NA'``, ``''``, ``'0'``) of old outputs.
+    fan-out and placeholder values (``'NA'``, ``''``, ``'0'``) of old outputs.  The
+    staged messages are materialised once, since sentiment, the rows and the location
+    pairs all read them.
     """
-    keep = ("value",) if sentinels else ()
-    flat = with_label(flat_posts(lines, keep).withColumn("raw_text", F.col("text")))
+    staged = stage_messages(lines, keep=("value",) if sentinels else ())
     if sentinels:
-        flat = _absent_as_blank(flat)
-    flat = materialize(flat)
-    scored = attach_sentiment(flat, lexicon)
-    located = attach_location(scored, gazetteer, prefer, fan_out)
-    timed = with_post_time(located)
+        staged = _absent_as_blank(staged)
+    posts = enrich_staged(materialize(staged), gazetteer, lexicon, prefer, fan_out)
     if sentinels:
-        timed = (timed.withColumn("city", F.coalesce("city", F.lit("0")))
+        posts = (posts.withColumn("city", F.coalesce("city", F.lit("0")))
                  .withColumn("state", F.coalesce("state", F.lit("0"))))
-    return timed.select(*POST_COLUMNS)
+    return posts
 
 
 def _absent_as_blank(rows: DataFrame) -> DataFrame:
@@ -117,6 +127,7 @@ def _absent_as_blank(rows: DataFrame) -> DataFrame:
     return (rows
             .withColumn("place", F.when(place_obj.isNull(), F.lit("NA")).otherwise(F.col("place")))
             .withColumn("text", blank_if_absent("text", top, "text"))
+            .withColumn("clean_text", blank_if_absent("clean_text", top, "text"))
             .withColumn("user_location", blank_if_absent("user_location", user_keys, "location"))
             .withColumn("user_name", blank_if_absent("user_name", user_keys, "name"))
             .withColumn("user_screen_name", blank_if_absent("user_screen_name", user_keys, "screen_name"))

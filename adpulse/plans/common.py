@@ -1,27 +1,32 @@
-"""Shared building blocks of the jobs: the enriched post table and the airing snapshot,
-computed from the input folder.
-
-The post table is the costly one (parsing, sentiment, location), and most reports read
-it.  It is kept as a stored table beside a signature of the input files it was built
-from (paths, sizes and modification times, listed with the ``binaryFile`` source and
-folded on the executors).  A job that needs the post table reads the stored one while
-the signature still matches, and rebuilds it when any input file changed.
+"""Shared building blocks of the jobs: the staged archive, the enriched post table and
+the airing snapshot, computed from the input folder.
+
+Parsing the archive and enriching posts are the costly steps, and most jobs read their
+results.  Both are kept as stored tables, each beside a signature of the input files it
+was built from (paths, sizes and modification times, listed with the ``binaryFile``
+source and folded on the executors).  A job reads the stored table while the signature
+still matches and rebuilds it when an input file changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adpulse.operators.airings import snapshot
-from adpulse.operators.posts import enrich_posts
-from adpulse.schemas import POSTS
+from adpulse.operators.messages import STAGED_COLUMNS, stage_messages
+from adpulse.operators.posts import enrich_posts, enrich_staged
+from adpulse.schemas import POSTS, STAGED_MESSAGES
 from adpulse.session import ensure_utc, output_dir
 from adpulse.sources.sinks import read_back, replace_table
 from adpulse.sources.tables import Inputs, table_path
 
-# The inputs the enriched post table is built from.
+# The inputs each stored dataset is built from.
+STAGED_INPUTS = ("message_lines",)
 POST_INPUTS = ("message_lines", "gazetteer", "sentiment_lexicon")
 
 
@@ -31,7 +36,7 @@ def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(spark, tables_dir)
 
 
-def input_signature(spark: SparkSession, tables_dir: str, names=POST_INPUTS) -> str:
+def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """A signature of the files behind the named input tables: their number and a
     combined hash of each file's path, size and modification time."""
     paths = [table_path(tables_dir, n) for n in names]
@@ -50,16 +55,43 @@ def _stored_signature(spark: SparkSession, path: str) -> str | None:
     return row[0] if row else None
 
 
+def _rebuild(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
+             build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    signature = input_signature(spark, tables_dir, names)
+    stored = replace_table(build(), output_dir(spark, tables_dir, name), partition_by)
+    (spark.createDataFrame([(signature,)], "signature string").coalesce(1)
+     .write.mode("overwrite").text(output_dir(spark, tables_dir, f"{name}_inputs")))
+    return stored
+
+
+def _current(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str], schema: StructType,
+             rebuild: Callable[[], DataFrame]) -> DataFrame:
+    ensure_utc(spark)
+    signature = input_signature(spark, tables_dir, names)
+    if _stored_signature(spark, output_dir(spark, tables_dir, f"{name}_inputs")) != signature:
+        return rebuild()
+    return read_back(spark, output_dir(spark, tables_dir, name), schema)
+
+
+def build_staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored staging table of the archive (replacing it)."""
+    t = inputs(spark, tables_dir)
+    return _rebuild(spark, tables_dir, "staged_messages", STAGED_INPUTS, lambda: stage_messages(t.message_lines))
+
+
+def staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged archive (every message object flattened, labelled and timed), stored
+    and rebuilt only when the archive changed."""
+    return _current(spark, tables_dir, "staged_messages", STAGED_INPUTS, STAGED_MESSAGES,
+                    lambda: build_staged_messages(spark, tables_dir)).select(*STAGED_COLUMNS)
+
+
 def build_post_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the stored post table from the inputs (replacing it) and record the
-    signature of the inputs it was built from."""
+    """Rebuild the stored post table (replacing it), partitioned by day."""
     t = inputs(spark, tables_dir)
-    signature = input_signature(spark, tables_dir)
-    path = output_dir(spark, tables_dir, "posts")
-    stored = replace_table(enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon), path, ["date"])
-    spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite").text(
-        output_dir(spark, tables_dir, "posts_inputs"))
-    return stored
+    staged = staged_messages(spark, tables_dir)
+    return _rebuild(spark, tables_dir, "posts", POST_INPUTS,
+                    lambda: enrich_staged(staged, t.gazetteer, t.sentiment_lexicon), ["date"])
 
 
 def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -72,11 +104,7 @@ def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     if options:
         t = inputs(spark, tables_dir)
         return enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon, **options)
-    ensure_utc(spark)
-    current = input_signature(spark, tables_dir)
-    if _stored_signature(spark, output_dir(spark, tables_dir, "posts_inputs")) != current:
-        return build_post_table(spark, tables_dir)
-    return read_back(spark, output_dir(spark, tables_dir, "posts"), POSTS)
+    return _current(spark, tables_dir, "posts", POST_INPUTS, POSTS, lambda: build_post_table(spark, tables_dir))
 
 
 def airings(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import geo
-from adpulse.operators import messages as msg
 from adpulse.operators import reports
-from adpulse.plans.common import inputs, posts
+from adpulse.plans.common import inputs, posts, staged_messages
 from adpulse.schemas import GAZETTEER
 from adpulse.session import output_dir
 from adpulse.sources.files import read_headerless_csv, write_headerless_csv
@@ -27,7 +26,7 @@ def state_city_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(city, state) and the text it came from, per distinct (place, profile location)."""
     t = inputs(spark, tables_dir)
-    pairs = msg.flat_posts(t.message_lines).select("place", "user_location").distinct()
+    pairs = staged_messages(spark, tables_dir).select("place", "user_location").distinct()
     return geo.resolve_locations(pairs, t.gazetteer).select("place", "user_location", "city", "state", "source")
 
 

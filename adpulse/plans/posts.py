@@ -16,7 +16,7 @@ from adpulse.operators import accounts as acc
 from adpulse.operators import messages as msg
 from adpulse.operators import sentiment as sen
 from adpulse.operators.posts import enrich_posts
-from adpulse.plans.common import build_post_table, inputs, posts
+from adpulse.plans.common import build_post_table, inputs, posts, staged_messages
 from adpulse.schemas import POST_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.files import first_archive_file, write_headerless_csv
@@ -41,31 +41,32 @@ def control_message_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten post fields of every message object, null for anything missing."""
-    return msg.flat_posts(inputs(spark, tables_dir).message_lines)
+    return staged_messages(spark, tables_dir).select(*msg.FLAT_COLUMNS)
 
 
 def post_mention_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's line-break-free text and the contender it mentions."""
-    return msg.with_label(post_flatten(spark, tables_dir)).select("id", "text", "candidate")
+    staged = staged_messages(spark, tables_dir)
+    return staged.select("id", F.col("clean_text").alias("text"), "candidate")
 
 
 def post_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's UTC creation time, calendar day and minute buckets."""
-    timed = msg.with_post_time(post_flatten(spark, tables_dir))
-    return timed.select("id", "created_at", "date_time", "date", "five_minute_interval",
-                        "ten_minute_interval", "fifteen_minute_interval")
+    return staged_messages(spark, tables_dir).select(
+        "id", "created_at", "date_time", "date", "five_minute_interval", "ten_minute_interval",
+        "fifteen_minute_interval")
 
 
 def sentence_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sentence of each distinct post."""
-    return sen.split_sentences(sen.post_texts(post_flatten(spark, tables_dir)), ["id"]).select(
+    return sen.split_sentences(sen.post_texts(staged_messages(spark, tables_dir)), ["id"]).select(
         "id", F.col("pos").cast("int"), "sentence")
 
 
 def sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polarity, subjectivity and lexicon hits of every sentence."""
     t = inputs(spark, tables_dir)
-    sentences = sen.split_sentences(sen.post_texts(msg.flat_posts(t.message_lines)), ["id"])
+    sentences = sen.split_sentences(sen.post_texts(staged_messages(spark, tables_dir)), ["id"])
     return sen.score_sentences(sentences, t.sentiment_lexicon, ["id"]).select(
         "id", F.col("pos").cast("int"), "polarity", "subjectivity", "hits")
 
@@ -73,13 +74,13 @@ def sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's maximum sentence polarity and maximum sentence subjectivity."""
     t = inputs(spark, tables_dir)
-    return sen.post_scores(msg.flat_posts(t.message_lines), t.sentiment_lexicon)
+    return sen.post_scores(staged_messages(spark, tables_dir), t.sentiment_lexicon)
 
 
 def lexicon_miss_tokens_top(spark: SparkSession, tables_dir: str, top: int = 200) -> DataFrame:
     """The most frequent tokens of relevant posts that the lexicon does not know."""
     t = inputs(spark, tables_dir)
-    texts = sen.post_texts(msg.flat_posts(t.message_lines))
+    texts = sen.post_texts(staged_messages(spark, tables_dir))
     relevant = msg.with_label(texts).where(F.col("candidate") != "none").select("id", "text")
     sentences = sen.split_sentences(relevant, ["id"])
     return sen.lexicon_misses(sentences, t.sentiment_lexicon, ["id"], top)
@@ -151,20 +152,17 @@ def post_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_arrival_report(spark: SparkSession, tables_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Per archive file, how many posts arrived late and how late."""
-    lines = raw_message_scan(spark, tables_dir)
-    timed = msg.with_post_time(msg.flatten(msg.message_objects(lines), keep=("file_name",)))
-    return msg.late_arrivals(lines, timed, late_seconds)
+    return msg.late_arrivals(raw_message_scan(spark, tables_dir), staged_messages(spark, tables_dir), late_seconds)
 
 
 def top_hashtags_by_candidate_day(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The most used hashtags per contender label and day."""
-    return msg.top_hashtags(msg.message_objects(raw_message_scan(spark, tables_dir)), top)
+    return msg.top_hashtags(staged_messages(spark, tables_dir), top)
 
 
 def flat_labelled_timed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flattened post with its label, time and buckets."""
-    flat = post_flatten(spark, tables_dir).withColumn("raw_text", F.col("text"))
-    return msg.with_post_time(msg.with_label(flat))
+    return staged_messages(spark, tables_dir).withColumn("raw_text", F.col("text"))
 
 
 def account_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,4 +172,4 @@ def account_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def coordinated_account_groups(spark: SparkSession, tables_dir: str, min_length: int = 30) -> DataFrame:
     """Groups of accounts linked by posting identical texts."""
-    return acc.coordinated_groups(post_flatten(spark, tables_dir), min_length)
+    return acc.coordinated_groups(staged_messages(spark, tables_dir), min_length)

@@ -69,6 +69,29 @@ MARKET_CROSSWALK = T.StructType([
     T.StructField("masterdata_dma", T.StringType()),
 ])
 
+# The staged archive: flattened message objects with label, time, buckets and hashtags.
+STAGED_MESSAGES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("place", T.StringType()),
+    T.StructField("retweet_count", T.IntegerType()),
+    T.StructField("user_geo_enabled", T.BooleanType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("user_location", T.StringType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("user_screen_name", T.StringType()),
+    T.StructField("clean_text", T.StringType()),
+    T.StructField("candidate", T.StringType()),
+    T.StructField("date_time", T.TimestampType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("five_minute_interval", T.IntegerType()),
+    T.StructField("ten_minute_interval", T.IntegerType()),
+    T.StructField("fifteen_minute_interval", T.IntegerType()),
+    T.StructField("hashtags", T.ArrayType(T.StringType())),
+])
+
 # The enriched post table, in its column order.
 POST_COLUMNS = (
     "id", "place", "retweet_count", "text", "user_geo_enabled", "user_id", "user_location",
