@@ -17,8 +17,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Drop the table at ``path`` and recreate it from ``df``; returns the stored rows.
 
     Partitioned tables are replaced whole (static overwrite), so partitions whose rows
-    are gone from the input disappear too.
+    are gone from the input disappear too.  Rows are first rebalanced on the partition
+    columns, so each task writes few partitions (few, larger files) while adaptive
+    execution still splits a partition that holds many rows.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -29,6 +29,7 @@ from adpulse.operators.rollups import BOT_THRESHOLD, relevant_located
 from adpulse.schemas import POST_ROLLUP_KEYS, POSTS
 from adpulse.session import materialize
 from adpulse.sources.files import ARCHIVE_MARKER
+from adpulse.sources.tables import spread
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:
@@ -51,7 +52,7 @@ def enrich_incrementally(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     adding to it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = enrich_posts(batch, gazetteer, lexicon)
+        posts = enrich_posts(spread(batch), gazetteer, lexicon)
         (posts.write.mode("overwrite").partitionBy("date")
          .parquet(f"{target}/batch_id={batch_id}"))
 
@@ -170,7 +171,7 @@ def merge_post_rollup(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame
                       target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep the post rollup at ``target`` current: each batch's groups are merged in place."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = rollup_partials(enrich_posts(batch, gazetteer, lexicon), scores)
+        partials = rollup_partials(enrich_posts(spread(batch), gazetteer, lexicon), scores)
         merge_partials(partials, target, POST_ROLLUP_KEYS, ROLLUP_SUMS, "tweet_date", batch_id)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -214,7 +215,7 @@ def merge_mention_counts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     so nothing is dropped; there is no watermark because the state is the stored table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = mention_partials(enrich_posts(batch, gazetteer, lexicon))
+        partials = mention_partials(enrich_posts(spread(batch), gazetteer, lexicon))
         merge_partials(partials, target, ("candidate", "window_start", "window_date"),
                        ("posts", "sum_p", "cnt_p"), "window_date", batch_id)
 
