@@ -26,8 +26,8 @@ def _scores_by_id(with_id: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Sentiment of each post id that has at least one relevant row.
 
     The scored text is the id's smallest non-null raw text (all its rows count), with
-    line breaks replaced by spaces.  ``with_id`` arrives hash-partitioned by id, so the
-    aggregation, the sentence explosion and the scoring all run without another shuffle.
+    line breaks replaced by spaces.  The aggregation by id is the only shuffle: the
+    sentence explosion and both scoring aggregations reuse its partitioning.
     """
     per_id = (with_id.groupBy("id").agg(
         F.min("raw_text").alias("text"),
@@ -45,12 +45,14 @@ def _scores_by_text(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 def attach_sentiment(flat: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The relevant rows of labelled ``flat`` posts with ``polarity`` and ``subjectivity``.
 
-    Rows with an id are hash-partitioned by id once; that one shuffle serves the
-    per-id text choice, the scoring and the join of the scores back to the rows.  The
-    few rows without an id are scored from their own text (not co-located by a null
-    key, which would put them all in one task).
+    Scores are computed once per id (a partial, map-side ``min`` picks the text, so a
+    post delivered very many times costs one row per task before the shuffle) and then
+    joined back to the rows; the planner broadcasts the scores when they are small and
+    otherwise shuffle-joins them, where adaptive execution splits an id with very many
+    copies.  Rows without an id are scored from their own text (not grouped under a
+    null key, which would put them all in one task).
     """
-    with_id = flat.where(F.col("id").isNotNull()).repartition("id")
+    with_id = flat.where(F.col("id").isNotNull())
     no_id = flat.where(F.col("id").isNull() & F.col("candidate").isin(*RELEVANT_LABELS))
     scored_id = (with_id.where(F.col("candidate").isin(*RELEVANT_LABELS))
                  .join(_scores_by_id(with_id, lexicon), "id", "left"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INPUT_TABLES = (
     "message_lines",
@@ -32,14 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small file with one row group is read by one task; the per-line work on the
     archive (JSON parsing, regular expressions, tokenising) then runs serially.  Only in
-    that case the rows are redistributed by a hash of the whole row (deterministic on
-    retry, and without the sort a round-robin redistribution needs).  Large inputs
-    already arrive in many splits and are returned unchanged, so no shuffle is added at
-    scale.
+    that case the rows are redistributed by a hash of their position in the scan, which
+    spreads even many identical lines evenly and is the same on a retry (the scan order
+    is fixed).  Large inputs already arrive in many splits and are returned unchanged,
+    so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores, F.monotonically_increasing_id()).select(*df.columns)
     return df
 
 
