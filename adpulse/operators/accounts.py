@@ -259,7 +259,3 @@ def bot_share(posts: DataFrame, scores: DataFrame, threshold: float = 0.4) -> Da
         F.sum(F.when(s.isNull(), F.col("n")).otherwise(0)).alias("unscored_posts"),
     )
     return out.withColumn("bot_share", F.col("bot_posts") / F.col("posts"))
-
-
-def score_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SCORE_COLUMNS)

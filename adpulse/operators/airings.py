@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import feed_candidate_label
 from adpulse.functions.times import bucket_columns, parse_feed_time
-from adpulse.schemas import AIRING_COLUMNS, FEED_COLUMNS
+from adpulse.schemas import AIRING_COLUMNS
 
 TIME_COLUMNS = ("start_time", "end_time", "date_created")
 
@@ -125,7 +125,3 @@ def rejects(feed: DataFrame, crosswalk: DataFrame) -> DataFrame:
     problems = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (flagged.select("id", "location", "race", problems.alias("problems"))
             .where(F.size("problems") > 0))
-
-
-def feed_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FEED_COLUMNS)

@@ -38,10 +38,6 @@ def parse_tolerant(lines: DataFrame) -> DataFrame:
             .where(F.col("top_level_keys").isNotNull()))
 
 
-def drop_control_notices(parsed: DataFrame, min_keys: int = 2) -> DataFrame:
-    """Keep message objects with more than ``min_keys`` top-level keys (notices have one)."""
-    return parsed.where(F.col("top_level_keys") > min_keys)
-
 
 def message_objects(lines: DataFrame, min_keys: int = 2) -> DataFrame:
     """Archive lines that are messages: JSON objects with more than two top-level keys.
@@ -121,13 +117,6 @@ def with_label(posts: DataFrame) -> DataFrame:
             .withColumn("candidate", mention_label(F.col("text"))))
 
 
-def with_post_time(posts: DataFrame) -> DataFrame:
-    """Adds ``date_time`` (UTC), ``date`` and the floor five/ten/fifteen-minute buckets."""
-    ts = parse_post_time(F.col("created_at"))
-    return (posts.withColumn("date_time", ts)
-            .withColumns(bucket_columns(F.col("date_time"), "floor"))
-            .withColumn("date", F.to_date("date_time")))
-
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Every scanned line the post jobs skip, with why: blank, malformed, not_object, control."""

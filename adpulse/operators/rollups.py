@@ -20,7 +20,6 @@ BOT_THRESHOLD = 0.4
 AD_COUNTS = ("ad_count", "pro_ads_count", "con_ads_count")
 POST_COUNTS = ("tweetcount", "positive_tweet_count", "negative_tweet_count", "bot_tweet_count",
                "non_bot_tweet_count")
-POST_MEANS = ("avg_polarity", "avg_subjectivity", "avg_bot_polarity", "avg_non_bot_polarity")
 
 ALIGNMENT_COLUMNS = ("dma_name", "candidate", "date", "five_minute_interval", "ad_count",
                      "pro_ads_count", "con_ads_count", "tweetcount", "positive_tweet_count",

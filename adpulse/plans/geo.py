@@ -9,7 +9,6 @@ from adpulse.operators import geo
 from adpulse.operators import reports
 from adpulse.plans.common import inputs, posts, staged_messages
 from adpulse.schemas import GAZETTEER
-from adpulse.session import output_dir
 from adpulse.sources.files import read_headerless_csv, write_headerless_csv
 
 
@@ -64,9 +63,6 @@ def write_gazetteer_latin1(df: DataFrame, path: str) -> None:
     write_headerless_csv(df, path, encoding="ISO-8859-1")
 
 
-def gazetteer_export_path(spark: SparkSession, tables_dir: str) -> str:
-    return output_dir(spark, tables_dir, "gazetteer_latin1")
-
 
 # Reference SQL (DuckDB, input tables registered as views under their names).
 

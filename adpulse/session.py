@@ -7,14 +7,10 @@ import sys
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Session setting naming the root folder for the tables this package writes.
 WAREHOUSE_CONF = "adpulse.warehouse.dir"
 
-# Largest row count a dimension may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def ensure_utc(spark: SparkSession) -> None:
     """All post and airing times are UTC; calendar days and hours are taken in UTC."""
@@ -91,13 +87,3 @@ def ship_with_tasks(*modules: ModuleType | str | None) -> None:
             cloudpickle.register_pickle_by_value(module)
         except ValueError:
             pass
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only for a dimension whose row count is checked to be small.
-
-    Larger inputs are returned unhinted, so the planner (and AQE at run time) picks a
-    shuffle join instead.  Only use on dimension tables: the check runs a count.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

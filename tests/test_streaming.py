@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.posts import enrich_posts
 from adpulse.operators.rollups import distinct_scores, post_rollup
+from adpulse.sources.files import first_archive_file, read_archive_lines
 from adpulse.streaming import jobs
 from adpulse.streaming.sources import archive_text_stream, line_table_stream
 from tests.helpers import assert_same_rows
@@ -130,3 +131,17 @@ def test_text_archive_stream_names_files(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert got == [("c01/20161001000000.tweets", '{"a": 1, "b": 2, "c": 3}'),
                    ("c01/20161001000000.tweets", '{"limit": {"track": 1}}')]
+
+
+def test_text_archive_batch_reader(spark, scratch_dir):
+    root = f"{scratch_dir}/archive"
+    for folder, name, body in [("c00", "20161002000000.tweets", "b1\nb2\n"), ("c01", "20161001000000.tweets", "a1\n"),
+                               ("c01", "output.txt", "20161001000000.tweets\n")]:
+        os.makedirs(f"{root}/{folder}", exist_ok=True)
+        with open(f"{root}/{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    lines = read_archive_lines(spark, root)
+    assert sorted(tuple(r) for r in lines.collect()) == [
+        ("c00/20161002000000.tweets", "b1"), ("c00/20161002000000.tweets", "b2"), ("c01/20161001000000.tweets", "a1")]
+    first = first_archive_file(lines).collect()
+    assert sorted(tuple(r) for r in first) == [("c00/20161002000000.tweets", "b1"), ("c00/20161002000000.tweets", "b2")]
