@@ -187,3 +187,42 @@ def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int =
                       F.coalesce("na", F.lit(0)).cast("long").alias("posts_after"),
                       (F.col("pb") / F.col("cb")).alias("avg_polarity_before"),
                       (F.col("pa") / F.col("ca")).alias("avg_polarity_after"))
+
+
+def account_market_spread(posts: DataFrame, min_markets: int = 2) -> DataFrame:
+    """Accounts posting from at least ``min_markets`` markets on one day, with the markets.
+
+    One account in several markets on the same day points at location spoofing or
+    automated accounts.  The market list per account and day is bounded by the number
+    of markets.
+    """
+    rows = located(posts).where(F.col("user_screen_name").isNotNull() & F.col("date").isNotNull())
+    return (rows.groupBy("user_screen_name", "date")
+            .agg(F.count("*").alias("posts"), F.array_sort(F.collect_set("dma_name")).alias("market_list"))
+            .withColumn("markets", F.size("market_list").cast("long"))
+            .where(F.col("markets") >= min_markets)
+            .select("user_screen_name", "date", "markets", "posts", "market_list"))
+
+
+def prime_slots(airings: DataFrame, top: int = 3) -> DataFrame:
+    """Per market and station, the ``top`` five-minute slots of the day with the most
+    airings over the whole feed (ties to the earlier slot)."""
+    counts = (airings.where(F.col("location").isNotNull() & F.col("network").isNotNull()
+                            & F.col("five_minute_interval").isNotNull())
+              .groupBy(F.col("location").alias("dma_name"), "network", "five_minute_interval")
+              .agg(F.count("*").alias("airings")))
+    return (_ranked(counts, ["dma_name", "network"], [F.col("airings").desc(), F.col("five_minute_interval").asc()],
+                    top)
+            .select("dma_name", "network", "rank", "five_minute_interval", "airings"))
+
+
+def response_lift(response: DataFrame) -> DataFrame:
+    """Per market and contender: airings, mean posts in the window before and after an
+    airing, and the lift (posts after over posts before; null when none before)."""
+    return (response.groupBy("dma_name", "candidate").agg(
+        F.count("*").alias("airings"),
+        F.avg("posts_before").alias("mean_posts_before"),
+        F.avg("posts_after").alias("mean_posts_after"),
+        F.sum("posts_before").alias("_before"), F.sum("posts_after").alias("_after"))
+        .select("dma_name", "candidate", "airings", "mean_posts_before", "mean_posts_after",
+                F.when(F.col("_before") > 0, F.col("_after") / F.col("_before")).alias("lift")))

@@ -95,6 +95,22 @@ def airing_post_response(spark: SparkSession, tables_dir: str, window_minutes: i
     return reports.airing_response(airings(spark, tables_dir), posts(spark, tables_dir), window_minutes)
 
 
+def account_market_spread(spark: SparkSession, tables_dir: str, min_markets: int = 2) -> DataFrame:
+    """Accounts posting about the contenders from several markets on the same day."""
+    return reports.account_market_spread(posts(spark, tables_dir), min_markets)
+
+
+def airing_prime_slots(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
+    """Per market and station, the five-minute slots of the day that carry most airings."""
+    return reports.prime_slots(airings(spark, tables_dir), top)
+
+
+def airing_response_lift(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
+    """Per market and contender, how post volume after airings compares with before."""
+    response = reports.airing_response(airings(spark, tables_dir), posts(spark, tables_dir), window_minutes)
+    return reports.response_lift(response)
+
+
 def dashboard_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the post table, the airing table, the account-market scores, both rollups
     and the alignment, each from the stored output of the step before.

@@ -232,3 +232,44 @@ def test_legacy_enrichment(spark, data_root):
     got = {(r["id"], r["city"], r["state"], r["dma_name"]) for r in actual}
     assert got == {(e["id"], e["city"], e["state"], e["dma_name"]) for e in expected}
     assert all(r["place"] is not None for r in actual)
+
+
+def test_added_reports(spark, odd):
+    folder, posts, airings, _ = odd
+    spread = defaultdict(list)
+    for p in posts:
+        if p["user_screen_name"] is not None and p["date"] is not None and not _blank(p["dma_name"]):
+            spread[(p["user_screen_name"], p["date"])].append(p["dma_name"])
+    exp_spread = [{"user_screen_name": k[0], "date": k[1], "markets": len(set(v)), "posts": len(v),
+                   "market_list": sorted(set(v), key=lambda s: s.encode("utf-8"))}
+                  for k, v in spread.items() if len(set(v)) >= 2]
+    got = [{**r.asDict(), "market_list": list(r["market_list"])}
+           for r in dashboard.account_market_spread(spark, folder).collect()]
+    assert_same_rows(got, exp_spread, ["user_screen_name", "date", "markets", "posts", "market_list"])
+
+    slots = defaultdict(int)
+    for a in airings:
+        if a["location"] is not None and a["network"] is not None and a["five_minute_interval"] is not None:
+            slots[(a["location"], a["network"], a["five_minute_interval"])] += 1
+    by_station = defaultdict(list)
+    for (dma, net, b), n in slots.items():
+        by_station[(dma, net)].append((b, n))
+    exp_slots = []
+    for (dma, net), items in by_station.items():
+        items.sort(key=lambda kv: (-kv[1], kv[0]))
+        exp_slots += [{"dma_name": dma, "network": net, "rank": i + 1, "five_minute_interval": b, "airings": n}
+                      for i, (b, n) in enumerate(items[:3])]
+    assert_same_rows(dashboard.airing_prime_slots(spark, folder).collect(), exp_slots, list(exp_slots[0]))
+
+    response = dashboard.airing_post_response(spark, folder).collect()
+    lift = defaultdict(list)
+    for r in response:
+        lift[(r["dma_name"], r["candidate"])].append(r)
+    exp_lift = []
+    for (dma, cand), rs in lift.items():
+        before = sum(r["posts_before"] for r in rs)
+        after = sum(r["posts_after"] for r in rs)
+        exp_lift.append({"dma_name": dma, "candidate": cand, "airings": len(rs),
+                         "mean_posts_before": before / len(rs), "mean_posts_after": after / len(rs),
+                         "lift": after / before if before else None})
+    assert_same_rows(dashboard.airing_response_lift(spark, folder).collect(), exp_lift, list(exp_lift[0]))
