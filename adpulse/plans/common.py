@@ -4,13 +4,16 @@ the airing snapshot, computed from the input folder.
 Parsing the archive and enriching posts are the costly steps, and most jobs read their
 results.  Both are kept as stored tables, each beside a signature of the input files it
 was built from (paths, sizes and modification times, listed with the ``binaryFile``
-source and folded on the executors).  A job reads the stored table while the signature
+source and folded on the executors) and of the code that built it.  A job reads the stored table while the signature
 still matches and rebuilds it when an input file changed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +39,26 @@ def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(spark, tables_dir)
 
 
+@lru_cache(maxsize=1)
+def code_tag() -> str:
+    """A hash of this package's source, so stored tables built by other code are rebuilt."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
-    """A signature of the files behind the named input tables: their number and a
-    combined hash of each file's path, size and modification time."""
+    """A signature of the files behind the named input tables (their number and a
+    combined hash of each file's path, size and modification time) and of the code."""
     paths = [table_path(tables_dir, n) for n in names]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select("path", "length", "modificationTime"))
     row = listing.agg(F.count("*").alias("n"),
                       F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
+    return f"{code_tag()}:{row['n']}:{row['h']}"
 
 
 def _stored_signature(spark: SparkSession, path: str) -> str | None:
