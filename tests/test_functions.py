@@ -11,6 +11,7 @@ from adpulse.functions.text import feed_candidate_label, mention_label, strip_ne
 from adpulse.functions.times import bucket_columns, parse_feed_time, parse_post_time
 from tests import bruteforce
 
+# Post texts made up for the test.
 LABEL_CASES = [
     ("Trumbull was great", "trumbull"),
     ("HARRIET is very good!", "calloway"),

@@ -9,6 +9,7 @@ from adpulse.operators.posts import attach_location
 from adpulse.schemas import GAZETTEER
 from tests import bruteforce
 
+# A small lexicon, texts and gazetteer made up for the test.
 LEXICON = [
     ("good", "word", 0.5, 0.5, None), ("great", "word", 0.75, 0.75, None), ("bad", "word", -0.5, 0.75, None),
     ("awful", "word", -1.0, 1.0, None), ("very", "intensifier", None, None, 1.5),
