@@ -79,18 +79,28 @@ def find_state(text, pattern: str, mapping: dict[str, str]):
     return F.when(found != "", F.element_at(lookup, found))
 
 
-def find_city(text, names):
-    """The name in ``names`` occurring leftmost in ``text``; ties to the smaller name."""
+def find_city(text, names, longest: bool = False):
+    """The name in ``names`` occurring leftmost in ``text``.
+
+    At one position the smaller name in code-point order wins (``York`` before
+    ``York Haven``); ``longest`` prefers the longest name there instead.
+    """
     hits = F.filter(names, lambda n: F.instr(text, n) > 0)
-    best = F.array_min(F.transform(hits, lambda n: F.struct(F.instr(text, n).alias("at"), n.alias("name"))))
-    return best["name"]
+
+    def rank(n):
+        length = -F.length(n) if longest else F.lit(0)
+        return F.struct(F.instr(text, n).alias("at"), length.alias("len"), n.alias("name"))
+
+    return F.array_min(F.transform(hits, rank))["name"]
 
 
-def resolve_locations(pairs: DataFrame, gazetteer: DataFrame, prefer: str = "place") -> DataFrame:
+def resolve_locations(pairs: DataFrame, gazetteer: DataFrame, prefer: str = "place",
+                      longest: bool = False) -> DataFrame:
     """Adds ``city``, ``state`` and ``source`` to distinct ``(place, user_location)`` rows.
 
     ``prefer="place"`` uses the tagged place when its city resolves, else the profile;
-    ``prefer="profile"`` ignores the tagged place.
+    ``prefer="profile"`` ignores the tagged place.  ``longest`` prefers the longest
+    place name among those starting at the leftmost position.
     """
     pattern, mapping = state_pattern(state_aliases(gazetteer))
     lists = state_city_lists(gazetteer).select("state", "names")
@@ -107,8 +117,8 @@ def resolve_locations(pairs: DataFrame, gazetteer: DataFrame, prefer: str = "pla
     profile_lists = lists.select(F.col("state").alias("_profile_state"), F.col("names").alias("_profile_names"))
     joined = (located.join(place_lists, "_place_state", "left")
               .join(profile_lists, "_profile_state", "left"))
-    place_city = find_city(F.col("_place_city_text"), F.col("_place_names"))
-    profile_city = find_city(F.col("user_location"), F.col("_profile_names"))
+    place_city = find_city(F.col("_place_city_text"), F.col("_place_names"), longest)
+    profile_city = find_city(F.col("user_location"), F.col("_profile_names"), longest)
     with_cities = joined.withColumn("_place_city", place_city).withColumn("_profile_city", profile_city)
 
     use_place = F.col("_place_city").isNotNull() if prefer == "place" else F.lit(False)

@@ -105,6 +105,13 @@ def test_location_cases(spark, gazetteer):
         assert got[loc] == (state, city), loc
 
 
+def test_longest_city_option(spark, gazetteer):
+    pairs = spark.createDataFrame([(None, "York Haven, PA"), (None, "Erie and York, PA")],
+                                  "place string, user_location string")
+    got = {r["user_location"]: r["city"] for r in geo.resolve_locations(pairs, gazetteer, longest=True).collect()}
+    assert got == {"York Haven, PA": "York Haven", "Erie and York, PA": "Erie"}
+
+
 def test_place_preferred_and_profile_as_written(spark, gazetteer):
     pairs = spark.createDataFrame([("Reno, NV", "Denver, CO"), ("Reno", "Denver, CO"), ("Nowhere, XX", "Erie PA")],
                                   "place string, user_location string")
