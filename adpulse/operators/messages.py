@@ -38,7 +38,6 @@ def parse_tolerant(lines: DataFrame) -> DataFrame:
             .where(F.col("top_level_keys").isNotNull()))
 
 
-
 def message_objects(lines: DataFrame, min_keys: int = 2) -> DataFrame:
     """Archive lines that are messages: JSON objects with more than two top-level keys.
 
@@ -117,7 +116,6 @@ def with_label(posts: DataFrame) -> DataFrame:
             .withColumn("candidate", mention_label(F.col("text"))))
 
 
-
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Every scanned line the post jobs skip, with why: blank, malformed, not_object, control."""
     keys = F.col("_keys")

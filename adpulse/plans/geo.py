@@ -63,7 +63,6 @@ def write_gazetteer_latin1(df: DataFrame, path: str) -> None:
     write_headerless_csv(df, path, encoding="ISO-8859-1")
 
 
-
 # Reference SQL (DuckDB, input tables registered as views under their names).
 
 STATE_ALIAS_TABLE_SQL = """
