@@ -18,8 +18,8 @@ Plan shape: the caller groups posts by their key once (one shuffle).  Sentences
 tokens are exploded inside those partitions, the lexicon (a small dimension, broadcast
 by the planner's size check) is joined by hash joins, and both aggregations (per
 sentence, then per post) reuse the key's hash partitioning, so scoring adds no further
-shuffle.  A token's neighbours are read from the token array itself, so no window sort
-is needed.
+shuffle.  Each token is paired with its two predecessors inside the token array before
+the explosion, so no window sort is needed and rows stay small.
 """
 
 from __future__ import annotations
@@ -47,11 +47,18 @@ def split_sentences(units: DataFrame, keys: Sequence[str], text: str = "text", o
 
 
 def sentence_tokens(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., pos, tpos, token, tokens)``: every token of every sentence, and a
-    single row with a null token for a sentence without tokens."""
+    """``(keys..., pos, tpos, token, prev1, prev2)``: every token of every sentence with
+    the one or two tokens before it, and a single row with a null token for a sentence
+    without tokens.
+
+    The neighbours are paired with each token inside the sentence's array before the
+    explosion, so an exploded row carries three tokens, not the whole sentence.
+    """
     tokens = F.regexp_extract_all(F.lower(F.col("sentence")), F.lit(TOKEN_PATTERN), 0)
-    return (sentences.select(*keys, "pos", tokens.alias("tokens"))
-            .select(*keys, "pos", "tokens", F.posexplode_outer("tokens").alias("tpos", "token")))
+    triples = F.transform(tokens, lambda t, i: F.struct(t.alias("token"), F.get(tokens, i - 1).alias("prev1"),
+                                                        F.get(tokens, i - 2).alias("prev2")))
+    return (sentences.select(*keys, "pos", F.posexplode_outer(triples).alias("tpos", "t"))
+            .select(*keys, "pos", "tpos", "t.token", "t.prev1", "t.prev2"))
 
 
 def score_sentences(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,11 +72,7 @@ def score_sentences(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str
     negators = (lexicon.where(F.col("kind") == "negator")
                 .select(F.col("token").alias("prev2"), F.col("factor").alias("prev2_factor")))
 
-    exploded = sentence_tokens(sentences, keys).select(
-        *keys, "pos", "token",
-        F.when(F.col("tpos") >= 1, F.get(F.col("tokens"), F.col("tpos") - 1)).alias("prev1"),
-        F.when(F.col("tpos") >= 2, F.get(F.col("tokens"), F.col("tpos") - 2)).alias("prev2"),
-    )
+    exploded = sentence_tokens(sentences, keys).select(*keys, "pos", "token", "prev1", "prev2")
     joined = (exploded.join(words, "token", "left")
               .join(modifiers, "prev1", "left")
               .join(negators, "prev2", "left"))
