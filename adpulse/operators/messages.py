@@ -6,12 +6,13 @@ late arrivals) and hashtag counts, which read the same parsed lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.jsonlines import is_blank, is_json, top_level_key_count
 from adpulse.functions.text import mention_label, strip_newlines
 from adpulse.functions.times import bucket_columns, parse_post_time
+from adpulse.operators.ranking import top_k
 from adpulse.schemas import RAW_MESSAGE
 from adpulse.sources.files import ARCHIVE_MARKER
 
@@ -175,12 +176,12 @@ def top_hashtags(staged: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` hashtags per contender label and day among relevant, dated posts.
 
     A line counts once per distinct lower-cased hashtag.  Hashtags are counted per
-    (label, day, hashtag) with partial aggregation before the ranking window, so the
-    window only sees one row per hashtag.
+    (label, day, hashtag) with partial aggregation before the ranking, which is done in
+    salted sub-groups first so a day with very many hashtags is not ranked in one task.
     """
     posts = staged.where((F.col("candidate") != "none") & F.col("date").isNotNull())
     counts = (posts.select("candidate", "date", F.explode("hashtags").alias("hashtag"))
               .groupBy("candidate", "date", "hashtag").agg(F.count("*").alias("posts")))
-    w = Window.partitionBy("candidate", "date").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    order = [F.col("posts").desc(), F.col("hashtag").asc()]
+    return (top_k(counts, ["candidate", "date"], order, top, salt_by=["hashtag"])
             .select("candidate", "date", "rank", "hashtag", "posts"))

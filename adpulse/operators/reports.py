@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators.posts import RELEVANT_LABELS
-
-
-def _ranked(df: DataFrame, partition: list[str], order: list, top: int) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+from adpulse.operators.ranking import ranked as _ranked
+from adpulse.operators.ranking import top_k
 
 
 def _global_top(df: DataFrame, order: list, top: int) -> DataFrame:
@@ -57,7 +54,8 @@ def top_accounts(posts: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` accounts posting most in each market."""
     counts = (located(posts).where(F.col("user_screen_name").isNotNull())
               .groupBy("dma_name", "user_screen_name").agg(F.count("*").alias("posts")))
-    return (_ranked(counts, ["dma_name"], [F.col("posts").desc(), F.col("user_screen_name").asc()], top)
+    order = [F.col("posts").desc(), F.col("user_screen_name").asc()]
+    return (top_k(counts, ["dma_name"], order, top, salt_by=["user_screen_name"])
             .select("dma_name", "rank", "user_screen_name", "posts"))
 
 
