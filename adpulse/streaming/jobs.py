@@ -53,7 +53,7 @@ def enrich_incrementally(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         posts = enrich_posts(spread(batch), gazetteer, lexicon)
-        (posts.write.mode("overwrite").partitionBy("date")
+        (posts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
          .parquet(f"{target}/batch_id={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -121,7 +121,6 @@ def merge_partials(delta: DataFrame, target: str, keys: Sequence[str], sums: Seq
     schema = T.StructType([*delta.schema.fields, T.StructField("last_batch", T.LongType())])
     try:
         stored = spark.read.schema(schema).parquet(target)
-        stored.limit(1).count()
     except AnalysisException:
         stored = spark.createDataFrame([], schema)
     touched = delta.select(partition).distinct()
@@ -132,9 +131,7 @@ def merge_partials(delta: DataFrame, target: str, keys: Sequence[str], sums: Seq
     merged = (old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
               .withColumn("last_batch", F.lit(batch_id).cast("long")))
     merged = materialize(merged)
-    if merged.limit(1).count() == 0:
-        return
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
 
 
