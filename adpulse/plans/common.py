@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adpulse.operators.airings import snapshot
-from adpulse.operators.messages import STAGED_COLUMNS, stage_messages
+from adpulse.operators.messages import STAGED_COLUMNS, archive_lines, stage_messages
 from adpulse.operators.posts import enrich_posts, enrich_staged
 from adpulse.schemas import POSTS, STAGED_MESSAGES
 from adpulse.session import ensure_utc, output_dir
 from adpulse.sources.sinks import read_back, replace_table
-from adpulse.sources.tables import Inputs, table_path
+from adpulse.sources.files import ARCHIVE_MARKER
+from adpulse.sources.tables import Inputs, spread, table_path
 
 # The inputs each stored dataset is built from.
 STAGED_INPUTS = ("message_lines",)
@@ -50,6 +51,14 @@ def code_tag() -> str:
     return digest.hexdigest()[:12]
 
 
+def archive(spark: SparkSession, tables_dir: str, marker: str = ARCHIVE_MARKER) -> DataFrame:
+    """Lines of the message archive files, spread over the cores for the per-line work.
+
+    The file-name filter is applied first, so it still reaches the Parquet scan.
+    """
+    return spread(archive_lines(inputs(spark, tables_dir).message_lines, marker))
+
+
 def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """A signature of the files behind the named input tables (their number and a
     combined hash of each file's path, size and modification time) and of the code."""
@@ -89,8 +98,8 @@ def _current(spark: SparkSession, tables_dir: str, name: str, names: Sequence[st
 
 def build_staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored staging table of the archive (replacing it)."""
-    t = inputs(spark, tables_dir)
-    return _rebuild(spark, tables_dir, "staged_messages", STAGED_INPUTS, lambda: stage_messages(t.message_lines))
+    return _rebuild(spark, tables_dir, "staged_messages", STAGED_INPUTS,
+                    lambda: stage_messages(archive(spark, tables_dir)))
 
 
 def staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """
     if options:
         t = inputs(spark, tables_dir)
-        return enrich_posts(t.message_lines, t.gazetteer, t.sentiment_lexicon, **options)
+        return enrich_posts(archive(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, **options)
     return _current(spark, tables_dir, "posts", POST_INPUTS, POSTS, lambda: build_post_table(spark, tables_dir))
 
 

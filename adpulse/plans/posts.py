@@ -16,11 +16,12 @@ from adpulse.operators import accounts as acc
 from adpulse.operators import messages as msg
 from adpulse.operators import sentiment as sen
 from adpulse.operators.posts import enrich_posts
-from adpulse.plans.common import build_post_table, inputs, posts, staged_messages
+from adpulse.plans.common import archive, build_post_table, inputs, posts, staged_messages
 from adpulse.schemas import POST_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.files import first_archive_file, write_headerless_csv
 from adpulse.sources.sinks import replace_table
+from adpulse.sources.tables import spread
 
 
 def raw_message_scan(spark: SparkSession, tables_dir: str, marker: str = ".tweets") -> DataFrame:
@@ -30,13 +31,13 @@ def raw_message_scan(spark: SparkSession, tables_dir: str, marker: str = ".tweet
 
 def message_parse_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive lines that are JSON objects, with their number of top-level keys."""
-    lines = raw_message_scan(spark, tables_dir)
+    lines = archive(spark, tables_dir)
     return msg.parse_tolerant(lines).select("file_name", "value", F.col("top_level_keys").cast("int"))
 
 
 def control_message_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message objects without the stream's control notices."""
-    return msg.message_objects(raw_message_scan(spark, tables_dir)).select("file_name", "value")
+    return msg.message_objects(archive(spark, tables_dir)).select("file_name", "value")
 
 
 def post_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def post_first_file_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame
     """Enrich only the first archive file (ignoring any recorded progress) and write its
     posts as headerless delimited text."""
     t = inputs(spark, tables_dir)
-    first = first_archive_file(t.message_lines)
+    first = spread(first_archive_file(t.message_lines))
     enriched = enrich_posts(first, t.gazetteer, t.sentiment_lexicon)
     write_headerless_csv(enriched, output_dir(spark, tables_dir, "bootstrap_posts_csv"))
     return enriched
@@ -135,18 +136,18 @@ def post_first_file_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def message_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine every archive line the post jobs skip, with the reason."""
-    rejects = msg.line_rejects(raw_message_scan(spark, tables_dir))
+    rejects = msg.line_rejects(archive(spark, tables_dir))
     return replace_table(rejects, output_dir(spark, tables_dir, "message_line_rejects"))
 
 
 def undelivered_message_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive file, the control notices the stream sent."""
-    return msg.control_notice_tally(msg.parse_tolerant(raw_message_scan(spark, tables_dir)))
+    return msg.control_notice_tally(msg.parse_tolerant(archive(spark, tables_dir)))
 
 
 def post_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts delivered more than once, verbatim or with updated counts."""
-    flat = msg.flat_posts(inputs(spark, tables_dir).message_lines, keep=("file_name", "value"))
+    flat = msg.flat_posts(archive(spark, tables_dir), keep=("file_name", "value"))
     return msg.duplicate_ids(flat)
 
 

@@ -15,8 +15,6 @@ INPUT_TABLES = (
     "sentiment_lexicon",
 )
 
-# Tables whose rows carry costly per-row work (JSON parsing, text scanning).
-SPREAD_TABLES = ("message_lines",)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -53,8 +51,7 @@ class Inputs:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
-            df = read_table(self.spark, self.tables_dir, name)
-            return spread(df) if name in SPREAD_TABLES else df
+            return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
