@@ -157,29 +157,36 @@ def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20
                        "label", final.cast("double").alias("predicted_score"))
 
 
-def coordinated_groups(flat: DataFrame, min_length: int = 30, max_rounds: int = 50) -> DataFrame:
+def coordinated_groups(flat: DataFrame, min_length: int = 30) -> DataFrame:
     """Accounts linked by posting identical normalised texts, grouped into connected components.
 
     The account-text graph is bipartite; no account pairs are ever built, so a text
     shared by very many accounts costs one row per account.  Components are found by
-    min-label propagation: each text takes the smallest label of its accounts and each
-    account the smallest label of its texts, until nothing changes.  Lineage is cut
-    each round with a reliable checkpoint.
+    min-label propagation: each text takes the smallest label of its accounts, each
+    account the smallest label of its texts, and then the label of its label (pointer
+    jumping, which shortens long chains so the rounds grow with the logarithm of the
+    longest path).  Rounds continue until no label changes; every label is an account
+    of the same component and labels only decrease, so this always ends with each
+    component labelled by its smallest account.  Lineage is cut each round with a
+    reliable checkpoint.
     """
     edges = (flat.where(F.col("user_screen_name").isNotNull())
              .select("user_screen_name", normalise_text(F.col("text")).alias("t"))
              .where(F.length("t") >= min_length).distinct())
     shared = (edges.groupBy("t").agg(F.count("*").alias("n_accounts")).where(F.col("n_accounts") > 1)
               .select("t"))
-    links = edges.join(shared, "t").select("user_screen_name", F.xxhash64("t").alias("h"), "t")
     ensure_checkpoint_dir(flat.sparkSession)
-    links = links.checkpoint(eager=True)
+    links = edges.join(shared, "t").select("user_screen_name", "t").checkpoint(eager=True)
     labels = links.select("user_screen_name").distinct().withColumn("label", F.col("user_screen_name"))
-    for _ in range(max_rounds):
+    while True:
         text_label = (links.join(labels, "user_screen_name").groupBy("t")
                       .agg(F.min("label").alias("tl")))
-        new_labels = (links.join(text_label, "t").groupBy("user_screen_name")
-                      .agg(F.min("tl").alias("label"))).checkpoint(eager=True)
+        propagated = (links.join(text_label, "t").groupBy("user_screen_name")
+                      .agg(F.min("tl").alias("label")))
+        of_label = propagated.select(F.col("user_screen_name").alias("label"), F.col("label").alias("jump"))
+        new_labels = (propagated.join(of_label, "label", "left")
+                      .select("user_screen_name", F.least("label", F.coalesce("jump", "label")).alias("label"))
+                      .checkpoint(eager=True))
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "user_screen_name")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels
