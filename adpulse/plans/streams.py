@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans.common import inputs
+from adpulse.plans.common import code_tag, inputs
 from adpulse.session import output_dir
 from adpulse.sources.tables import table_path
 from adpulse.streaming import jobs
 from adpulse.streaming.sources import line_table_stream
 
 
+def _target(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The stream's output folder; a new version of this package starts a new output."""
+    return output_dir(spark, tables_dir, f"{name}_{code_tag()}")
+
+
 def _checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
     """The stream's progress record, kept beside its output so the two move together."""
-    return output_dir(spark, tables_dir, f"{name}_progress")
+    return f"{_target(spark, tables_dir, name)}_progress"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich archive files as they arrive, each once, and return the post table."""
     t = inputs(spark, tables_dir)
-    target = output_dir(spark, tables_dir, "posts_incremental")
+    target = _target(spark, tables_dir, "posts_incremental")
     jobs.enrich_incrementally(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, target,
                               _checkpoint(spark, tables_dir, "posts_incremental"))
     return jobs.read_incremental_posts(spark, target)
@@ -38,7 +43,7 @@ def post_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep English messages mentioning a tracked term, from the line stream."""
     inputs(spark, tables_dir)
-    target = output_dir(spark, tables_dir, "tracked_messages")
+    target = _target(spark, tables_dir, "tracked_messages")
     jobs.filter_tracked(_lines(spark, tables_dir), target, _checkpoint(spark, tables_dir, "tracked_messages"))
     return spark.read.parquet(target).select("file_name", "value")
 
@@ -46,7 +51,7 @@ def stream_track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_track_archive(spark: SparkSession, tables_dir: str, max_records: int = 10_000) -> DataFrame:
     """Archive control notices and tracked messages in files of at most ``max_records`` lines."""
     inputs(spark, tables_dir)
-    target = output_dir(spark, tables_dir, "capture_archive")
+    target = _target(spark, tables_dir, "capture_archive")
     jobs.archive_tracked(_lines(spark, tables_dir), target, _checkpoint(spark, tables_dir, "capture_archive"),
                          max_records)
     return spark.read.text(target).select("value")
@@ -55,7 +60,7 @@ def stream_track_archive(spark: SparkSession, tables_dir: str, max_records: int
 def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running posts and mean polarity per contender and five-minute window."""
     t = inputs(spark, tables_dir)
-    target = output_dir(spark, tables_dir, "mention_counts")
+    target = _target(spark, tables_dir, "mention_counts")
     jobs.merge_mention_counts(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, target,
                               _checkpoint(spark, tables_dir, "mention_counts"))
     return jobs.read_mention_counts(spark, target)
@@ -64,7 +69,7 @@ def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_rollup_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the post rollup current by merging each batch's groups into the stored table."""
     t = inputs(spark, tables_dir)
-    target = output_dir(spark, tables_dir, "post_rollup_merged")
+    target = _target(spark, tables_dir, "post_rollup_merged")
     jobs.merge_post_rollup(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, t.bot_scores, target,
                            _checkpoint(spark, tables_dir, "post_rollup_merged"))
     return jobs.read_merged_rollup(spark, target)
