@@ -151,40 +151,65 @@ def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int =
     """Per airing: posts about the same contender in the same market in the ``window``
     before and after it started, with their mean polarity.
 
-    A range join done as an equi-join: posts are first summed per (market, contender,
-    second), then each airing is joined to the ``window``-wide time slots its two ranges
-    touch (at most three), and the exact bounds are applied after the join.  The posts
-    are never paired with airings outside their market, contender and slot.
+    A range join done as equi-joins on pre-summed posts.  Posts are summed per (market,
+    contender, second) and per (market, contender, minute).  Each airing's two ranges
+    are cut into the whole minutes they cover, joined to the per-minute sums, and at
+    most two partial minutes at the range ends, joined to the per-second sums of that
+    minute with the exact bounds applied.  An airing thus meets at most about 300 summed
+    rows, however many posts or other airings share its market and time.
     """
     w = window_minutes * 60
     per_second = (posts.where(F.col("date_time").isNotNull() & F.col("dma_name").isNotNull())
                   .groupBy("dma_name", "candidate", F.col("date_time").cast("long").alias("t"))
                   .agg(F.count("*").alias("n"), F.sum("polarity").alias("sum_p"),
                        F.count("polarity").alias("cnt_p"))
-                  .withColumn("slot", F.floor(F.col("t") / w)))
+                  .withColumn("minute", F.floor(F.col("t") / 60)))
+    per_minute = (per_second.groupBy("dma_name", "candidate", "minute")
+                  .agg(F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")))
     spots = (airings.where(F.col("location").isNotNull() & F.col("start_time").isNotNull()
                            & F.col("candidates").isNotNull())
-             .groupBy("id").agg(F.min_by(F.struct("location", "candidates", "start_time"),
-                                         F.struct("location", "candidates", "start_time")).alias("a"))
+             .groupBy("id").agg(F.min(F.struct("location", "candidates", "start_time")).alias("a"))
              .select("id", F.col("a.location").alias("dma_name"), F.col("a.candidates").alias("candidate"),
-                     F.col("a.start_time").alias("start_time"))
-             .withColumn("s", F.col("start_time").cast("long")))
-    slots = spots.withColumn("slot", F.explode(F.sequence(F.floor((F.col("s") - w) / w),
-                                                          F.floor((F.col("s") + w - 1) / w))))
-    pairs = slots.join(per_second, ["dma_name", "candidate", "slot"])
-    before = (F.col("t") >= F.col("s") - w) & (F.col("t") < F.col("s"))
-    after = (F.col("t") >= F.col("s")) & (F.col("t") < F.col("s") + w)
-    sums = pairs.groupBy("id").agg(
-        F.sum(F.when(before, F.col("n"))).alias("nb"), F.sum(F.when(after, F.col("n"))).alias("na"),
-        F.sum(F.when(before, F.col("sum_p"))).alias("pb"), F.sum(F.when(after, F.col("sum_p"))).alias("pa"),
-        F.sum(F.when(before, F.col("cnt_p"))).alias("cb"), F.sum(F.when(after, F.col("cnt_p"))).alias("ca"),
-    )
-    out = spots.join(sums, "id", "left")
+                     F.col("a.start_time").alias("start_time")))
+    s_ = F.col("start_time").cast("long")
+    ranges = spots.select("id", "dma_name", "candidate", F.explode(F.array(
+        F.struct(F.lit("before").alias("side"), (s_ - w).alias("lo"), s_.alias("hi")),
+        F.struct(F.lit("after").alias("side"), s_.alias("lo"), (s_ + w).alias("hi")),
+    )).alias("r")).select("id", "dma_name", "candidate", "r.*")
+
+    lo, hi = F.col("lo"), F.col("hi")
+    first_full, last_full = F.ceil(lo / 60), F.floor(hi / 60) - 1
+    full = ranges.select("id", "dma_name", "candidate", "side", F.explode(
+        F.when(first_full <= last_full, F.sequence(first_full, last_full))).alias("minute"))
+    lo_minute, hi_minute = F.floor(lo / 60), F.floor(hi / 60)
+    head = F.when(lo % 60 != 0, F.struct(lo_minute.alias("minute"), lo.alias("plo"),
+                                         F.least(hi, (lo_minute + 1) * 60).alias("phi")))
+    tail = F.when((hi % 60 != 0) & ((lo % 60 == 0) | (hi_minute != lo_minute)),
+                  F.struct(hi_minute.alias("minute"), F.greatest(lo, hi_minute * 60).alias("plo"), hi.alias("phi")))
+    partial = (ranges.select("id", "dma_name", "candidate", "side",
+                             F.explode(F.filter(F.array(head, tail), lambda x: x.isNotNull())).alias("p"))
+               .select("id", "dma_name", "candidate", "side", "p.*"))
+
+    keys = ["dma_name", "candidate", "minute"]
+    sums = [F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")]
+    from_full = full.join(per_minute, keys).groupBy("id", "side").agg(*sums)
+    from_partial = (partial.join(per_second, keys).where((F.col("t") >= F.col("plo")) & (F.col("t") < F.col("phi")))
+                    .groupBy("id", "side").agg(*sums))
+    both = from_full.unionByName(from_partial)
+
+    def side(name: str, c: str):
+        return F.sum(F.when(F.col("side") == name, F.col(c)))
+
+    per_airing = both.groupBy("id").agg(
+        side("before", "n").alias("nb"), side("after", "n").alias("na"),
+        side("before", "sum_p").alias("pb"), side("after", "sum_p").alias("pa"),
+        side("before", "cnt_p").alias("cb"), side("after", "cnt_p").alias("ca"))
+    out = spots.join(per_airing, "id", "left")
     return out.select("id", "dma_name", "candidate", "start_time",
                       F.coalesce("nb", F.lit(0)).cast("long").alias("posts_before"),
                       F.coalesce("na", F.lit(0)).cast("long").alias("posts_after"),
-                      (F.col("pb") / F.col("cb")).alias("avg_polarity_before"),
-                      (F.col("pa") / F.col("ca")).alias("avg_polarity_after"))
+                      F.when(F.col("cb") > 0, F.col("pb") / F.col("cb")).alias("avg_polarity_before"),
+                      F.when(F.col("ca") > 0, F.col("pa") / F.col("ca")).alias("avg_polarity_after"))
 
 
 def account_market_spread(posts: DataFrame, min_markets: int = 2) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
+from adpulse.operators.reports import airing_response
 from adpulse.plans import accounts, dashboard
 from adpulse.plans import airings as airing_jobs
 from adpulse.plans import posts as post_jobs
@@ -273,3 +274,19 @@ def test_added_reports(spark, odd):
                          "mean_posts_before": before / len(rs), "mean_posts_after": after / len(rs),
                          "lift": after / before if before else None})
     assert_same_rows(dashboard.airing_response_lift(spark, folder).collect(), exp_lift, list(exp_lift[0]))
+
+
+def test_post_response_window_bounds(spark):
+    # Made-up airing and posts around the window edges.
+    airings = spark.createDataFrame([("a1", "M", "trumbull", datetime(2016, 10, 1, 10, 0, 30))],
+                                    "id string, location string, candidates string, start_time timestamp")
+    times = [(9, 30, 29, 0.9), (9, 30, 30, 0.1), (9, 45, 0, 0.3), (10, 0, 29, 0.5), (10, 0, 30, -0.2),
+             (10, 15, 0, -0.4), (10, 30, 29, 0.0), (10, 30, 30, 0.7)]
+    posts = spark.createDataFrame(
+        [("M", "trumbull", datetime(2016, 10, 1, h, m, s), p) for h, m, s, p in times]
+        + [("M", "calloway", datetime(2016, 10, 1, 10, 0, 40), 1.0), ("N", "trumbull", datetime(2016, 10, 1, 10, 1), 1.0)],
+        "dma_name string, candidate string, date_time timestamp, polarity double")
+    r = airing_response(airings, posts).first()
+    assert (r["posts_before"], r["posts_after"]) == (3, 3)
+    assert r["avg_polarity_before"] == pytest.approx((0.1 + 0.3 + 0.5) / 3)
+    assert r["avg_polarity_after"] == pytest.approx((-0.2 - 0.4 + 0.0) / 3)
