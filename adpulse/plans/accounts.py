@@ -25,7 +25,8 @@ def heavy_account_export(spark: SparkSession, tables_dir: str, threshold: int =
     list for the external bot scorer."""
     heavy = acc.heavy_accounts(posts(spark, tables_dir), threshold)
     stored = replace_table(heavy, output_dir(spark, tables_dir, "heavy_accounts"))
-    write_text_list(stored, "user_screen_name", output_dir(spark, tables_dir, "heavy_accounts_list"))
+    write_text_list(stored, "user_screen_name", output_dir(spark, tables_dir, "heavy_accounts_list"),
+                    mode="overwrite")
     return stored
 
 

@@ -24,7 +24,7 @@ def market_crosswalk_build(spark: SparkSession, tables_dir: str, min_ratio: floa
     crosswalk = mt.best_match(mt.feed_names(t.ad_airings), t.market_master, min_ratio)
     stored = replace_table(crosswalk, output_dir(spark, tables_dir, "market_crosswalk"))
     write_headerless_csv(stored.select("addata_dma", "masterdata_dma"),
-                         output_dir(spark, tables_dir, "market_crosswalk_csv"))
+                         output_dir(spark, tables_dir, "market_crosswalk_csv"), mode="overwrite")
     return stored
 
 

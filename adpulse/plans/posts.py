@@ -113,7 +113,7 @@ def posts_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the post table as headerless UTF-8 CSV (replacing any previous export) and
     return the export as read back with the post schema."""
     path = output_dir(spark, tables_dir, "posts_csv")
-    write_headerless_csv(posts(spark, tables_dir), path)
+    write_headerless_csv(posts(spark, tables_dir), path, mode="overwrite")
     return read_posts_csv(spark, path)
 
 
@@ -130,7 +130,7 @@ def post_first_file_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame
     t = inputs(spark, tables_dir)
     first = spread(first_archive_file(t.message_lines))
     enriched = enrich_posts(first, t.gazetteer, t.sentiment_lexicon)
-    write_headerless_csv(enriched, output_dir(spark, tables_dir, "bootstrap_posts_csv"))
+    write_headerless_csv(enriched, output_dir(spark, tables_dir, "bootstrap_posts_csv"), mode="overwrite")
     return enriched
 
 

@@ -68,11 +68,12 @@ def read_header_csv(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def write_headerless_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
-                         mode: str = "overwrite") -> None:
+                         mode: str = "errorifexists") -> None:
     """Headerless delimited text that reads back without splitting rows.
 
     Fields holding the separator, a quote, CR or LF are quoted, inner quotes doubled;
-    surrounding white space is written as it is.
+    surrounding white space is written as it is.  An existing folder at ``path`` is only
+    replaced when ``mode="overwrite"`` is asked for.
     """
     (df.write.mode(mode)
      .option("header", "false").option("sep", sep).option("encoding", encoding)
@@ -82,6 +83,6 @@ def write_headerless_csv(df: DataFrame, path: str, sep: str = ",", encoding: str
      .csv(path))
 
 
-def write_text_list(df: DataFrame, column: str, path: str) -> None:
+def write_text_list(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """A one-column list, one value per line."""
-    df.select(F.col(column).cast("string")).write.mode("overwrite").text(path)
+    df.select(F.col(column).cast("string")).write.mode(mode).text(path)
