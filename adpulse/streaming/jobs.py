@@ -15,16 +15,19 @@ at-least-once ``foreachBatch`` into exactly-once results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.jsonlines import top_level_key_count
 from adpulse.functions.text import track_match
-from adpulse.operators.posts import enrich_posts
+from adpulse.operators.messages import stage_messages
+from adpulse.operators.posts import enrich_staged
 from adpulse.operators.rollups import BOT_THRESHOLD, relevant_located
 from adpulse.schemas import POST_ROLLUP_KEYS, POSTS
 from adpulse.session import materialize
@@ -32,6 +35,21 @@ from adpulse.sources.files import ARCHIVE_MARKER
 from adpulse.sources.tables import spread
 
 
+@contextmanager
+def staged_batch(batch: DataFrame):
+    """The micro-batch's messages parsed and staged, kept for the length of the batch.
+
+    Sentiment, the rows and the location pairs all read the staged messages; they are
+    persisted (memory, then disk) while the batch runs and released at its end.  A lost
+    executor's share is recomputed from the micro-batch, which the source can replay.
+    """
+    staged = stage_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield staged
+    finally:
+        staged.unpersist()
+
+
 def _run(writer, trigger_once: bool) -> StreamingQuery:
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -52,9 +70,10 @@ def enrich_incrementally(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     adding to it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = enrich_posts(spread(batch), gazetteer, lexicon)
-        (posts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
-         .parquet(f"{target}/batch_id={batch_id}"))
+        with staged_batch(batch) as staged:
+            posts = enrich_staged(staged, gazetteer, lexicon)
+            (posts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+             .parquet(f"{target}/batch_id={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -168,8 +187,9 @@ def merge_post_rollup(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame
                       target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep the post rollup at ``target`` current: each batch's groups are merged in place."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = rollup_partials(enrich_posts(spread(batch), gazetteer, lexicon), scores)
-        merge_partials(partials, target, POST_ROLLUP_KEYS, ROLLUP_SUMS, "tweet_date", batch_id)
+        with staged_batch(batch) as staged:
+            partials = rollup_partials(enrich_staged(staged, gazetteer, lexicon), scores)
+            merge_partials(partials, target, POST_ROLLUP_KEYS, ROLLUP_SUMS, "tweet_date", batch_id)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -212,9 +232,10 @@ def merge_mention_counts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     so nothing is dropped; there is no watermark because the state is the stored table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = mention_partials(enrich_posts(spread(batch), gazetteer, lexicon))
-        merge_partials(partials, target, ("candidate", "window_start", "window_date"),
-                       ("posts", "sum_p", "cnt_p"), "window_date", batch_id)
+        with staged_batch(batch) as staged:
+            partials = mention_partials(enrich_staged(staged, gazetteer, lexicon))
+            merge_partials(partials, target, ("candidate", "window_start", "window_date"),
+                           ("posts", "sum_p", "cnt_p"), "window_date", batch_id)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
