@@ -1,10 +1,11 @@
 """The enriched post table: typed, labelled, sentiment-scored, located and time-bucketed posts.
 
-``enrich_posts`` is the whole chain from archive lines to the 20-column post table.
-Relevant posts are selected right after labelling, so sentiment and location only run
-on posts about the contenders.  Sentiment is computed once per post id and location
-once per distinct ``(place, user_location)``; both are joined back, and the planner
-broadcasts those results when they are small and shuffle-joins them otherwise.
+``enrich_staged`` turns staged messages (flattened, labelled, timed) into the
+20-column post table; ``enrich_posts`` is the whole chain from archive lines.  Only
+relevant posts (label not ``none``) are scored and located.  Sentiment is computed once
+per post id and location once per distinct ``(place, user_location)``; both are joined
+back, and the planner broadcasts those results when they are small and shuffle-joins
+them otherwise.
 """
 
 from __future__ import annotations
