@@ -128,3 +128,5 @@ SELECT CAST(row_number() OVER (ORDER BY screen_name NULLS FIRST, score NULLS FIR
 FROM bot_scores
 QUALIFY rank <= 100
 """
+
+ACCOUNT_POINT_LOOKUP_SQL = "SELECT * FROM bot_scores"

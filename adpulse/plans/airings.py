@@ -193,3 +193,51 @@ SELECT location AS dma_name, network, candidates AS candidate, ad_date, count(*)
 FROM ({AIRING_SNAPSHOT_SQL}) s
 GROUP BY location, network, candidates, ad_date
 """
+
+AIRING_WINDOW_FILTER_SQL = r"""
+SELECT * FROM ad_airings
+WHERE regexp_matches(start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  AND try_strptime(substr(start_time, 1, 19), '%Y-%m-%d %H:%M:%S')
+      BETWEEN TIMESTAMP '2016-10-01 00:00:00' AND TIMESTAMP '2016-12-31 23:59:59'
+"""
+
+CROSSWALK_UPDATE_SQL = """
+SELECT a.id, a.wp_identifier, a.network, coalesce(cw.masterdata_dma, a.location) AS location, a.program,
+  a.program_type, a.start_time, a.end_time, a.archive_id, a.embed_url, a.sponsors, a.sponsor_types, a.race,
+  a.cycle, a.subjects, a.candidates, a.type, a.message, a.date_created
+FROM ad_airings a
+LEFT JOIN (SELECT DISTINCT addata_dma, masterdata_dma FROM market_crosswalk) cw ON a.location = cw.addata_dma
+"""
+
+AIRING_FEED_REJECTS_SQL = r"""
+WITH f AS (
+  SELECT a.id, a.location, a.race,
+    CASE WHEN regexp_matches(a.start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(a.start_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS st,
+    CASE WHEN regexp_matches(a.end_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(a.end_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS et,
+    a.location IS NULL OR trim(a.location) = '' AS missing,
+    a.location IN (SELECT addata_dma FROM market_crosswalk) AS known,
+    contains(a.candidates, 'Trumbull') OR contains(a.candidates, 'Calloway') AS labelled
+  FROM ad_airings a),
+p AS (
+  SELECT id, location, race, list_filter([
+    CASE WHEN st IS NULL THEN 'start_time_unparsed' END,
+    CASE WHEN et IS NULL THEN 'end_time_unparsed' END,
+    CASE WHEN missing THEN 'location_missing' END,
+    CASE WHEN NOT missing AND NOT coalesce(known, false) THEN 'location_unmapped' END,
+    CASE WHEN NOT coalesce(labelled, false) THEN 'candidate_unlabelled' END], lambda x: x IS NOT NULL) AS problems
+  FROM f)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+AD_CREATIVE_REACH_SQL = f"""
+SELECT wp_identifier, count(*) AS airings, count(DISTINCT location) AS markets, count(DISTINCT network) AS networks,
+  min(start_time) AS first_air, max(start_time) AS last_air,
+  CASE WHEN count(DISTINCT candidates) = 1 AND count(candidates) = count(*) THEN min(candidates) END AS candidate
+FROM ({AIRING_SNAPSHOT_SQL}) s
+WHERE wp_identifier IS NOT NULL
+GROUP BY wp_identifier
+"""
+
+MARKET_POINT_LOOKUP_SQL = "SELECT addata_dma, masterdata_dma FROM market_crosswalk"

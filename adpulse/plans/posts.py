@@ -174,3 +174,20 @@ def account_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame
 def coordinated_account_groups(spark: SparkSession, tables_dir: str, min_length: int = 30) -> DataFrame:
     """Groups of accounts linked by posting identical texts."""
     return acc.coordinated_groups(staged_messages(spark, tables_dir), min_length)
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+RAW_MESSAGE_SCAN_SQL = "SELECT file_name, value FROM message_lines WHERE contains(file_name, '.tweets')"
+
+MESSAGE_PARSE_TOLERANT_SQL = """
+SELECT file_name, value, CAST(len(list_distinct(json_keys(value))) AS INTEGER) AS top_level_keys
+FROM message_lines
+WHERE contains(file_name, '.tweets') AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+CONTROL_MESSAGE_FILTER_SQL = """
+SELECT file_name, value FROM message_lines
+WHERE contains(file_name, '.tweets') AND json_valid(value) AND json_type(value) = 'OBJECT'
+  AND len(list_distinct(json_keys(value))) > 2
+"""

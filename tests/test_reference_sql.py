@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from adpulse.plans import accounts, airings, dashboard, geo, matching
+from adpulse.plans import posts as post_jobs
 from adpulse.sources.tables import INPUT_TABLES
 from tests.helpers import assert_same_rows
 
@@ -27,6 +28,15 @@ CASES = {
     "table_row_counts": (accounts.table_row_counts, accounts.TABLE_ROW_COUNTS_SQL),
     "bot_score_preview": (accounts.bot_score_preview, accounts.BOT_SCORE_PREVIEW_SQL),
     "market_match_levenshtein": (matching.market_match_levenshtein, matching.MARKET_MATCH_LEVENSHTEIN_SQL),
+    "airing_window_filter": (airings.airing_window_filter, airings.AIRING_WINDOW_FILTER_SQL),
+    "crosswalk_update": (airings.crosswalk_update, airings.CROSSWALK_UPDATE_SQL),
+    "airing_feed_rejects": (airings.airing_feed_rejects, airings.AIRING_FEED_REJECTS_SQL),
+    "ad_creative_reach": (airings.ad_creative_reach, airings.AD_CREATIVE_REACH_SQL),
+    "market_point_lookup": (airings.market_point_lookup, airings.MARKET_POINT_LOOKUP_SQL),
+    "account_point_lookup": (accounts.account_point_lookup, accounts.ACCOUNT_POINT_LOOKUP_SQL),
+    "raw_message_scan": (post_jobs.raw_message_scan, post_jobs.RAW_MESSAGE_SCAN_SQL),
+    "message_parse_tolerant": (post_jobs.message_parse_tolerant, post_jobs.MESSAGE_PARSE_TOLERANT_SQL),
+    "control_message_filter": (post_jobs.control_message_filter, post_jobs.CONTROL_MESSAGE_FILTER_SQL),
 }
 
 
