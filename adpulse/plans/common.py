@@ -2,15 +2,20 @@
 the airing snapshot, computed from the input folder.
 
 Parsing the archive and enriching posts are the costly steps, and most jobs read their
-results.  Both are kept as stored tables, each beside a signature of the input files it
-was built from (paths, sizes and modification times, listed with the ``binaryFile``
-source and folded on the executors) and of the code that built it.  A job reads the stored table while the signature
-still matches and rebuilds it when an input file changed.
+results.  Both are kept as stored tables, versioned by a signature of the input files
+they are built from (paths, sizes and modification times, listed with the
+``binaryFile`` source and folded on the executors) and of the code that builds them.
+A job reads the newest complete build of the current version and builds one when
+there is none, so a changed input or code gives a new version, and builds never
+overwrite one another.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -25,7 +30,7 @@ from adpulse.operators.messages import STAGED_COLUMNS, archive_lines, stage_mess
 from adpulse.operators.posts import enrich_posts, enrich_staged
 from adpulse.schemas import POSTS, STAGED_MESSAGES
 from adpulse.session import ensure_utc, output_dir
-from adpulse.sources.sinks import read_back, replace_table
+from adpulse.sources.sinks import read_back
 from adpulse.sources.files import ARCHIVE_MARKER
 from adpulse.sources.tables import Inputs, spread, table_path
 
@@ -70,51 +75,71 @@ def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str])
     return f"{code_tag()}:{row['n']}:{row['h']}"
 
 
-def _stored_signature(spark: SparkSession, path: str) -> str | None:
+def _version_dir(spark: SparkSession, tables_dir: str, name: str, signature: str) -> str:
+    digest = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:16]
+    return output_dir(spark, tables_dir, f"{name}/v_{digest}")
+
+
+def _ready_build(spark: SparkSession, version_dir: str) -> str | None:
+    """The newest complete build of a version, from its ``ready_*`` markers (a file
+    listing, no Spark job); None when there is none yet."""
     try:
-        row = spark.read.text(path).first()
+        files = spark.read.text(f"{version_dir}/ready_*").inputFiles()
     except AnalysisException:
         return None
-    return row[0] if row else None
+    builds = sorted({m.group(1) for f in files if (m := re.search(r"/ready_(\w+)/", f))})
+    return f"{version_dir}/build_{builds[-1]}" if builds else None
 
 
-def _rebuild(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
-             build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-    signature = input_signature(spark, tables_dir, names)
-    stored = replace_table(build(), output_dir(spark, tables_dir, name), partition_by)
-    (spark.createDataFrame([(signature,)], "signature string").coalesce(1)
-     .write.mode("overwrite").text(output_dir(spark, tables_dir, f"{name}_inputs")))
-    return stored
+def _build(spark: SparkSession, version_dir: str, table: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    """Write a new build of a version and mark it ready once it is complete.
 
-
-def _current(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str], schema: StructType,
-             rebuild: Callable[[], DataFrame]) -> DataFrame:
+    Builds never overwrite: each goes to its own folder (named by time and a random
+    part), so concurrent builders and readers never see a half-written table and
+    nothing older is deleted.
+    """
+    build_id = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+    path = f"{version_dir}/build_{build_id}"
+    if partition_by:
+        table = table.hint("rebalance", *partition_by)
+    writer = table.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark.createDataFrame([(build_id,)], "build string").coalesce(1).write.text(f"{version_dir}/ready_{build_id}")
+    return path
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str], schema: StructType,
+            build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> DataFrame:
+    """The stored dataset ``name`` for the current inputs and code: the newest ready
+    build of the matching version, built first when there is none (or when ``force``)."""
     ensure_utc(spark)
-    signature = input_signature(spark, tables_dir, names)
-    if _stored_signature(spark, output_dir(spark, tables_dir, f"{name}_inputs")) != signature:
-        return rebuild()
-    return read_back(spark, output_dir(spark, tables_dir, name), schema)
+    version_dir = _version_dir(spark, tables_dir, name, input_signature(spark, tables_dir, names))
+    path = None if force else _ready_build(spark, version_dir)
+    if path is None:
+        path = _build(spark, version_dir, build(), partition_by)
+    return read_back(spark, path, schema)
 
 
-def build_staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the stored staging table of the archive (replacing it)."""
-    return _rebuild(spark, tables_dir, "staged_messages", STAGED_INPUTS,
-                    lambda: stage_messages(archive(spark, tables_dir)))
-
-
-def staged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_messages(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The staged archive (every message object flattened, labelled and timed), stored
-    and rebuilt only when the archive changed."""
-    return _current(spark, tables_dir, "staged_messages", STAGED_INPUTS, STAGED_MESSAGES,
-                    lambda: build_staged_messages(spark, tables_dir)).select(*STAGED_COLUMNS)
+    and built again only when the archive or the code changed (or when ``force``)."""
+    return _stored(spark, tables_dir, "staged_messages", STAGED_INPUTS, STAGED_MESSAGES,
+                   lambda: stage_messages(archive(spark, tables_dir)), force=force).select(*STAGED_COLUMNS)
 
 
 def build_post_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the stored post table (replacing it), partitioned by day."""
+    """Build the post table anew from the inputs, partitioned by day; it becomes the
+    table the reports read."""
+    return _post_table(spark, tables_dir, force=True)
+
+
+def _post_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     t = inputs(spark, tables_dir)
-    staged = staged_messages(spark, tables_dir)
-    return _rebuild(spark, tables_dir, "posts", POST_INPUTS,
-                    lambda: enrich_staged(staged, t.gazetteer, t.sentiment_lexicon), ["date"])
+    return _stored(spark, tables_dir, "posts", POST_INPUTS, POSTS,
+                   lambda: enrich_staged(staged_messages(spark, tables_dir), t.gazetteer, t.sentiment_lexicon),
+                   ["date"], force=force)
 
 
 def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -127,7 +152,7 @@ def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     if options:
         t = inputs(spark, tables_dir)
         return enrich_posts(archive(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, **options)
-    return _current(spark, tables_dir, "posts", POST_INPUTS, POSTS, lambda: build_post_table(spark, tables_dir))
+    return _post_table(spark, tables_dir)
 
 
 def airings(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
