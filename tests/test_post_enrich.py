@@ -21,3 +21,13 @@ def test_enriched_posts_match_plain_python(spark, data_root, folder):
     expected = bruteforce.enrich(lines, _rows(spark, tables, "gazetteer"), _rows(spark, tables, "sentiment_lexicon"))
     actual = post_jobs.post_enrich_batch(spark, tables).collect()
     assert_same_rows(actual, expected, list(POST_COLUMNS))
+
+
+def test_first_file_bootstrap_matches_plain_python(spark, data_root):
+    tables = str(data_root / "odd")
+    lines = [(r["file_name"], r["value"]) for r in _rows(spark, tables, "message_lines")]
+    first = min(f for f, _ in lines if ".tweets" in f)
+    expected = bruteforce.enrich([(f, v) for f, v in lines if f == first], _rows(spark, tables, "gazetteer"),
+                                 _rows(spark, tables, "sentiment_lexicon"))
+    actual = post_jobs.post_first_file_bootstrap(spark, tables).collect()
+    assert_same_rows(actual, expected, list(POST_COLUMNS))
