@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adpulse.functions.text import WHITE_SPACE
+
 
 def top_level_key_count(value: Column) -> Column:
     """Number of distinct top-level keys of a line that is one JSON object, else null.
@@ -17,7 +19,8 @@ def top_level_key_count(value: Column) -> Column:
 
 
 def is_blank(value: Column) -> Column:
-    return F.coalesce(value.rlike(r"^\s*$"), F.lit(True))
+    """True for a null or empty line, or one of white space only."""
+    return F.coalesce(value.rlike(f"^{WHITE_SPACE}*$"), F.lit(True))
 
 
 def is_json(value: Column) -> Column:

@@ -85,14 +85,19 @@ def trim_blanks(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
 
+# White space as Python's ``str.isspace`` defines it: Unicode White_Space plus the
+# four information-separator controls U+001C to U+001F.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+
+
 def strip_white_space(c: Column) -> Column:
-    """Remove surrounding Unicode white space."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove surrounding white space (Unicode white space and U+001C to U+001F)."""
+    return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def normalise_text(c: Column) -> Column:
     """Lower case, each run of white space as one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(c), f"{WHITE_SPACE}+", " "))
 
 
 def track_tokens(text: Column) -> Column:
