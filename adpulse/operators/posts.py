@@ -64,14 +64,15 @@ def attach_sentiment(flat: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def attach_location(posts: DataFrame, gazetteer: DataFrame, prefer: str = "place",
-                    fan_out: bool = False) -> DataFrame:
+                    fan_out: bool = False, longest: bool = False) -> DataFrame:
     """Adds ``city``, ``state`` and ``dma_name``, resolving each distinct location pair once.
 
     ``fan_out`` joins every gazetteer row of the place (one post row each), as old
-    outputs did; by default the lowest-keyed row decides the market.
+    outputs did; by default the lowest-keyed row decides the market.  ``longest``
+    prefers the longest place name at the leftmost position.
     """
     pairs = posts.select("place", "user_location").distinct()
-    resolved = resolve_locations(pairs, gazetteer, prefer).select(
+    resolved = resolve_locations(pairs, gazetteer, prefer, longest).select(
         F.col("place").alias("_r_place"), F.col("user_location").alias("_r_location"), "city", "state")
     located = posts.join(
         resolved,
@@ -86,32 +87,33 @@ def attach_location(posts: DataFrame, gazetteer: DataFrame, prefer: str = "place
 
 
 def enrich_staged(staged: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, prefer: str = "place",
-                  fan_out: bool = False) -> DataFrame:
+                  fan_out: bool = False, longest: bool = False) -> DataFrame:
     """Staged messages (see ``messages.stage_messages``) to the 20-column post table.
 
     Keeps the relevant posts (label not ``none``); repeated lines and ids stay repeated.
     """
     flat = staged.withColumnRenamed("text", "raw_text").withColumnRenamed("clean_text", "text")
     scored = attach_sentiment(flat, lexicon)
-    located = attach_location(scored, gazetteer, prefer, fan_out)
+    located = attach_location(scored, gazetteer, prefer, fan_out, longest)
     return located.select(*POST_COLUMNS)
 
 
 def enrich_posts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, prefer: str = "place",
-                 fan_out: bool = False, sentinels: bool = False) -> DataFrame:
+                 fan_out: bool = False, sentinels: bool = False, longest: bool = False) -> DataFrame:
     """Archive lines to the 20-column post table.
 
     Keeps lines of ``.tweets`` files that are JSON objects with more than two top-level
     keys and whose label is not ``none``; repeated lines and ids stay repeated.
     ``prefer``, ``fan_out`` and ``sentinels`` select the legacy location choice, market
-    fan-out and placeholder values (``'NA'``, ``''``, ``'0'``) of old outputs.  The
+    fan-out and placeholder values (``'NA'``, ``''``, ``'0'``) of old outputs;
+    ``longest`` prefers the longest place name at one position.  The
     staged messages are materialised once, since sentiment, the rows and the location
     pairs all read them.
     """
     staged = stage_messages(lines, keep=("value",) if sentinels else ())
     if sentinels:
         staged = _absent_as_blank(staged)
-    posts = enrich_staged(materialize(staged), gazetteer, lexicon, prefer, fan_out)
+    posts = enrich_staged(materialize(staged), gazetteer, lexicon, prefer, fan_out, longest)
     if sentinels:
         posts = (posts.withColumn("city", F.coalesce("city", F.lit("0")))
                  .withColumn("state", F.coalesce("state", F.lit("0"))))
