@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+import numpy as np
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,11 +111,10 @@ def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20
     the active accounts; the normal equations are summed on the executors in one
     aggregation (a fixed number of sums, however many accounts) and the small
     (features + 1)-square system is solved on the driver.  Predictions are clipped to
-    [0, 1].  When the fit does not beat the mean label on absolute error over the
-    labelled accounts, the median label (which minimises absolute error among
-    constants) is predicted instead.
+    [0, 1].  Of the fit, the (approximate) median label and the mean label, the one
+    with the smallest absolute error over the labelled accounts is used, so the result
+    never does worse than predicting the mean label for everyone.
     """
-    import numpy as np
 
     active = model_features(features.where(F.col("posts") >= min_posts))
     labels = (scores.where(F.col("score").isNotNull()).groupBy("screen_name")
@@ -146,13 +147,16 @@ def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20
     weights = np.linalg.lstsq(xtx + penalty, xty, rcond=None)[0]
     fitted = sum((F.lit(float(w)) * t for w, t in zip(weights, terms)), F.lit(0.0))
     prediction = F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))
-    check = labelled.agg(
+    centre = labelled.agg(F.avg("label").alias("mean"),
+                          F.percentile_approx("label", 0.5, 10_000).alias("median")).first()
+    mean, median = float(centre["mean"]), float(centre["median"])
+    errors = labelled.agg(
         F.avg(F.abs(prediction - F.col("label"))).alias("model"),
-        F.avg("label").alias("mean_label"),
-        F.percentile(F.col("label"), 0.5).alias("median_label"),
+        F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("mean"),
+        F.avg(F.abs(F.lit(median) - F.col("label"))).alias("median"),
     ).first()
-    mean_error = labelled.agg(F.avg(F.abs(F.lit(check["mean_label"]) - F.col("label")))).first()[0]
-    final = prediction if check["model"] <= mean_error else F.lit(float(check["median_label"]))
+    choices = [(errors["model"], 0, prediction), (errors["median"], 1, F.lit(median)), (errors["mean"], 2, F.lit(mean))]
+    final = min(choices, key=lambda c: (c[0], c[1]))[2]
     return data.select("user_screen_name", F.col("label").isNotNull().alias("labelled"),
                        "label", final.cast("double").alias("predicted_score"))
 
