@@ -12,7 +12,6 @@ import json
 from collections.abc import Callable
 
 import numpy as np
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
