@@ -1,0 +1 @@
+"""Column builders: text labels and cleanup, time parsing and buckets, JSON line checks."""

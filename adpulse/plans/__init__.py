@@ -1,0 +1 @@
+"""Jobs of the form ``job(spark, tables_dir) -> DataFrame`` over a folder of input tables."""

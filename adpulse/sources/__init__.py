@@ -1,0 +1 @@
+"""Readers and writers: input tables, delimited text and line archives, result tables."""

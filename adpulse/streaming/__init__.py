@@ -1,0 +1 @@
+"""Structured Streaming sources and jobs over the message archive."""
