@@ -34,6 +34,14 @@ def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{warehouse_root(spark)}/adpulse/{source_tag(tables_dir)}/{name}"
 
 
+def local_context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions raise instead of returning a context
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -41,19 +49,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     only expected in local runs.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = local_context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = f"{warehouse_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable shared folder to write to."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    context = local_context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 

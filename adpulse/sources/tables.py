@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.session import local_context
+
 INPUT_TABLES = (
     "message_lines",
     "ad_airings",
@@ -36,7 +38,10 @@ def spread(df: DataFrame) -> DataFrame:
     is fixed).  Large inputs already arrive in many splits and are returned unchanged,
     so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    context = local_context(df.sparkSession)
+    if context is None:
+        return df
+    cores = context.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, F.monotonically_increasing_id()).select(*df.columns)
     return df
