@@ -134,9 +134,8 @@ def _levenshtein_output(best: DataFrame) -> DataFrame:
     )
 
 
-def trigrams(name):
-    """The distinct 3-character substrings of the lower-cased name."""
-    lowered = F.lower(name)
+def trigrams(lowered):
+    """The distinct 3-character substrings of an (already lower-cased) name column."""
     n = F.length(lowered)
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
                                         lambda i: F.substring(lowered, i, 3)))
@@ -150,8 +149,9 @@ def best_match_blocked(names: DataFrame, master: DataFrame) -> DataFrame:
     trigram get a null match.
     """
     def grams(df: DataFrame, col: str) -> DataFrame:
-        return (df.select("*", F.explode(trigrams(F.col(col))).alias("gram"))
-                .where(F.length("gram") == 3))
+        lowered = df.select("*", F.lower(F.col(col)).alias("_lower"))
+        return (lowered.select("*", F.explode(trigrams(F.col("_lower"))).alias("gram"))
+                .where(F.length("gram") == 3).drop("_lower"))
 
     feed_grams = grams(names, "addata_dma").select("addata_dma", "gram")
     master_grams = grams(master.select(F.col("name").alias("master_name"), "code"), "master_name")

@@ -51,13 +51,16 @@ def sentence_tokens(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     the one or two tokens before it, and a single row with a null token for a sentence
     without tokens.
 
-    The neighbours are paired with each token inside the sentence's array before the
-    explosion, so an exploded row carries three tokens, not the whole sentence.
+    The sentence is tokenised once; the neighbours are then paired with each token
+    inside that array before the explosion, so an exploded row carries three tokens,
+    not the whole sentence.
     """
-    tokens = F.regexp_extract_all(F.lower(F.col("sentence")), F.lit(TOKEN_PATTERN), 0)
+    tokens = F.col("tokens")
     triples = F.transform(tokens, lambda t, i: F.struct(t.alias("token"), F.get(tokens, i - 1).alias("prev1"),
                                                         F.get(tokens, i - 2).alias("prev2")))
-    return (sentences.select(*keys, "pos", F.posexplode_outer(triples).alias("tpos", "t"))
+    extracted = F.regexp_extract_all(F.lower(F.col("sentence")), F.lit(TOKEN_PATTERN), 0)
+    return (sentences.select(*keys, "pos", extracted.alias("tokens"))
+            .select(*keys, "pos", F.posexplode_outer(triples).alias("tpos", "t"))
             .select(*keys, "pos", "tpos", "t.token", "t.prev1", "t.prev2"))
 
 
