@@ -10,7 +10,7 @@ from adpulse.operators import airings as air
 from adpulse.operators import reports
 from adpulse.plans.common import airings, inputs
 from adpulse.schemas import AIRING_FEED
-from adpulse.session import output_dir
+from adpulse.session import ensure_utc, output_dir
 from adpulse.sources.files import read_header_csv
 from adpulse.sources.sinks import replace_table
 
@@ -92,6 +92,20 @@ def market_point_lookup(spark: SparkSession, tables_dir: str, name: str | None =
     return cw if name is None else cw.where(cw["addata_dma"] == name)
 
 
+def snapshot_refresh(spark: SparkSession, feed_path: str, crosswalk: DataFrame, target: str,
+                     race: str = "PRES") -> DataFrame:
+    """Replace the airing table at ``target`` with the snapshot built from the feed CSV at
+    ``feed_path`` (a full reload: airings gone from the feed disappear).
+
+    The feed is read with its header line, typed and labelled in one pass with a
+    broadcast crosswalk join, and written partitioned by ``ad_date`` with a static
+    overwrite of the whole table.
+    """
+    ensure_utc(spark)
+    feed = read_feed_csv(spark, feed_path)
+    return replace_table(air.snapshot(feed, crosswalk, race=race), target, ["ad_date"])
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ad feed from CSV with a header line, as 19 text columns.
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from adpulse.operators.airings import snapshot
+from adpulse.plans.airings import snapshot_refresh
 from adpulse.sources.files import read_header_csv, read_headerless_csv, write_headerless_csv
 from adpulse.sources.sinks import append_table, overwrite_partitions, read_back, replace_table
 
@@ -51,3 +55,19 @@ def test_table_writes(spark, scratch_dir):
         ("a", 1), ("a", 1), ("b", 5)]
     replace_table(other, path, ["day"])
     assert [tuple(r) for r in read_back(spark, path, df.schema).select("k").collect()] == [("b",)]
+
+
+def test_snapshot_refresh_from_feed_csv(spark, data_root, scratch_dir):
+    folder = str(data_root / "odd")
+    feed = spark.read.parquet(f"{folder}/ad_airings.parquet")
+    crosswalk = spark.read.parquet(f"{folder}/market_crosswalk.parquet")
+    csv_path, target = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "airings")
+    (feed.coalesce(1).write.option("header", "true").option("quoteAll", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(csv_path))
+    refreshed = snapshot_refresh(spark, csv_path, crosswalk, target)
+    blank_to_null = feed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in feed.columns])
+    expected = snapshot(blank_to_null, crosswalk)
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    smaller = os.path.join(scratch_dir, "feed_small")
+    feed.limit(10).coalesce(1).write.option("header", "true").csv(smaller)
+    assert snapshot_refresh(spark, smaller, crosswalk, target).count() <= 10
