@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import matching as mt
 from adpulse.plans.common import inputs
 from adpulse.session import output_dir
-from adpulse.sources.files import write_headerless_csv
+from adpulse.schemas import MARKET_CROSSWALK
+from adpulse.sources.files import read_headerless_csv, write_headerless_csv
 from adpulse.sources.sinks import replace_table
 
 
@@ -28,6 +29,12 @@ def market_crosswalk_build(spark: SparkSession, tables_dir: str, min_ratio: floa
     return stored
 
 
+def load_crosswalk_file(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load a headerless, quoted crosswalk CSV (feed spelling, master name) into the
+    crosswalk table at ``target``, replacing what was there; returns the stored rows."""
+    return replace_table(read_headerless_csv(spark, path, MARKET_CROSSWALK), target)
+
+
 def market_match_levenshtein(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternative crosswalk by the smallest edit distance."""
     t = inputs(spark, tables_dir)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from adpulse.operators.airings import snapshot
+from adpulse.plans import matching
 from adpulse.plans.airings import snapshot_refresh
 from adpulse.sources.files import read_header_csv, read_headerless_csv, write_headerless_csv
 from adpulse.sources.sinks import append_table, overwrite_partitions, read_back, replace_table
@@ -71,3 +72,15 @@ def test_snapshot_refresh_from_feed_csv(spark, data_root, scratch_dir):
     smaller = os.path.join(scratch_dir, "feed_small")
     feed.limit(10).coalesce(1).write.option("header", "true").csv(smaller)
     assert snapshot_refresh(spark, smaller, crosswalk, target).count() <= 10
+
+
+def test_crosswalk_build_writes_a_loadable_csv(spark, data_root, scratch_dir):
+    folder = str(data_root / "odd")
+    built = matching.market_crosswalk_build(spark, folder).select("addata_dma", "masterdata_dma")
+    csv_path = os.path.join(scratch_dir, "crosswalk_csv")
+    write_headerless_csv(built, csv_path)
+    # An empty spelling reads back as null, like every empty CSV field.
+    expected = sorted((tuple(v if v != "" else None for v in r) for r in built.collect()), key=str)
+    for _ in range(2):
+        loaded = matching.load_crosswalk_file(spark, csv_path, os.path.join(scratch_dir, "crosswalk"))
+        assert sorted(map(tuple, loaded.collect()), key=str) == expected
