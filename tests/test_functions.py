@@ -5,12 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import feed_candidate_label, mention_label, strip_newlines, track_match, trim_blanks
 from adpulse.functions.times import bucket_columns, parse_feed_time, parse_post_time
 from tests import bruteforce
 
+# Pieces of made-up post texts: the terms, separators, line breaks and look-alike letters.
+PIECES = ["harriet", "Calloway", "DEXTER", "trumbull", " ", "x", "\u0130", "\u2028", "\r\n", "#", "\u00e9"]
+
 # Post texts made up for the test.
 LABEL_CASES = [
     ("Trumbull was great", "trumbull"),
@@ -110,3 +115,12 @@ def test_nearest_minus_floor_is_zero_or_one(spark):
     n = bucket_columns(F.col("ts"), "nearest")
     diffs = df.select(*[(n[k] - f[k]).alias(k) for k in f]).distinct().collect()
     assert {v for r in diffs for v in r} <= {0, 1}
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=20, max_size=60))
+def test_mention_label_random_texts(spark, texts):
+    """Texts pieced together at random (made up for the test) label as the plain rule says."""
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(mention_label(strip_newlines(F.col("text")))).collect()]
+    assert got == [bruteforce.label(bruteforce.clean(t)) for t in texts]
