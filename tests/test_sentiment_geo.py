@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from adpulse.operators import geo, sentiment
 from adpulse.operators.posts import attach_location
@@ -151,3 +153,20 @@ def test_resolution_does_not_depend_on_partitioning(spark, gazetteer):
     one = sorted(map(tuple, geo.resolve_locations(pairs.coalesce(1), gazetteer).collect()), key=str)
     many = sorted(map(tuple, geo.resolve_locations(pairs.repartition(7), gazetteer).collect()), key=str)
     assert one == many
+
+
+WORDS = ["good", "great", "bad", "awful", "very", "not", "VERY", "Not", "the", "don't", " ", " ", ". ", "! ", "?",
+         "...", " ", "x1"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join), min_size=20, max_size=40))
+def test_scores_of_random_texts_match_plain_python(spark, texts):
+    """Texts pieced together at random from lexicon words, modifiers and punctuation
+    (made up for the test) score as the plain rules say."""
+    units = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    lexicon = spark.createDataFrame(LEXICON, LEXICON_SCHEMA)
+    lex = {r[0]: dict(zip(["token", "kind", "polarity", "subjectivity", "factor"], r)) for r in LEXICON}
+    got = {r["id"]: (r["polarity"], r["subjectivity"]) for r in sentiment.score_units(units, lexicon, ["id"]).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == pytest.approx(bruteforce.text_score(t, lex)), t
