@@ -170,3 +170,24 @@ def test_scores_of_random_texts_match_plain_python(spark, texts):
     got = {r["id"]: (r["polarity"], r["subjectivity"]) for r in sentiment.score_units(units, lexicon, ["id"]).collect()}
     for i, t in enumerate(texts):
         assert got[i] == pytest.approx(bruteforce.text_score(t, lex)), t
+
+
+PLACE_PIECES = ["Denver", "Aurora", "York", "York Haven", "Erie", "Washington", "Colorado", "CO", "PA", "DC", "WA",
+                "Pennsylvania", "District of Columbia", "Ohio", "Cleveland", ", ", " ", "near ", "co"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.lists(st.sampled_from(PLACE_PIECES), max_size=4).map("".join)),
+                          st.one_of(st.none(), st.lists(st.sampled_from(PLACE_PIECES), max_size=5).map("".join))),
+                min_size=20, max_size=50, unique=True))
+def test_resolution_of_random_locations_matches_plain_python(spark, pairs):
+    """Place and profile texts pieced together at random (made up for the test) resolve as
+    the plain rules say."""
+    gazetteer = spark.createDataFrame(GAZ_ROWS, GAZETTEER)
+    rows = [dict(zip(GAZETTEER.fieldNames(), r)) for r in GAZ_ROWS]
+    aliases, cities, _ = bruteforce.gazetteer_index(rows)
+    df = spark.createDataFrame(pairs, "place string, user_location string")
+    got = {(r["place"], r["user_location"]): (r["city"], r["state"], r["source"])
+           for r in geo.resolve_locations(df, gazetteer).collect()}
+    for place, loc in pairs:
+        assert got[(place, loc)] == bruteforce.resolve(place, loc, aliases, cities), (place, loc)
