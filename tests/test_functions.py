@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -124,3 +125,23 @@ def test_mention_label_random_texts(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(mention_label(strip_newlines(F.col("text")))).collect()]
     assert got == [bruteforce.label(bruteforce.clean(t)) for t in texts]
+
+
+TRACK_PIECES = ["#", "@", "calloway", "Dexter", "dexterity", "_", "x", "RealDexterTrumbull", "HarrietCalloway",
+                " ", "TRUMBULL", "harriet", "!", "é", "9"]
+
+
+def _tracked(text):
+    tokens = {t.lower() for t in re.findall(r"[#@]?[A-Za-z0-9_]+", text or "")}
+    bare = ("calloway", "harriet", "dexter", "trumbull")
+    wanted = {w for t in bare for w in (t, "#" + t, "@" + t)} | {"@harrietcalloway", "@realdextertrumbull"}
+    return bool(tokens & wanted)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TRACK_PIECES), max_size=6).map("".join), min_size=20, max_size=60))
+def test_track_match_random_texts(spark, texts):
+    """Texts pieced together at random (made up for the test) match tracked terms as the
+    plain token rule says."""
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(track_match(F.col("t"))).collect()] == [_tracked(t) for t in texts]
