@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import WHITE_SPACE
 
 
+def single_value(value: Column) -> Column:
+    """True when the whole line is exactly one JSON value (surrounding white space aside).
+
+    Spark's JSON readers stop after the first value and ignore what follows, so the
+    line is wrapped as ``[line]``: that is a valid array of exactly one element only
+    when nothing but white space follows the first value.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+
+
 def top_level_key_count(value: Column) -> Column:
     """Number of distinct top-level keys of a line that is one JSON object, else null.
 
     ``json_object_keys`` returns null for invalid JSON and for arrays and scalars; the
-    test on the last character rejects an object followed by stray text.  Written so
-    the JSON is walked once per evaluation.
+    single-value test rejects an object followed by anything but white space.
     """
-    return F.array_size(F.array_distinct(F.json_object_keys(F.when(value.rlike(r"\}[ \t\r\n]*$"), value))))
+    return F.array_size(F.array_distinct(F.json_object_keys(F.when(single_value(value), value))))
 
 
 def is_blank(value: Column) -> Column:
@@ -25,4 +34,4 @@ def is_blank(value: Column) -> Column:
 
 def is_json(value: Column) -> Column:
     """True when the line is some valid JSON value (object, array, string, number, literal)."""
-    return F.try_parse_json(value).isNotNull()
+    return single_value(value)
