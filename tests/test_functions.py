@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from adpulse.functions.jsonlines import is_json, top_level_key_count
 from adpulse.functions.text import feed_candidate_label, mention_label, strip_newlines, track_match, trim_blanks
 from adpulse.functions.times import bucket_columns, parse_feed_time, parse_post_time
 from tests import bruteforce
@@ -145,3 +147,23 @@ def test_track_match_random_texts(spark, texts):
     plain token rule says."""
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(track_match(F.col("t"))).collect()] == [_tracked(t) for t in texts]
+
+
+def test_json_line_checks_match_strict_json(spark):
+    # Made-up archive lines: objects, stray text after an object, arrays, scalars, blanks.
+    lines = ['{"a":1,"b":2}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1,"a":2}', ' {"a":1} ',
+             '{"a":[1,{"b":2}]}', '[1,2]', '"s"', '12', '', '  ', '{"a":1', '{"a":1},{"b":2}', 'null',
+             '{"a":"x]"}', '{"a":"\\"]"}', '1 2', '{"a":1}\t']
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    rows = df.select(top_level_key_count(F.col("value")), is_json(F.col("value"))).collect()
+    for line, (keys, valid) in zip(lines, rows):
+        try:
+            parsed = json.loads(line, object_pairs_hook=lambda kv: ("object", kv))
+        except ValueError:
+            assert (keys, valid) == (None, False), line
+            continue
+        assert valid, line
+        if isinstance(parsed, tuple) and parsed[0] == "object":
+            assert keys == len({k for k, _ in parsed[1]}), line
+        else:
+            assert keys is None, line
