@@ -13,9 +13,11 @@ def single_value(value: Column) -> Column:
 
     Spark's JSON readers stop after the first value and ignore what follows, so the
     line is wrapped as ``[line]``: that is a valid array of exactly one element only
-    when nothing but white space follows the first value.
+    when nothing but white space follows the first value.  They also accept raw control
+    characters, which JSON never allows apart from tab, CR and LF between tokens.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    wrapped = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(wrapped & ~value.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]"), F.lit(False))
 
 
 def top_level_key_count(value: Column) -> Column:

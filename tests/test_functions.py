@@ -153,7 +153,7 @@ def test_json_line_checks_match_strict_json(spark):
     # Made-up archive lines: objects, stray text after an object, arrays, scalars, blanks.
     lines = ['{"a":1,"b":2}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1,"a":2}', ' {"a":1} ',
              '{"a":[1,{"b":2}]}', '[1,2]', '"s"', '12', '', '  ', '{"a":1', '{"a":1},{"b":2}', 'null',
-             '{"a":"x]"}', '{"a":"\\"]"}', '1 2', '{"a":1}\t']
+             '{"a":"x]"}', '{"a":"\\"]"}', '1 2', '{"a":1}\t', '{"a":"b\x01"}', '\x0c{"a":1}']
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     rows = df.select(top_level_key_count(F.col("value")), is_json(F.col("value"))).collect()
     for line, (keys, valid) in zip(lines, rows):
