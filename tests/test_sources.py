@@ -11,6 +11,7 @@ from adpulse.plans import matching
 from adpulse.plans.airings import snapshot_refresh
 from adpulse.sources.files import read_header_csv, read_headerless_csv, write_headerless_csv
 from adpulse.sources.sinks import append_table, overwrite_partitions, read_back, replace_table
+from adpulse.sources.tables import spread
 
 
 def test_tab_separated_names_keep_commas(spark, scratch_dir):
@@ -84,3 +85,13 @@ def test_crosswalk_build_writes_a_loadable_csv(spark, data_root, scratch_dir):
     for _ in range(2):
         loaded = matching.load_crosswalk_file(spark, csv_path, os.path.join(scratch_dir, "crosswalk"))
         assert sorted(map(tuple, loaded.collect()), key=str) == expected
+
+
+def test_spread_splits_copies_of_one_line(spark):
+    # One made-up line repeated, read as a single partition.
+    lines = spark.createDataFrame([("c00/1.tweets", '{"a": 1}')] * 800, "file_name string, value string").coalesce(1)
+    spread_out = spread(lines)
+    sizes = spread_out.rdd.glom().map(len).collect()
+    assert sum(sizes) == 800
+    assert len([s for s in sizes if s > 0]) > 1
+    assert spread_out.columns == lines.columns
