@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import tempfile
+import zipfile
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +80,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Tasks import the functions they run.  When the package lies in a folder (and was not
+    itself handed to Spark as a zip file), its source is sent to the executors once for
+    each application.
+    """
+    context = local_context(spark)
+    root = Path(__file__).resolve().parent
+    if context is None or not root.is_dir() or context.applicationId in _shared:
+        return
+    _shared.add(context.applicationId)
+    archive = Path(tempfile.mkdtemp(prefix="adpulse-code-")) / "adpulse_code.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in sorted(root.rglob("*.py")):
+            out.write(path, path.relative_to(root.parent))
+    context.addPyFile(str(archive))
+
+
+_shared: set[str] = set()
+
+
 def ship_with_tasks(*modules: ModuleType | str | None) -> None:
     """Send the code of these modules with each task that calls into them.
 
