@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from adpulse.llm.storing import stored
 from adpulse.session import materialize, share_package
 
 MIN_WORDS = 5  # shorter lines are never removed
@@ -21,28 +22,30 @@ BATCH_ROWS = 20_000
 STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 STEP_BACK = pow(STEP, -1, 1 << 64)
 WHOLE, SHORTENED, REPLACED = 0, 1, 2
+HEAD, TAIL = 1, 2  # which half of a line others share
+FILTER_BITS = 1 << 26  # 8 MB, sent to every task
 
 
 def half_keys(words: Sequence[bytes]) -> set[int]:
     """Keys of which two lines share at least one if they are one word edit apart.
 
     The edit lies in one half of the words and leaves the other as it is.  Lengths may
-    differ by one, so each half is also taken one word shorter.
+    differ by one, so each half is also taken one word shorter.  Keys of heads are odd.
     """
     n = len(words)
-    heads = {n // 2, (n - 1) // 2}
-    tails = {n - n // 2, n - 1 - (n - 1) // 2}
-    keys = [b"<" + b" ".join(words[:k]) for k in heads] + [b">" + b" ".join(words[n - k:]) for k in tails]
-    return {xxhash.xxh3_64_intdigest(k) - (1 << 63) for k in keys}
+    heads = {xxhash.xxh3_64_intdigest(b" ".join(words[:k])) | 1 for k in {n // 2, (n - 1) // 2}}
+    tails = {xxhash.xxh3_64_intdigest(b" ".join(words[n - k:])) & ~1 for k in {n - n // 2, n // 2}}
+    return {k - (1 << 63) for k in heads | tails}
 
 
-def deletion_keys(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def deletion_keys(words: Sequence[bytes], shared: int = HEAD | TAIL) -> tuple[np.ndarray, np.ndarray]:
     """Hashed keys of a line's deletion neighbourhood, and the kind of each.
 
     One key is for the whole line.  Each variant with a word deleted has two: one it shares
     with the line that lacks the word (``SHORTENED`` meets ``WHOLE``), and one that holds the
     word's place and is shared by lines with another word there (``REPLACED``).  Hashes are
     sums over words that lose a word in one step, so the work follows the line's length.
+    If others only share the line's head or tail (``shared``), words are deleted in the other half.
     """
     n = len(words)
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), dtype=np.uint64, count=n)
@@ -51,8 +54,10 @@ def deletion_keys(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     total = sums[-1]
     shortened = sums - hashes * powers + (total - sums) * np.uint64(STEP_BACK)
     replaced = (shortened ^ (shortened >> np.uint64(32))) * np.uint64(STEP) + powers
-    return (np.concatenate([[total], shortened, replaced]).view(np.int64),
-            np.repeat(np.array([WHOLE, SHORTENED, REPLACED], dtype=np.int8), [1, n, n]))
+    at = slice(0 if shared & TAIL else (n - 1) // 2, n if shared & HEAD else (n + 1) // 2)
+    count = len(shortened[at])
+    return (np.concatenate([[total], shortened[at], replaced[at]]).view(np.int64),
+            np.repeat(np.array([WHOLE, SHORTENED, REPLACED], dtype=np.int8), [1, count, count]))
 
 
 def within_one_edit(a: Sequence[str], b: Sequence[str]) -> bool:
@@ -100,24 +105,61 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out = []
 
 
-def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen lines of each text."""
-    for batch in batches:
-        docs, rows, numbers, content = [], [], [], []
-        for doc, row, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
-            lines = text.split("\n")
-            for number in chosen:
-                docs.append(doc), rows.append(row), numbers.append(number), content.append(lines[number])
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(rows, pa.int64()),
-                                          pa.array(numbers, pa.int32()), pa.array(content, pa.string())],
-                                         names=["doc_id", "row", "line", "content"])
+def _bit(row: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The bit of a line's place in the filter of chosen lines."""
+    mixed = (row.astype(np.uint64) ^ (line.astype(np.uint64) * np.uint64(STEP))) * np.uint64(STEP)
+    return (mixed >> np.uint64(38)).astype(np.int64)
+
+
+def _marked(chosen: DataFrame) -> bytes:
+    """A bitmap of ``FILTER_BITS`` bits with those of the chosen lines set."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _bit(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(at)], names=["bit"])
+
+    parts = (chosen.select("row", "line").mapInArrow(bits, "bit long")
+             .groupBy(F.shiftright("bit", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).collect())
+    whole = bytearray(FILTER_BITS // 8)
+    for part, own in parts:
+        whole[4096 * part:4096 * part + 4096] = own
+    return bytes(whole)
+
+
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` lines (``row``, ``line``, ``shared``) with ``doc_id`` and their ``content``.
+
+    Texts stay where they are read: tasks hand on the lines whose bit is set in a bitmap of
+    the chosen ones, and the join drops those that only share a bit.  With very many chosen
+    lines more pass the bitmap; the result is the same.
+    """
+    marked = np.frombuffer(_marked(chosen), dtype=np.uint8)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_py() or "").split("\n") for t in batch.column(2)]
+            counts = np.array([len(t) for t in texts], dtype=np.int64)
+            at = np.repeat(np.arange(len(texts)), counts)
+            line = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+            bit = _bit(batch.column(1).to_numpy()[at], line)
+            hits = np.flatnonzero(marked[bit >> 3] >> (bit & 7) & 1)
+            content = [texts[i][j] for i, j in zip(at[hits].tolist(), line[hits].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(i).take(pa.array(at[hits])) for i in range(2)],
+                 pa.array(line[hits].astype(np.int32)), pa.array(content, pa.string())], names=["doc_id", "row", "line", "content"])
+
+    picked = docs.select("doc_id", "row", "text").mapInArrow(pick, "doc_id long, row long, line int, content string")
+    return (chosen.join(picked, ["row", "line"]).dropDuplicates(["row", "line"])
+            .select("doc_id", "row", "line", "content", "shared"))
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            found = [deletion_keys(line.as_py().encode("utf-8", "surrogatepass").split()) for line in part.column(3)]
+            found = [deletion_keys(line.as_py().encode("utf-8", "surrogatepass").split(), shared.as_py())
+                     for line, shared in zip(part.column(3), part.column(4))]
             at = np.repeat(np.arange(part.num_rows), [len(k) for k, _ in found])
             yield pa.RecordBatch.from_arrays(
                 [*[part.column(i).take(pa.array(at)) for i in range(3)],
@@ -130,13 +172,12 @@ PLACE = ("doc_id", "row", "line")
 
 def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Of the first occurrences of all lines, those one word edit from an earlier one."""
-    halves = firsts.select("first.doc_id", "first.row", "first.line", F.explode("first.halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("half")
-    chosen = (halves.join(shared, "half", "left_semi").groupBy("row")
-              .agg(F.collect_set("line").alias("chosen")))  # at most the lines of one text
-    lines = materialize(docs.select("doc_id", "row", "text").dropDuplicates(["row"]).join(chosen, "row")
-                        .select("doc_id", "row", "text", "chosen")
-                        .mapInArrow(_picked, "doc_id long, row long, line int, content string"))
+    halves = firsts.select("row", "line", F.explode("halves").alias("half"))
+    common = halves.groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("half")
+    side = F.when(F.col("half").bitwiseAND(1) == 1, HEAD).otherwise(TAIL)
+    chosen = materialize(halves.join(common, "half", "left_semi").groupBy("row", "line")
+                         .agg(F.bit_or(side).alias("shared")))
+    lines = materialize(_texts_of(docs, chosen))
     variants = lines.mapInArrow(_neighbourhoods, "doc_id long, row long, line int, variant long, kind byte")
     place = F.struct(*PLACE)
     earliest = (variants.groupBy("variant")
@@ -171,12 +212,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """
     share_package(docs.sparkSession)
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    lines = materialize(keyed.select("doc_id", "row", "text").mapInArrow(
+    lines = stored(keyed.select("doc_id", "row", "text").mapInArrow(
         _lines, "doc_id long, row long, line int, key binary, halves array<long>"))
-    firsts = materialize(lines.groupBy("key").agg(F.min(F.struct(*PLACE, "halves")).alias("first")))
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct(*PLACE, "halves")).alias("first"))
+                    .select("key", "first.row", "first.line", "first.halves"))
     near = _near_copies(keyed, firsts).withColumn("near", F.lit(True))
-    marks = (firsts.select("key", F.col("first.row").alias("row"), F.col("first.line").alias("line"))
-             .join(near, ["row", "line"], "left")
+    marks = (firsts.select("key", "row", "line").join(near, ["row", "line"], "left")
              .select("key", F.col("row").alias("first_row"), F.col("line").alias("first_line"), "near"))
     gone = (lines.select("row", "line", "key").join(marks, "key")
             .where(F.col("near").isNotNull() | (F.col("row") != F.col("first_row")) | (F.col("line") != F.col("first_line")))
