@@ -8,28 +8,24 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import WHITE_SPACE
 
 
-# A line whose string literals hold no raw control character: text outside strings and
-# complete string literals (escapes allowed), in order, to the end of the line.
-STRINGS_WITHOUT_CONTROLS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1F]++|\\.)*+")*+$'
+# Settings under which Spark's JSON reader accepts only what the JSON standard does.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def single_value(value: Column) -> Column:
     """True when the whole line is exactly one JSON value (surrounding white space aside).
 
-    Spark's JSON readers stop after the first value and ignore what follows, so the
-    line is wrapped as ``[line]``: that is a valid array of exactly one element only
-    when nothing but white space follows the first value.  They also accept raw control
-    characters, which JSON never allows inside strings and allows between tokens only as
-    tab, CR and LF; the second test reads the line left to right as text outside strings
-    and whole string literals, so a raw control character inside a string fails it.
+    Spark's JSON readers stop after the first value and ignore what follows, so the line
+    is read as the first of two elements of an array: anything before or after the value
+    breaks the array or changes its length.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    # Most lines hold no raw control character at all; only the others need the
-    # closer (and slower) tests.
-    any_controls = value.rlike(r"[\x00-\x1F]")
-    other_controls = value.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]")
-    no_raw_controls = ~any_controls | (~other_controls & value.rlike(STRINGS_WITHOUT_CONTROLS))
-    return F.coalesce(wrapped & no_raw_controls, F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
+def text_value(field: Column) -> Column:
+    """The text of a variant field; null for a value of any other JSON type."""
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
 def top_level_key_count(value: Column) -> Column:

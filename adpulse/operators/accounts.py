@@ -79,7 +79,7 @@ def activity_features(flat_timed: DataFrame) -> DataFrame:
         F.countDistinct(F.hour("date_time")).alias("active_hours"),
         F.min("date_time").alias("first_post"),
         F.max("date_time").alias("last_post"),
-        F.countDistinct("raw_text").alias("distinct_texts"),
+        F.countDistinct(F.md5("raw_text")).alias("distinct_texts"),
         F.avg("retweet_count").alias("mean_retweets"),
     ))
 
@@ -107,7 +107,7 @@ def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20
     every account with at least ``min_posts`` posts.
 
     Labels are each account's largest non-null score.  Features are standardised over
-    the active accounts; the normal equations are summed on the executors in one
+    the labelled accounts; the normal equations are summed on the executors in one
     aggregation (a fixed number of sums, however many accounts) and the small
     (features + 1)-square system is solved on the driver.  Predictions are clipped to
     [0, 1].  Of the fit, the (approximate) median label and the mean label, the one
@@ -121,13 +121,13 @@ def learn_bot_scores(features: DataFrame, scores: DataFrame, min_posts: int = 20
               .withColumnRenamed("screen_name", "user_screen_name"))
     data = materialize(active.join(labels, "user_screen_name", "left"))
     cols = list(FEATURE_COLUMNS)
-    moments = data.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+    labelled = data.where(F.col("label").isNotNull())
+    moments = labelled.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
                        *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     z = [((F.col(c) - F.lit(moments[f"m_{c}"] or 0.0)) / F.lit(moments[f"s_{c}"] or 1.0)) if moments[f"s_{c}"]
          else F.lit(0.0) for c in cols]
     terms = [F.lit(1.0)] + z
     k = len(terms)
-    labelled = data.where(F.col("label").isNotNull())
     sums = labelled.agg(
         F.count("*").alias("n"),
         *[F.sum(terms[i] * terms[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)],
@@ -175,7 +175,8 @@ def coordinated_groups(flat: DataFrame, min_length: int = 30) -> DataFrame:
     """
     edges = (flat.where(F.col("user_screen_name").isNotNull())
              .select("user_screen_name", normalise_text(F.col("text")).alias("t"))
-             .where(F.length("t") >= min_length).distinct())
+             .where(F.length("t") >= min_length)
+             .select("user_screen_name", F.md5("t").alias("t")).distinct())  # hashes travel, not texts
     shared = (edges.groupBy("t").agg(F.count("*").alias("n_accounts")).where(F.col("n_accounts") > 1)
               .select("t"))
     ensure_checkpoint_dir(flat.sparkSession)

@@ -12,8 +12,7 @@ Matching is case-sensitive with no word boundaries:
   else the profile location is used.
 
 Scale: the work runs once per distinct location text, not per post.  The state search
-is one regular expression built from the alias table, which is bounded by the number of
-states; the city search runs over one state's name list, attached by a join on the
+runs over the list of aliases, which is joined as one row; the city search runs over one state's name list, attached by a join on the
 state code with the (bounded) per-state lists.
 """
 
@@ -22,10 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Refuse to build a state pattern from an alias table larger than this: states are a
-# fixed geography, so a larger table means the input is not a state list.
-MAX_STATE_ALIASES = 10_000
-
 
 def state_aliases(gazetteer: DataFrame) -> DataFrame:
     """``(alias, state, kind)``: every state name and every state code, each mapped to its code."""
@@ -45,38 +40,20 @@ def state_city_lists(gazetteer: DataFrame) -> DataFrame:
             .withColumn("n_names", F.size("names").cast("int")))
 
 
-def _java_literal(text: str) -> str:
-    return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
+def alias_list(aliases: DataFrame) -> DataFrame:
+    """All state aliases as one row with one array column, ``aliases``."""
+    entry = F.struct((F.col("kind") == "code").alias("is_code"), "alias", "state")
+    return aliases.where(F.col("alias") != "").agg(F.collect_list(entry).alias("aliases"))
 
 
-def state_pattern(aliases: DataFrame) -> tuple[str, dict[str, str]]:
-    """A regular expression whose leftmost match is the winning alias, and the alias map.
+def find_state(text, aliases):
+    """State code of the leftmost of ``aliases`` in ``text``; null when none occurs.
 
-    Alternatives are ordered names first, then codes, each in code-point order, so at
-    one position the regex engine picks the same alias the resolution rule does.  The
-    alias table is a bounded dimension (checked), collected once to build the pattern.
+    At one position names beat codes, then the smaller alias in code-point order wins.
     """
-    rows = aliases.limit(MAX_STATE_ALIASES + 1).collect()
-    if len(rows) > MAX_STATE_ALIASES:
-        raise ValueError(f"state alias table has more than {MAX_STATE_ALIASES} rows")
-    order = {"name": 0, "code": 1}
-    ranked = sorted(((order[r["kind"]], r["alias"], r["state"]) for r in rows if r["alias"]))
-    mapping: dict[str, str] = {}
-    alternatives: list[str] = []
-    for _, alias, state in ranked:
-        if alias not in mapping:
-            mapping[alias] = state
-            alternatives.append(_java_literal(alias))
-    pattern = "|".join(alternatives) if alternatives else r"(?!x)x"
-    return pattern, mapping
-
-
-def find_state(text, pattern: str, mapping: dict[str, str]):
-    """State code of the leftmost alias in ``text``; null when none occurs."""
-    found = F.regexp_extract(F.coalesce(text, F.lit("")), f"({pattern})", 1)
-    lookup = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) \
-        if mapping else F.create_map().cast("map<string,string>")
-    return F.when(found != "", F.element_at(lookup, found))
+    hits = F.filter(aliases, lambda a: F.instr(text, a["alias"]) > 0)
+    ranked = F.transform(hits, lambda a: F.struct(F.instr(text, a["alias"]).alias("at"), a["is_code"], a["alias"], a["state"]))
+    return F.array_min(ranked)["state"]
 
 
 def find_city(text, names, longest: bool = False):
@@ -102,16 +79,16 @@ def resolve_locations(pairs: DataFrame, gazetteer: DataFrame, prefer: str = "pla
     ``prefer="profile"`` ignores the tagged place.  ``longest`` prefers the longest
     place name among those starting at the leftmost position.
     """
-    pattern, mapping = state_pattern(state_aliases(gazetteer))
     lists = state_city_lists(gazetteer).select("state", "names")
 
     has_comma = F.col("place").contains(",")
-    located = pairs.select(
-        "*",
+    known = F.col("aliases")
+    located = pairs.crossJoin(alias_list(state_aliases(gazetteer))).select(
+        *pairs.columns,
         F.when(has_comma, F.split_part(F.col("place"), F.lit(","), F.lit(1))).alias("_place_city_text"),
-        F.when(has_comma, find_state(F.split_part(F.col("place"), F.lit(","), F.lit(2)), pattern, mapping))
+        F.when(has_comma, find_state(F.split_part(F.col("place"), F.lit(","), F.lit(2)), known))
         .alias("_place_state"),
-        find_state(F.col("user_location"), pattern, mapping).alias("_profile_state"),
+        find_state(F.col("user_location"), known).alias("_profile_state"),
     )
     place_lists = lists.select(F.col("state").alias("_place_state"), F.col("names").alias("_place_names"))
     profile_lists = lists.select(F.col("state").alias("_profile_state"), F.col("names").alias("_profile_names"))

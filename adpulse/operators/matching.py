@@ -9,15 +9,17 @@ Metrics:
   first; the measure is not symmetric.  No case folding or trimming.
 * Levenshtein edit distance, native in Spark.
 
-The exact best match compares each distinct feed spelling with every master name.  The
-master list is a fixed-size dimension (TV markets), checked before it is broadcast; the
-pairs are scored by an Arrow-batched pandas UDF.  For large name lists
+The exact best match compares each distinct feed spelling with every master name, spread
+over all tasks; the pairs are scored by an Arrow-batched pandas UDF.  For large name lists
 ``best_match_blocked`` only compares names that share a lower-cased character trigram,
 an equi-join that scales with the data but may miss the true best match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from difflib import SequenceMatcher
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,55 +27,29 @@ from pyspark.sql import types as T
 
 from adpulse.session import ship_with_tasks
 
-# Largest master list compared exhaustively (each feed spelling against every name).
-MAX_EXHAUSTIVE_MASTERS = 100_000
-
-
-def gestalt_ratio(a: str, b: str) -> float:
-    """Ratcliff/Obershelp similarity of ``a`` to ``b`` (see the module docstring)."""
-    total = len(a) + len(b)
-    if total == 0:
-        return 0.0
-    matched = 0
-    pending = [(0, len(a), 0, len(b))]
-    while pending:
-        alo, ahi, blo, bhi = pending.pop()
-        size, i, j = _longest_block(a, b, alo, ahi, blo, bhi)
-        if size:
-            matched += size
-            if alo < i and blo < j:
-                pending.append((alo, i, blo, j))
-            if i + size < ahi and j + size < bhi:
-                pending.append((i + size, ahi, j + size, bhi))
-    return 2.0 * matched / total
-
-
-def _longest_block(a: str, b: str, alo: int, ahi: int, blo: int, bhi: int) -> tuple[int, int, int]:
-    """Longest common substring of ``a[alo:ahi]`` and ``b[blo:bhi]``: (size, i, j).
-
-    Dynamic programming over ``a`` left to right; a strictly longer run replaces the
-    best, so ties keep the earliest start in ``a`` and then in ``b``.
+
+def gestalt_ratios(feed: Iterable[str | None], master: Iterable[str | None]) -> Iterator[float | None]:
+    """Similarity of each feed name to the master name beside it (null if either is null).
+
+    A matcher indexes the master name, so one is kept for each master name of the batch.
     """
-    best = (0, alo, blo)
-    prev: dict[int, int] = {}
-    for i in range(alo, ahi):
-        cur: dict[int, int] = {}
-        ch = a[i]
-        for j in range(blo, bhi):
-            if b[j] == ch:
-                k = prev.get(j - 1, 0) + 1
-                cur[j] = k
-                if k > best[0]:
-                    best = (k, i - k + 1, j - k + 1)
-        prev = cur
-    return best
+    matchers: dict[str, SequenceMatcher] = {}
+    for a, b in zip(feed, master):
+        if a is None or b is None:
+            yield None
+        elif not a and not b:
+            yield 0.0
+        else:
+            if b not in matchers:
+                matchers[b] = SequenceMatcher(None, "", b, autojunk=False)
+            matchers[b].set_seq1(a)
+            yield matchers[b].ratio()
 
 
 @F.pandas_udf(T.DoubleType())
 def gestalt_udf(feed: pd.Series, master: pd.Series) -> pd.Series:
     """Arrow-batched Ratcliff/Obershelp ratio of two string columns (null in, null out)."""
-    return pd.Series([None if a is None or b is None else gestalt_ratio(a, b)
-                      for a, b in zip(feed, master)], dtype="float64")
+    return pd.Series(list(gestalt_ratios(feed, master)), dtype="float64")
 
 
 ship_with_tasks(__name__)
@@ -84,16 +60,19 @@ def feed_names(feed: DataFrame) -> DataFrame:
     return feed.select(F.col("location").alias("addata_dma")).where(F.col("addata_dma").isNotNull()).distinct()
 
 
-def _checked_master(master: DataFrame) -> DataFrame:
-    n = master.limit(MAX_EXHAUSTIVE_MASTERS + 1).count()
-    if n > MAX_EXHAUSTIVE_MASTERS:
-        raise ValueError(f"master list has more than {MAX_EXHAUSTIVE_MASTERS} names; use best_match_blocked")
-    return F.broadcast(master.select(F.col("name").alias("master_name"), "code"))
+def _with_masters(names: DataFrame, master: DataFrame) -> DataFrame:
+    """Every spelling beside every master name.
+
+    The distinct spellings are few bytes but much work, so they are dealt to all tasks
+    before they are paired.
+    """
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(tasks, "addata_dma").crossJoin(master.select(F.col("name").alias("master_name"), "code"))
 
 
 def similarity_pairs(names: DataFrame, master: DataFrame) -> DataFrame:
     """``(addata_dma, master_name, code, ratio)`` for every feed spelling and master row."""
-    pairs = names.crossJoin(_checked_master(master))
+    pairs = _with_masters(names, master)
     return pairs.select("addata_dma", "master_name", "code",
                         gestalt_udf(F.col("addata_dma"), F.col("master_name")).alias("ratio"))
 
@@ -120,7 +99,7 @@ def best_match(names: DataFrame, master: DataFrame, min_ratio: float = 0.0) -> D
 
 def best_match_levenshtein(names: DataFrame, master: DataFrame) -> DataFrame:
     """``(addata_dma, masterdata_dma, code, distance, similarity)`` at the smallest edit distance."""
-    pairs = names.crossJoin(_checked_master(master)).withColumn(
+    pairs = _with_masters(names, master).withColumn(
         "distance", F.levenshtein(F.col("addata_dma"), F.col("master_name")))
     return _levenshtein_output(_best(pairs, "distance", descending=False))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.jsonlines import is_blank, is_json, top_level_key_count
+from adpulse.functions.jsonlines import is_blank, is_json, text_value, top_level_key_count
 from adpulse.functions.text import mention_label, strip_newlines
 from adpulse.functions.times import bucket_columns, parse_post_time
 from adpulse.operators.ranking import top_k
@@ -55,16 +55,16 @@ def parse_message(lines: DataFrame) -> DataFrame:
 def flat_columns() -> list:
     m = F.col("msg")
     return [
-        m["created_at"].alias("created_at"),
+        text_value(m["created_at"]).alias("created_at"),
         m["id"].alias("id"),
-        m["text"].alias("text"),
-        m["place"]["full_name"].alias("place"),
+        text_value(m["text"]).alias("text"),
+        text_value(m["place"]["full_name"]).alias("place"),
         m["retweet_count"].alias("retweet_count"),
         m["user"]["geo_enabled"].alias("user_geo_enabled"),
         m["user"]["id"].alias("user_id"),
-        m["user"]["location"].alias("user_location"),
-        m["user"]["name"].alias("user_name"),
-        m["user"]["screen_name"].alias("user_screen_name"),
+        text_value(m["user"]["location"]).alias("user_location"),
+        text_value(m["user"]["name"]).alias("user_name"),
+        text_value(m["user"]["screen_name"]).alias("user_screen_name"),
     ]
 
 
@@ -98,11 +98,12 @@ def stage_messages(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     never parse JSON again.
     """
     parsed = parse_message(message_objects(archive_lines(lines)))
-    tags = F.array_distinct(F.filter(F.transform(F.col("msg.entities.hashtags"), lambda h: F.lower(h["text"])),
-                                     lambda t: t.isNotNull()))
+    entries = F.try_variant_get(F.col("msg.entities.hashtags"), "$", "array<variant>")
+    names = F.transform(entries, lambda h: F.lower(text_value(F.try_variant_get(h, "$.text", "variant"))))
+    tags = F.array_distinct(F.filter(names, lambda t: t.isNotNull()))
     flat = parsed.select(*keep, "file_name", *flat_columns(),
-                         strip_newlines(F.col("msg.text")).alias("clean_text"),
-                         parse_post_time(F.col("msg.created_at")).alias("date_time"),
+                         strip_newlines(text_value(F.col("msg.text"))).alias("clean_text"),
+                         parse_post_time(text_value(F.col("msg.created_at"))).alias("date_time"),
                          tags.alias("hashtags"))
     return flat.select(*keep, "file_name", *FLAT_COLUMNS, "clean_text",
                        mention_label(F.col("clean_text")).alias("candidate"), "date_time",
@@ -134,12 +135,12 @@ def control_notice_tally(parsed: DataFrame) -> DataFrame:
     notices = (parsed.where(F.col("top_level_keys") == 1)
                .withColumn("only_key", F.json_object_keys("value")[0])
                .where(F.col("only_key").isin("limit", "delete")))
-    track = F.get_json_object("value", "$.limit.track")
-    whole = track.rlike(r"^-?\d+$")
+    track = F.from_json("value", "limit struct<track: variant>")["limit"]["track"]
+    whole = F.schema_of_variant(track) == "BIGINT"
     return (notices.groupBy("file_name").agg(
         F.count_if(F.col("only_key") == "limit").alias("limit_notices"),
         F.count_if(F.col("only_key") == "delete").alias("delete_notices"),
-        F.max(F.when((F.col("only_key") == "limit") & whole, track.try_cast("bigint"))).alias("max_undelivered"),
+        F.max(F.when((F.col("only_key") == "limit") & whole, track.cast("bigint"))).alias("max_undelivered"),
     ))
 
 
@@ -147,7 +148,7 @@ def duplicate_ids(flat: DataFrame) -> DataFrame:
     """Post ids delivered more than once, verbatim or with updated counts."""
     return (flat.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count("*").alias("deliveries"),
-        F.countDistinct("value").alias("distinct_lines"),
+        F.countDistinct(F.md5("value")).alias("distinct_lines"),
         F.countDistinct("file_name").alias("files"),
         F.max("retweet_count").alias("max_retweet_count"),
     ).where(F.col("deliveries") > 1))

@@ -4,7 +4,7 @@ the airing snapshot, computed from the input folder.
 Parsing the archive and enriching posts are the costly steps, and most jobs read their
 results.  Both are kept as stored tables, versioned by a signature of the input files
 they are built from (paths, sizes and modification times, listed with the
-``binaryFile`` source and folded on the executors) and of the code that builds them.
+``binaryFile`` source and folded on the executors) and a version number of their content.
 A job reads the newest complete build of the current version and builds one when
 there is none, so a changed input or code gives a new version, and builds never
 overwrite one another.
@@ -17,8 +17,6 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +43,8 @@ def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(spark, tables_dir)
 
 
-@lru_cache(maxsize=1)
-def code_tag() -> str:
-    """A hash of this package's source, so stored tables built by other code are rebuilt."""
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+# Raised whenever a change of the code changes what the stored tables hold.
+TABLE_VERSION = 2
 
 
 def archive(spark: SparkSession, tables_dir: str, marker: str = ARCHIVE_MARKER) -> DataFrame:
@@ -66,13 +57,13 @@ def archive(spark: SparkSession, tables_dir: str, marker: str = ARCHIVE_MARKER)
 
 def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """A signature of the files behind the named input tables (their number and a
-    combined hash of each file's path, size and modification time) and of the code."""
+    combined hash of each file's path, size and modification time) and the table version."""
     paths = [table_path(tables_dir, n) for n in names]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select("path", "length", "modificationTime"))
     row = listing.agg(F.count("*").alias("n"),
                       F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
-    return f"{code_tag()}:{row['n']}:{row['h']}"
+    return f"{TABLE_VERSION}:{row['n']}:{row['h']}"
 
 
 def _version_dir(spark: SparkSession, tables_dir: str, name: str, signature: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans.common import code_tag, inputs
+from adpulse.plans.common import inputs
 from adpulse.session import output_dir
 from adpulse.sources.tables import table_path
 from adpulse.streaming import jobs
@@ -18,8 +18,8 @@ from adpulse.streaming.sources import line_table_stream
 
 
 def _target(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """The stream's output folder; a new version of this package starts a new output."""
-    return output_dir(spark, tables_dir, f"{name}_{code_tag()}")
+    """The stream's output folder, which stays the same when the code changes."""
+    return output_dir(spark, tables_dir, name)
 
 
 def _checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -54,7 +54,7 @@ def stream_track_archive(spark: SparkSession, tables_dir: str, max_records: int
     target = _target(spark, tables_dir, "capture_archive")
     jobs.archive_tracked(_lines(spark, tables_dir), target, _checkpoint(spark, tables_dir, "capture_archive"),
                          max_records)
-    return spark.read.text(target).select("value")
+    return spark.read.option("lineSep", "\n").text(target).select("value")
 
 
 def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,25 +11,14 @@ MESSAGE_LINE = T.StructType([
 ])
 
 # The fields of a raw message the jobs use.  Only these are parsed; Catalyst prunes the
-# ones a given job does not read.
-RAW_MESSAGE = T.StructType([
-    T.StructField("created_at", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("retweet_count", T.IntegerType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("place", T.StructType([T.StructField("full_name", T.StringType())])),
-    T.StructField("user", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("geo_enabled", T.BooleanType()),
-    ])),
-    T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StructType([T.StructField("text", T.StringType())]))),
-    ])),
-])
+# ones a given job does not read.  Text fields are variants, which keep their JSON type, so
+# that numbers and objects in their place are told from text.
+RAW_MESSAGE = """
+    created_at variant, id bigint, text variant, retweet_count int, lang variant,
+    place struct<full_name: variant>,
+    user struct<id: bigint, name: variant, screen_name: variant, location: variant, geo_enabled: boolean>,
+    entities struct<hashtags: variant>
+"""
 
 # The ad feed as delivered: 19 text columns.
 FEED_COLUMNS = (

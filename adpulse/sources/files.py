@@ -21,7 +21,7 @@ def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.tweets*")
     ``path`` (such as ``c03/20161108003510.tweets``).
     """
     root = path.rstrip("/")
-    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").option("lineSep", "\n")
              .text(root))
     return lines.select(_relative_name(F.col("_metadata.file_path"), root).alias("file_name"), "value")
 
@@ -45,21 +45,27 @@ def first_archive_file(lines: DataFrame, marker: str = ARCHIVE_MARKER) -> DataFr
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                        encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
-    """Headerless delimited text with double-quote quoting and doubled quotes inside fields.
+                        encoding: str = "UTF-8", multiline: bool = True, escape: str = '"') -> DataFrame:
+    """Headerless delimited text with double-quote quoting.
 
-    Empty unquoted fields read as null.  ``multiline`` lets quoted fields hold line breaks.
+    Quotes inside fields are doubled, or follow ``escape`` where that is a backslash (which
+    then also escapes itself).  Empty unquoted fields read as null.  ``multiline`` lets quoted
+    fields hold line breaks, and then reads each file in one task.
     """
     return (spark.read.schema(schema)
             .option("header", "false").option("sep", sep).option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("multiLine", str(multiline).lower())
+            .option("quote", '"').option("escape", escape).option("charToEscapeQuoteEscaping", "\\" if escape == "\\" else "\0")
+            .option("multiLine", str(multiline).lower())
             .option("mode", "PERMISSIVE")
             .csv(path))
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                    multiline: bool = True) -> DataFrame:
-    """Delimited text whose first line names the columns; the header line is not a row."""
+                    multiline: bool = False) -> DataFrame:
+    """Delimited text whose first line names the columns; the header line is not a row.
+
+    ``multiline`` lets quoted fields hold line breaks, and then reads each file in one task.
+    """
     return (spark.read.schema(schema)
             .option("header", "true").option("sep", sep)
             .option("quote", '"').option("escape", '"').option("multiLine", str(multiline).lower())

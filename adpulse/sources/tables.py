@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.session import local_context
+# Session setting: number of tasks that work on a scanned archive (unset: one for each split).
+SCAN_PARTITIONS_CONF = "adpulse.scan.partitions"
 
 INPUT_TABLES = (
     "message_lines",
@@ -18,7 +19,6 @@ INPUT_TABLES = (
 )
 
 
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -29,22 +29,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small file with one row group is read by one task; the per-line work on the
-    archive (JSON parsing, regular expressions, tokenising) then runs serially.  Only in
-    that case the rows are redistributed by a hash of their position in the scan, which
-    spreads even many identical lines evenly and is the same on a retry (the scan order
-    is fixed).  Large inputs already arrive in many splits and are returned unchanged,
-    so no shuffle is added at scale.
+    """Deal the rows of a scan to as many tasks as the session asks for, if it does.
+
+    A small file with one row group is read by one task, and the per-line work on the
+    archive (JSON parsing, regular expressions, tokenising) then runs serially.  Sessions
+    over such files can set ``adpulse.scan.partitions``.  Rows are dealt by a hash of their
+    position in the scan, which spreads even many identical lines evenly and is the same on
+    a retry.  Large inputs arrive in many splits and need no setting.
     """
-    context = local_context(df.sparkSession)
-    if context is None:
+    tasks = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    if not tasks:
         return df
-    cores = context.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id()).select(*df.columns)
-    return df
+    return df.repartition(int(tasks), F.monotonically_increasing_id()).select(*df.columns)
 
 
 class Inputs:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.jsonlines import top_level_key_count
+from adpulse.functions.jsonlines import text_value, top_level_key_count
 from adpulse.functions.text import track_match
 from adpulse.operators.messages import stage_messages
 from adpulse.operators.posts import enrich_staged
@@ -90,9 +90,10 @@ def read_incremental_posts(spark: SparkSession, target: str) -> DataFrame:
 def tracked_messages(lines: DataFrame, terms: Sequence[str] | None = None) -> DataFrame:
     """English JSON-object messages of archive files whose text mentions a tracked term."""
     kept = lines.where(F.col("file_name").contains(ARCHIVE_MARKER) & top_level_key_count(F.col("value")).isNotNull())
-    msg = F.from_json("value", "lang string, text string")
-    match = track_match(msg["text"]) if terms is None else track_match(msg["text"], terms)
-    return kept.where((msg["lang"] == "en") & match).select("file_name", "value")
+    msg = F.from_json("value", "lang variant, text variant")
+    text = text_value(msg["text"])
+    match = track_match(text) if terms is None else track_match(text, terms)
+    return kept.where((text_value(msg["lang"]) == "en") & match).select("file_name", "value")
 
 
 def filter_tracked(lines: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -106,8 +107,8 @@ def capture_lines(lines: DataFrame) -> DataFrame:
     """What the capture archives: control notices (objects with at most two keys) and
     tracked English messages; each line unchanged."""
     keys = top_level_key_count(F.col("value"))
-    msg = F.from_json("value", "lang string, text string")
-    tracked = F.col("file_name").contains(ARCHIVE_MARKER) & (msg["lang"] == "en") & track_match(msg["text"])
+    msg = F.from_json("value", "lang variant, text variant")
+    tracked = F.col("file_name").contains(ARCHIVE_MARKER) & (text_value(msg["lang"]) == "en") & track_match(text_value(msg["text"]))
     keep = (keys <= 2) | ((keys > 2) & tracked)
     return lines.where(keep).select("value")
 
@@ -121,7 +122,7 @@ def archive_tracked(lines: DataFrame, target: str, checkpoint: str, max_records:
     """
     writer = (capture_lines(lines).writeStream.format("text")
               .option("path", target).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", max_records))
+              .option("maxRecordsPerFile", max_records).option("lineSep", "\n"))
     return _run(writer, trigger_once)
 
 

@@ -90,8 +90,13 @@ def test_crosswalk_build_writes_a_loadable_csv(spark, data_root, scratch_dir):
 def test_spread_splits_copies_of_one_line(spark):
     # One made-up line repeated, read as a single partition.
     lines = spark.createDataFrame([("c00/1.tweets", '{"a": 1}')] * 800, "file_name string, value string").coalesce(1)
-    spread_out = spread(lines)
-    sizes = spread_out.rdd.glom().map(len).collect()
+    assert spread(lines).rdd.getNumPartitions() == 1
+    spark.conf.set("adpulse.scan.partitions", "4")
+    try:
+        spread_out = spread(lines)
+        sizes = spread_out.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("adpulse.scan.partitions")
     assert sum(sizes) == 800
     assert len([s for s in sizes if s > 0]) > 1
     assert spread_out.columns == lines.columns
