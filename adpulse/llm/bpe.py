@@ -16,7 +16,7 @@ from adpulse.session import share_package
 # How texts are split before encoding; each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTION_CHARS = 3
-CACHED = 400_000
+CACHED = 300_000
 BATCH_ROWS = 500
 
 
@@ -57,7 +57,7 @@ class Encoder:
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` after ``before`` stays as it is (-1: whether it stands alone)."""
         pair = [token] if before < 0 else [before, token]
-        if len(self.fit) > 2 * CACHED:
+        if len(self.fit) > CACHED:
             self.fit.clear()
         known = self.fit[before << 32 | token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
         return known
@@ -100,6 +100,11 @@ class Encoder:
         packed = self.packed[piece] = np.array(ids, dtype="<i4").tobytes()
         return packed
 
+    def forget(self) -> None:
+        """Free the tables of words and prefixes."""
+        self.packed.clear()
+        self.last.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
         known = self.packed.get
@@ -178,6 +183,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "ids"])
+        bpe.forget()  # the worker process may go on with other work
 
     share_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
