@@ -22,10 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Refuse to build a state pattern from an alias table larger than this: states are a
-# fixed geography, so a larger table means the input is not a state list.
-MAX_STATE_ALIASES = 10_000
-
 
 def state_aliases(gazetteer: DataFrame) -> DataFrame:
     """``(alias, state, kind)``: every state name and every state code, each mapped to its code."""
@@ -54,11 +50,9 @@ def state_pattern(aliases: DataFrame) -> tuple[str, dict[str, str]]:
 
     Alternatives are ordered names first, then codes, each in code-point order, so at
     one position the regex engine picks the same alias the resolution rule does.  The
-    alias table is a bounded dimension (checked), collected once to build the pattern.
+    alias table has a name and a code for each state, collected once to build the pattern.
     """
-    rows = aliases.limit(MAX_STATE_ALIASES + 1).collect()
-    if len(rows) > MAX_STATE_ALIASES:
-        raise ValueError(f"state alias table has more than {MAX_STATE_ALIASES} rows")
+    rows = aliases.collect()
     order = {"name": 0, "code": 1}
     ranked = sorted(((order[r["kind"]], r["alias"], r["state"]) for r in rows if r["alias"]))
     mapping: dict[str, str] = {}

@@ -249,3 +249,23 @@ def response_lift(response: DataFrame) -> DataFrame:
         F.sum("posts_before").alias("_before"), F.sum("posts_after").alias("_after"))
         .select("dma_name", "candidate", "airings", "mean_posts_before", "mean_posts_after",
                 F.when(F.col("_before") > 0, F.col("_after") / F.col("_before")).alias("lift")))
+
+
+def sentiment_shift(posts: DataFrame, debates: DataFrame) -> DataFrame:
+    """Mean polarity per market and contender on the day before and the day after each debate.
+
+    Posts are summed per day first, so only sums meet the debate dates.  A day between two
+    debates counts for both.
+    """
+    daily = (posts.where((F.trim("dma_name") != "") & F.col("date").isNotNull())
+             .groupBy("date", "dma_name", "candidate")
+             .agg(F.count("*").alias("posts"), F.sum("polarity").alias("total"), F.count("polarity").alias("scored")))
+    sides = F.array(F.struct(F.date_sub("debate_date", 1).alias("date"), F.lit("before").alias("side")),
+                    F.struct(F.date_add("debate_date", 1).alias("date"), F.lit("after").alias("side")))
+    days = debates.select("debate_date").distinct().select("debate_date", F.explode(sides).alias("day")).select("debate_date", "day.*")
+    own = {side: {c: F.sum(F.when(F.col("side") == side, F.col(c))) for c in ("posts", "total", "scored")}
+           for side in ("before", "after")}
+    shift = daily.join(days, "date").groupBy("debate_date", "dma_name", "candidate").agg(
+        *[F.coalesce(own[s]["posts"], F.lit(0)).alias(f"posts_{s}") for s in own],
+        *[F.when(own[s]["scored"] > 0, own[s]["total"] / own[s]["scored"]).alias(f"avg_polarity_{s}") for s in own])
+    return shift.withColumn("polarity_change", F.col("avg_polarity_after") - F.col("avg_polarity_before"))

@@ -13,6 +13,7 @@ from adpulse.plans.common import airings, build_post_table, inputs, posts
 from adpulse.schemas import AIRING_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.sinks import replace_table
+from adpulse.sources.tables import read_table
 
 
 def airing_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +91,11 @@ def approx_polarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.approx_quantiles(posts(spark, tables_dir))
 
 
+def market_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in mean polarity per market and contender from the day before to the day after each debate."""
+    return reports.sentiment_shift(posts(spark, tables_dir), read_table(spark, tables_dir, "debate_dates"))
+
+
 def airing_post_response(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
     """Post volume and tone in the half hour before and after each airing."""
     return reports.airing_response(airings(spark, tables_dir), posts(spark, tables_dir), window_minutes)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from adpulse.operators import reports
 from adpulse.operators.reports import airing_response
 from adpulse.plans import accounts, dashboard
 from adpulse.plans import airings as airing_jobs
@@ -290,3 +291,15 @@ def test_post_response_window_bounds(spark):
     assert (r["posts_before"], r["posts_after"]) == (3, 3)
     assert r["avg_polarity_before"] == pytest.approx((0.1 + 0.3 + 0.5) / 3)
     assert r["avg_polarity_after"] == pytest.approx((-0.2 - 0.4 + 0.0) / 3)
+
+
+def test_sentiment_shift_around_debates(spark):
+    # Made-up posts around two debates that are two days apart.
+    rows = [("A", "calloway", date(2016, 10, 3), 0.5), ("A", "calloway", date(2016, 10, 3), None),
+            ("A", "calloway", date(2016, 10, 5), 0.1), ("A", "calloway", date(2016, 10, 4), 9.0),
+            ("A", "both", date(2016, 10, 7), -0.5), (" ", "both", date(2016, 10, 7), 1.0), (None, "both", date(2016, 10, 7), 1.0)]
+    posts = spark.createDataFrame(rows, "dma_name string, candidate string, date date, polarity double")
+    debates = spark.createDataFrame([(date(2016, 10, 4), "x"), (date(2016, 10, 4), None), (date(2016, 10, 6), "y")], "debate_date date, title string")
+    found = {(r["debate_date"].day, r["candidate"]): tuple(r)[3:] for r in reports.sentiment_shift(posts, debates).collect()}
+    assert found == {(4, "calloway"): (2, 1, 0.5, 0.1, pytest.approx(-0.4)), (6, "calloway"): (1, 0, 0.1, None, None),
+                     (6, "both"): (0, 1, None, -0.5, None)}
