@@ -34,9 +34,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich archive files as they arrive, each once, and return the post table."""
     t = inputs(spark, tables_dir)
-    target = _target(spark, tables_dir, "posts_incremental")
+    target = _target(spark, tables_dir, "posts_by_batch")
     jobs.enrich_incrementally(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, target,
-                              _checkpoint(spark, tables_dir, "posts_incremental"))
+                              _checkpoint(spark, tables_dir, "posts_by_batch"))
     return jobs.read_incremental_posts(spark, target)
 
 
@@ -60,16 +60,16 @@ def stream_track_archive(spark: SparkSession, tables_dir: str, max_records: int
 def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running posts and mean polarity per contender and five-minute window."""
     t = inputs(spark, tables_dir)
-    target = _target(spark, tables_dir, "mention_counts")
+    target = _target(spark, tables_dir, "mentions_by_batch")
     jobs.merge_mention_counts(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, target,
-                              _checkpoint(spark, tables_dir, "mention_counts"))
+                              _checkpoint(spark, tables_dir, "mentions_by_batch"))
     return jobs.read_mention_counts(spark, target)
 
 
 def post_rollup_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the post rollup current by merging each batch's groups into the stored table."""
     t = inputs(spark, tables_dir)
-    target = _target(spark, tables_dir, "post_rollup_merged")
+    target = _target(spark, tables_dir, "post_rollup_by_batch")
     jobs.merge_post_rollup(_lines(spark, tables_dir), t.gazetteer, t.sentiment_lexicon, t.bot_scores, target,
-                           _checkpoint(spark, tables_dir, "post_rollup_merged"))
+                           _checkpoint(spark, tables_dir, "post_rollup_by_batch"))
     return jobs.read_merged_rollup(spark, target)

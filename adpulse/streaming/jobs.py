@@ -4,22 +4,21 @@
 * ``filter_tracked`` / ``archive_tracked`` - the capture side: keep English messages
   about the contenders (plus control notices) and archive them in capped files.
 * ``merge_post_rollup`` / ``merge_mention_counts`` - keep aggregated tables current as
-  files arrive by merging each micro-batch's partial sums into the stored groups.
+  files arrive by merging what each micro-batch changed into the stored groups.
 
 Progress lives in the streaming checkpoint: a file is handed to exactly one committed
 micro-batch, and a restart resumes after the last committed one.  Batch writes are
-idempotent (a retried batch replaces or skips its own output), which turns the
-at-least-once ``foreachBatch`` into exactly-once results.
+idempotent (a retried batch replaces its own output), which turns the at-least-once
+``foreachBatch`` into exactly-once results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,12 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.jsonlines import text_value, top_level_key_count
 from adpulse.functions.text import track_match
 from adpulse.operators.messages import stage_messages
-from adpulse.operators.posts import enrich_staged
 from adpulse.operators.rollups import BOT_THRESHOLD, relevant_located
 from adpulse.schemas import POST_ROLLUP_KEYS, POSTS
-from adpulse.session import materialize
 from adpulse.sources.files import ARCHIVE_MARKER
 from adpulse.sources.tables import spread
+from adpulse.streaming.stores import add_posts, merge_partials, merged_sums, post_changes, stored_posts
 
 
 @contextmanager
@@ -65,15 +63,11 @@ def enrich_incrementally(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
                          checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Enrich each arriving archive file once and add its posts to the table at ``target``.
 
-    Each micro-batch is written to its own ``batch_id=N`` partition (partitioned again
-    by day), with overwrite, so a retried batch replaces its partial output instead of
-    adding to it.
+    The result is the same as if all files had been enriched together.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with staged_batch(batch) as staged:
-            posts = enrich_staged(staged, gazetteer, lexicon)
-            (posts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
-             .parquet(f"{target}/batch_id={batch_id}"))
+            add_posts(staged, gazetteer, lexicon, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -81,8 +75,7 @@ def enrich_incrementally(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
 
 def read_incremental_posts(spark: SparkSession, target: str) -> DataFrame:
     """The post table written by ``enrich_incrementally`` (all batches), 20 columns."""
-    schema = T.StructType([*POSTS.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).option("basePath", target).parquet(target).select(*POSTS.fieldNames())
+    return stored_posts(spark, target).drop("batch_id")
 
 
 # ---------------------------------------------------------------- capture side
@@ -128,46 +121,48 @@ def archive_tracked(lines: DataFrame, target: str, checkpoint: str, max_records:
 
 # ---------------------------------------------------------------- merged aggregates
 
-def merge_partials(delta: DataFrame, target: str, keys: Sequence[str], sums: Sequence[str],
-                   partition: str, batch_id: int) -> None:
-    """Add a batch's partial sums to the stored groups of the table at ``target``.
+def _merge_changes(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, target: str, checkpoint: str,
+                   trigger_once: bool, partials: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                   sums: Sequence[str], partition: str) -> StreamingQuery:
+    """Add each batch to the posts at ``{target}_posts`` and merge sums of what that changed."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged_batch(batch) as staged:
+            add_posts(staged, gazetteer, lexicon, f"{target}_posts", batch_id)
+        changes = post_changes(batch.sparkSession, f"{target}_posts", batch_id)
+        merge_partials(partials(changes), target, keys, sums, partition, batch_id)
 
-    ``keys`` include ``partition``, the column the table is partitioned by.  Only the
-    partitions the batch touches are rewritten; untouched groups stay as stored.  Each
-    partition records the last batch applied to it, so a retried batch skips the
-    partitions it already updated and nothing is counted twice.
-    """
-    spark = delta.sparkSession
-    schema = T.StructType([*delta.schema.fields, T.StructField("last_batch", T.LongType())])
-    try:
-        stored = spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        stored = spark.createDataFrame([], schema)
-    touched = delta.select(partition).distinct()
-    done = (stored.where(F.col("last_batch") >= batch_id).select(partition).distinct())
-    todo = touched.join(done, touched[partition].eqNullSafe(done[partition]), "left_anti")
-    old = stored.join(todo, stored[partition].eqNullSafe(todo[partition]), "left_semi").drop("last_batch")
-    new = delta.join(todo, delta[partition].eqNullSafe(todo[partition]), "left_semi")
-    merged = (old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-              .withColumn("last_batch", F.lit(batch_id).cast("long")))
-    merged = materialize(merged)
-    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger_once)
+
+
+def _weighted(condition: Column) -> Column:
+    """The number of posts that meet a condition; those taken back count against it."""
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+
+def _weighted_sum(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("weight"))
 
 
 ROLLUP_SUMS = ("n", "n_pos", "n_neg", "sum_p", "cnt_p", "sum_s", "cnt_s", "bot_n", "bot_sum_p", "bot_cnt_p",
                "human_n", "human_sum_p", "human_cnt_p")
 
 
-def rollup_partials(posts: DataFrame, scores: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
+MERGED_ROLLUP = T.StructType([
+    T.StructField("dma_name", T.StringType()), T.StructField("candidate", T.StringType()),
+    T.StructField("tweet_date", T.DateType()), T.StructField("five_minute_interval", T.IntegerType()),
+    *[T.StructField(c, T.DoubleType() if "sum" in c else T.LongType()) for c in ROLLUP_SUMS]])
+
+
+def rollup_partials(changes: DataFrame, scores: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
     """Post-rollup partial sums per group: counts and sums that add up across batches."""
-    keyed = relevant_located(posts).withColumnRenamed("date", "tweet_date")
+    keyed = relevant_located(changes).withColumnRenamed("date", "tweet_date")
     per_account = keyed.groupBy(*POST_ROLLUP_KEYS, "user_screen_name").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("polarity") > 0).alias("n_pos"),
-        F.count_if(F.col("polarity") < 0).alias("n_neg"),
-        F.sum("polarity").alias("sum_p"), F.count("polarity").alias("cnt_p"),
-        F.sum("subjectivity").alias("sum_s"), F.count("subjectivity").alias("cnt_s"))
+        F.sum("weight").alias("n"),
+        _weighted(F.col("polarity") > 0).alias("n_pos"),
+        _weighted(F.col("polarity") < 0).alias("n_neg"),
+        _weighted_sum("polarity").alias("sum_p"), _weighted(F.col("polarity").isNotNull()).alias("cnt_p"),
+        _weighted_sum("subjectivity").alias("sum_s"), _weighted(F.col("subjectivity").isNotNull()).alias("cnt_s"))
     pairs = scores.select(F.col("screen_name").alias("user_screen_name"), "score").distinct()
     joined = per_account.join(pairs, "user_screen_name", "left")
     bot, human = F.col("score") > threshold, F.col("score") < threshold
@@ -186,26 +181,20 @@ def rollup_partials(posts: DataFrame, scores: DataFrame, threshold: float = BOT_
 
 def merge_post_rollup(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, scores: DataFrame,
                       target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep the post rollup at ``target`` current: each batch's groups are merged in place."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged_batch(batch) as staged:
-            partials = rollup_partials(enrich_staged(staged, gazetteer, lexicon), scores)
-            merge_partials(partials, target, POST_ROLLUP_KEYS, ROLLUP_SUMS, "tweet_date", batch_id)
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    """Keep the post rollup at ``target`` current: each batch's changes are merged into its groups."""
+    return _merge_changes(lines, gazetteer, lexicon, target, checkpoint, trigger_once,
+                          lambda changes: rollup_partials(changes, scores), POST_ROLLUP_KEYS, ROLLUP_SUMS, "tweet_date")
 
 
 def read_merged_rollup(spark: SparkSession, target: str) -> DataFrame:
     """The stored post rollup as its 13 dashboard columns."""
-    t = spark.read.option("mergeSchema", "false").parquet(target)
+    t = merged_sums(spark, target, MERGED_ROLLUP, "tweet_date")
 
     def ratio(num: str, den: str):
         return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 
     return t.select(
-        "dma_name", "candidate", F.col("tweet_date").cast("date").alias("tweet_date"),
-        F.col("five_minute_interval").cast("int").alias("five_minute_interval"),
+        *POST_ROLLUP_KEYS,
         F.col("n").alias("tweetcount"), F.col("n_pos").alias("positive_tweet_count"),
         F.col("n_neg").alias("negative_tweet_count"),
         ratio("sum_p", "cnt_p").alias("avg_polarity"), ratio("sum_s", "cnt_s").alias("avg_subjectivity"),
@@ -215,13 +204,21 @@ def read_merged_rollup(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def mention_partials(posts: DataFrame) -> DataFrame:
+MENTION_KEYS = ("candidate", "window_start", "window_date")
+MENTION_SUMS = ("posts", "sum_p", "cnt_p")
+MENTION_COUNTS = T.StructType([
+    T.StructField("candidate", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_date", T.DateType()), T.StructField("posts", T.LongType()),
+    T.StructField("sum_p", T.DoubleType()), T.StructField("cnt_p", T.LongType())])
+
+
+def mention_partials(changes: DataFrame) -> DataFrame:
     """Posts and polarity sums per contender label and five-minute window."""
     window_start = F.timestamp_seconds(F.floor(F.col("date_time").cast("long") / 300) * 300)
-    return (posts.where(F.col("date_time").isNotNull())
+    return (changes.where(F.col("date_time").isNotNull())
             .groupBy("candidate", window_start.alias("window_start"))
-            .agg(F.count("*").alias("posts"), F.sum("polarity").alias("sum_p"),
-                 F.count("polarity").alias("cnt_p"))
+            .agg(F.sum("weight").alias("posts"), _weighted_sum("polarity").alias("sum_p"),
+                 _weighted(F.col("polarity").isNotNull()).alias("cnt_p"))
             .withColumn("window_date", F.to_date("window_start")))
 
 
@@ -232,17 +229,11 @@ def merge_mention_counts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFr
     Late lines (days after their window) are merged into their window's stored group,
     so nothing is dropped; there is no watermark because the state is the stored table.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged_batch(batch) as staged:
-            partials = mention_partials(enrich_staged(staged, gazetteer, lexicon))
-            merge_partials(partials, target, ("candidate", "window_start", "window_date"),
-                           ("posts", "sum_p", "cnt_p"), "window_date", batch_id)
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    return _merge_changes(lines, gazetteer, lexicon, target, checkpoint, trigger_once, mention_partials,
+                          MENTION_KEYS, MENTION_SUMS, "window_date")
 
 
 def read_mention_counts(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
-    return t.select("candidate", "window_start", F.col("posts").cast("long").alias("posts"),
+    t = merged_sums(spark, target, MENTION_COUNTS, "window_date")
+    return t.select("candidate", "window_start", "posts",
                     F.when(F.col("cnt_p") > 0, F.col("sum_p") / F.col("cnt_p")).alias("avg_polarity"))

@@ -3,6 +3,7 @@ same result as the batch jobs over all lines."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from adpulse.operators.rollups import distinct_scores, post_rollup
 from adpulse.sources.files import first_archive_file, read_archive_lines
 from adpulse.streaming import jobs
 from adpulse.streaming.sources import archive_text_stream, line_table_stream
+from adpulse.streaming.stores import merge_partials, merged_sums
 from tests.helpers import assert_same_rows
 
 
@@ -84,14 +86,50 @@ def test_merged_rollup_and_mention_counts_equal_batch(spark, odd_tables, scratch
     assert_same_rows(jobs.read_mention_counts(spark, counts).collect(), exp_counts.collect(), exp_counts.columns)
 
 
+def test_later_smaller_text_rescores_posts_already_stored(spark, odd_tables, scratch_dir):
+    """One post id arrives in several files, each with another text."""
+    t = odd_tables
+    words = t["sentiment_lexicon"].where("kind = 'word' AND polarity IS NOT NULL").orderBy("polarity")
+    sad, glad = words.first()["token"], words.orderBy(F.desc("polarity")).first()["token"]
+    place = t["gazetteer"].where("trim(dma_name) != '' AND name IS NOT NULL AND state_abbrev IS NOT NULL").first()
+
+    def message(post, text):  # made up for this test
+        return json.dumps({"id": post, "text": text, "created_at": "Sat Oct 01 12:00:00 +0000 2016", "lang": "en",
+                           "place": {"full_name": f"{place['name']}, {place['state_abbrev']}"},
+                           "user": {"screen_name": "someone"}})
+
+    arrivals = [[message(1, f"m calloway {glad}"), message(2, f"calloway {glad}"), message(3, None)],
+                [message(1, f"b calloway {sad}"), message(2, f"z calloway {sad}"), message(3, f"calloway {glad}")],
+                [message(1, "a nothing to see"), message(1, f"x calloway {glad}"), message(4, f"calloway {sad}")]]
+    rows = [(f"c00/{i}.tweets", line) for i, lines in enumerate(arrivals) for line in lines]
+    source, target = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    dims = t["gazetteer"], t["sentiment_lexicon"]
+    for i in range(len(arrivals)):
+        arrived = [r for r in rows if r[0] == f"c00/{i}.tweets"]
+        spark.createDataFrame(arrived, "file_name string, value string").coalesce(1).write.parquet(f"{source}/arrival={i}")
+        jobs.enrich_incrementally(line_table_stream(spark, source), *dims, f"{target}/posts", f"{target}/p1")
+        jobs.merge_post_rollup(line_table_stream(spark, source), *dims, t["bot_scores"], f"{target}/rollup", f"{target}/p2")
+        jobs.merge_mention_counts(line_table_stream(spark, source), *dims, f"{target}/counts", f"{target}/p3")
+
+    posts = enrich_posts(spark.createDataFrame(rows, "file_name string, value string"), *dims)
+    assert posts.where("id = 1 AND polarity = 0").count() == 3
+    assert_same_rows(jobs.read_incremental_posts(spark, f"{target}/posts").collect(), posts.collect(), posts.columns)
+    rollup = post_rollup(posts, distinct_scores(t["bot_scores"]))
+    assert rollup.count() == 1
+    assert_same_rows(jobs.read_merged_rollup(spark, f"{target}/rollup").collect(), rollup.collect(), rollup.columns)
+    counts = posts.groupBy("candidate").agg(F.count("*").alias("posts"), F.avg("polarity").alias("avg_polarity"))
+    assert_same_rows(jobs.read_mention_counts(spark, f"{target}/counts").collect(), counts.collect(), counts.columns)
+
+
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
     target = f"{scratch_dir}/merged"
     delta = spark.createDataFrame([("a", "2016-10-01", 2, 1.0), ("b", None, 1, 0.5)],
                                   "k string, day string, n long, s double").withColumn("day", F.to_date("day"))
     for batch_id in (0, 0, 1, 1):
-        jobs.merge_partials(delta, target, ("k", "day"), ("n", "s"), "day", batch_id)
-    got = {r["k"]: (r["n"], r["s"]) for r in spark.read.parquet(target).collect()}
-    assert got == {"a": (4, 2.0), "b": (2, 1.0)}
+        merge_partials(delta, target, ("k", "day"), ("n", "s"), "day", batch_id)
+    merge_partials(delta.where("k = 'a'"), target, ("k", "day"), ("n", "s"), "day", 2)
+    got = {r["k"]: (r["n"], r["s"]) for r in merged_sums(spark, target, delta.schema, "day").collect()}
+    assert got == {"a": (6, 3.0), "b": (2, 1.0)}
 
 
 def test_capture_archive_caps_files_and_resumes(spark, scratch_dir):
