@@ -11,7 +11,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from adpulse.session import share_package
+from adpulse.llm.workers import ready_workers
+
 
 # How texts are split before encoding; each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,11 +31,14 @@ class Encoder:
     """
 
     def __init__(self, ranks: bytes):
-        lines = [line.split() for line in ranks.splitlines() if line.strip()]
+        lines = (line.split() for line in ranks.splitlines() if line.strip())
         self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ids.items()}
-        # Every ending of a token, with its own id or -1 where it is no token itself.
-        self.endings = dict.fromkeys((token[i:] for token in self.ids for i in range(len(token))), -1) | self.ids
+        # How long the tokens are that end in two given bytes; single bytes always come first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            lengths.setdefault(token[-2:], {1}).add(len(token))
+        self.lengths = {end: sorted(found) for end, found in lengths.items()}
         self.split = regex.compile(SPLIT).findall
         self.last: dict[bytes, int] = {}
         self.fit: dict[int, bool] = {}
@@ -64,12 +68,13 @@ class Encoder:
 
     def last_token(self, piece: bytes, end: int) -> int:
         """The last token of the encoding of ``piece[:end]``; shorter prefixes are in the table."""
-        endings, fit, last = self.endings, self.fit, self.last
-        for start in range(end - 1, -1, -1):
-            token = endings.get(piece[start:end])
-            if token is None:
+        ids, fit, last = self.ids, self.fit, self.last
+        for length in self.lengths.get(piece[max(0, end - 2):end], (1,)):
+            start = end - length
+            if start < 0:
                 break
-            if token >= 0:
+            token = ids.get(piece[start:end])
+            if token is not None:
                 before = last[piece[:start]] if start else -1
                 known = fit.get(before << 32 | token)
                 if known or known is None and self.fits(before, token):
@@ -185,7 +190,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "ids"])
         bpe.forget()  # the worker process may go on with other work
 
-    share_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
@@ -201,5 +206,5 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=["doc_id", "ids", "decoded"])
 
-    share_package(encoded.sparkSession)
+    ready_workers(encoded.sparkSession)
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

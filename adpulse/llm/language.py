@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.crf import fit, forward_backward
 from adpulse.llm.sampling import labelled_sample
-from adpulse.session import share_package
+from adpulse.llm.workers import ready_workers
 
 UNKNOWN = "und"
 TABLE_BITS = 16
@@ -182,5 +182,5 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 100) -> D
                                               pa.array([f[1] for f in found], pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 
-    share_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(labels, "doc_id long, lang_pred string, score double")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from adpulse.llm.storing import stored
-from adpulse.session import materialize, share_package
+from adpulse.llm.workers import ready_workers
+from adpulse.session import materialize
 
 MIN_WORDS = 5  # shorter lines are never removed
 NEAR_WORDS = 10  # from this length, a line also counts as repeated if one word differs
@@ -210,7 +211,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     Null texts stay null.  Rows that repeat both ``doc_id`` and text are one document and
     keep the same lines.  Other columns are passed on unchanged.
     """
-    share_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     lines = stored(keyed.select("doc_id", "row", "text").mapInArrow(
         _lines, "doc_id long, row long, line int, key binary, halves array<long>"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.crf import fit, forward_backward, viterbi
 from adpulse.llm.sampling import labelled_sample
-from adpulse.session import share_package
+from adpulse.llm.workers import ready_workers
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -159,7 +159,7 @@ def judge(docs: DataFrame, labels: DataFrame, per_label: int = 300) -> DataFrame
                          pa.array([f.failed for f in facts]), pa.array(model.content_share(facts), pa.float64())], names=names)
                     start, facts, lines = at, [], 0
 
-    share_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     schema = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "base_failed boolean, content_share double")
     return docs.select("doc_id", "text").mapInArrow(verdicts, schema).withColumn(

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import materialize, share_package
+from adpulse.llm.workers import ready_workers
+from adpulse.session import materialize
 
 CELL_BITS = 5
 PREFIX_BYTES = 7
@@ -88,7 +89,7 @@ def hilbert_order(rows: DataFrame, dims: list[str]) -> DataFrame:
             cells[:, i] = np.searchsorted(bounds[i], numbers, side="left")
         return pd.Series(hilbert_index(cells, CELL_BITS))
 
-    share_package(rows.sparkSession)
+    ready_workers(rows.sparkSession)
     return rows.withColumn("curve", curve(*values))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components, in_blocks, local_roots, whole_blocks
-from adpulse.session import materialize, share_package
+from adpulse.llm.workers import ready_workers
+from adpulse.session import materialize
 
 SEED = 42
 # Reference fingerprints of the distance table: hashes of the numbers 0 to 31.
@@ -47,7 +48,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(values.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
 
-    share_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(prints, "doc_id long, fingerprint long")
 
 

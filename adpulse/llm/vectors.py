@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components, in_blocks, local_roots, whole_blocks
-from adpulse.session import materialize, share_package
+from adpulse.llm.workers import ready_workers
+from adpulse.session import materialize
 
 SAMPLE_ROWS = 20_000  # rows the trees' thresholds are fitted on, at most about this many
 LEAF_ROWS = 500
@@ -125,7 +126,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, trees: int = 6
     Null vectors or labels, zero vectors and vectors with null or non-finite components are
     linked with nothing, as are vectors of different lengths.  Other columns are ignored.
     """
-    share_package(vectors.sparkSession)
+    ready_workers(vectors.sparkSession)
     usable = materialize(vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
                          .select("vec_id", "label", F.size("embedding").alias("dims"), "embedding"))
     rows, dims = usable.agg(F.count("*"), F.coalesce(F.max("dims"), F.lit(1))).first()
