@@ -209,7 +209,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     share it.
 
     Null texts stay null.  Rows that repeat both ``doc_id`` and text are one document and
-    keep the same lines.  Other columns are passed on unchanged.
+    keep the same lines.  Other columns are passed on unchanged, but for an earlier
+    ``removed_lines``, which is replaced.
     """
     ready_workers(docs.sparkSession)
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -227,5 +228,5 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     touched = F.when(F.col("gone").isNotNull(), F.col("doc.text"))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
         _without(touched, F.coalesce("gone", F.array().cast("array<int>"))))
-    return joined.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+    return joined.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"],
                          F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))

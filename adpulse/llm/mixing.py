@@ -42,7 +42,8 @@ def shares(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
 
 def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | None, float]] = cycling_weights,
         most: int = 3, digit_bits: int = 10) -> DataFrame:
-    """How often a mixture takes each document: ``(doc_id, size, source_size, target, times, taken)``.
+    """How often a mixture takes each document: ``(doc_id, source, size, source_size, target,
+    times, taken)``.
 
     ``weigh`` gives each source's weight, from the source names in order (null last).
     The mixture is as large as all documents together; ``shares`` sets each source's
@@ -92,6 +93,6 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | N
                                  "name string, source_size long, target double, passes int, below long")
     times = F.col("passes") + (F.col("hash") < F.col("below")).cast("int")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "size", "source_size", "target", times.alias("times"),
+            .select("doc_id", "source", "size", "source_size", "target", times.alias("times"),
                     (F.col("size") * times).alias("taken")))
 

@@ -16,31 +16,40 @@ from adpulse.llm.jobs import vocabulary
 from adpulse.session import checkpoint_root
 
 
+def _rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; null counts as an id of its own."""
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    kept = quality.judge(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return _rows_of(docs, quality.judge(docs, labels).where("kept").select("doc_id").distinct())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that earlier ones have; those left without a word go."""
+    """Documents without the lines that earlier ones have; those left without a word go.
+    ``n_chars`` follows the shorter text."""
     cleaned = lines.dedup_lines(docs)
-    return cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
+    shorter = F.col("removed_lines") > 0
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
+    return cleaned.where(~shorter | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document (the smallest ``doc_id``) of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, words=3, distance=3)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return _rows_of(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixture: each document as often as its source's target takes it."""
-    times = mixing.mix(docs).where("times > 0").select("doc_id", "times").distinct()
-    return (docs.join(times, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, times)")))
-            .select(*docs.columns))
+    copies = (mixing.mix(docs).where("times > 0").select("doc_id", "source", "times").distinct()
+              .select("doc_id", "source", F.explode(F.expr("sequence(1, times)"))))
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"])
+    return docs.join(copies, same).select(*[docs[c] for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
