@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import reports
 from adpulse.operators import rollups as ru
+from adpulse.operators import trends
 from adpulse.operators.accounts import market_scores
 from adpulse.plans.airings import AIRING_SNAPSHOT_SQL
-from adpulse.plans.common import airings, build_post_table, inputs, posts
+from adpulse.plans.common import airings, build_post_table, inputs, posts, staged_messages
 from adpulse.schemas import AIRING_COLUMNS, POSTS
 from adpulse.session import output_dir
 from adpulse.sources.sinks import replace_table
@@ -96,6 +97,22 @@ def market_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sentiment_shift(posts(spark, tables_dir), read_table(spark, tables_dir, "debate_dates"))
 
 
+def mention_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of hours in which talk about a contender surges, with peak and leading hashtag."""
+    return trends.mention_surges(staged_messages(spark, tables_dir))
+
+
+def market_tone_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which contender is spoken of more favourably per market, by sentences about one alone."""
+    lexicon = inputs(spark, tables_dir).sentiment_lexicon
+    return trends.tone_margin(staged_messages(spark, tables_dir), posts(spark, tables_dir), lexicon)
+
+
+def ad_effect_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift in post polarity that comes with one more pro or con airing, per contender label."""
+    return trends.ad_effects(posts(spark, tables_dir), airings(spark, tables_dir))
+
+
 def airing_post_response(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
     """Post volume and tone in the half hour before and after each airing."""
     return reports.airing_response(airings(spark, tables_dir), posts(spark, tables_dir), window_minutes)
