@@ -105,12 +105,17 @@ def _stored(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str
             build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> DataFrame:
     """The stored dataset ``name`` for the current inputs and code: the newest ready
     build of the matching version, built first when there is none (or when ``force``)."""
+    return read_back(spark, _stored_path(spark, tables_dir, name, names, build, partition_by, force), schema)
+
+
+def _stored_path(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
+                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> str:
     ensure_utc(spark)
     version_dir = _version_dir(spark, tables_dir, name, input_signature(spark, tables_dir, names))
     path = None if force else _ready_build(spark, version_dir)
     if path is None:
         path = _build(spark, version_dir, build(), partition_by)
-    return read_back(spark, path, schema)
+    return path
 
 
 def staged_messages(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
@@ -127,10 +132,15 @@ def build_post_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _post_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return read_back(spark, post_table_path(spark, tables_dir, force), POSTS)
+
+
+def post_table_path(spark: SparkSession, tables_dir: str, force: bool = False) -> str:
+    """Folder of the current post table, which is built first when there is none (or when ``force``)."""
     t = inputs(spark, tables_dir)
-    return _stored(spark, tables_dir, "posts", POST_INPUTS, POSTS,
-                   lambda: enrich_staged(staged_messages(spark, tables_dir), t.gazetteer, t.sentiment_lexicon),
-                   ["date"], force=force)
+    return _stored_path(spark, tables_dir, "posts", POST_INPUTS,
+                        lambda: enrich_staged(staged_messages(spark, tables_dir), t.gazetteer, t.sentiment_lexicon),
+                        ["date"], force=force)
 
 
 def posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

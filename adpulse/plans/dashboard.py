@@ -3,17 +3,22 @@ and ``dashboard_rebuild``, which rebuilds every dashboard table in dependency or
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import reports
 from adpulse.operators import rollups as ru
 from adpulse.operators import trends
 from adpulse.operators.accounts import market_scores
 from adpulse.plans.airings import AIRING_SNAPSHOT_SQL
-from adpulse.plans.common import airings, build_post_table, inputs, posts, staged_messages
+from adpulse.plans.common import airings, build_post_table, inputs, post_table_path, posts, staged_messages
 from adpulse.schemas import AIRING_COLUMNS, POSTS
 from adpulse.session import output_dir
-from adpulse.sources.sinks import replace_table
+from adpulse.sources.sinks import publish, replace_table
 from adpulse.sources.tables import read_table
 
 
@@ -134,6 +139,23 @@ def airing_response_lift(spark: SparkSession, tables_dir: str, window_minutes: i
     return reports.response_lift(response)
 
 
+def _rebuild(spark: SparkSession, tables_dir: str, post_table: DataFrame) -> dict[str, DataFrame]:
+    """Replace every dashboard table but the posts; the stored tables by folder name."""
+    t = inputs(spark, tables_dir)
+    done: dict[str, DataFrame] = {}
+
+    def store(name: str, table: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        done[name] = replace_table(table, output_dir(spark, tables_dir, name), partition_by)
+        return done[name]
+
+    airing_table = store("airings", airings(spark, tables_dir), ("ad_date",)).select(*AIRING_COLUMNS)
+    store("account_market_scores", market_scores(t.bot_scores, post_table))
+    store("airing_rollup", ru.airing_rollup(airing_table))
+    post_side = store("post_rollup", ru.post_rollup(post_table, ru.distinct_scores(t.bot_scores)))
+    store("alignment", ru.alignment(post_side, ru.airing_rollup(airing_table, buckets="floor")))
+    return done
+
+
 def dashboard_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the post table, the airing table, the account-market scores, both rollups
     and the alignment, each from the stored output of the step before.
@@ -141,18 +163,41 @@ def dashboard_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every table is replaced, never appended, so a rerun gives the same tables.  Returns
     the alignment table.
     """
-    t = inputs(spark, tables_dir)
+    post_table = build_post_table(spark, tables_dir).select(*POSTS.fieldNames())
+    return _rebuild(spark, tables_dir, post_table)["alignment"]
 
-    def out(name: str) -> str:
-        return output_dir(spark, tables_dir, name)
 
-    post_table = build_post_table(spark, tables_dir).select(*POSTS.fieldNames())
-    airing_table = replace_table(airings(spark, tables_dir), out("airings"), ["ad_date"]).select(*AIRING_COLUMNS)
-    replace_table(market_scores(t.bot_scores, post_table), out("account_market_scores"))
-    replace_table(ru.airing_rollup(airing_table), out("airing_rollup"))
-    post_side = replace_table(ru.post_rollup(post_table, ru.distinct_scores(t.bot_scores)), out("post_rollup"))
-    ad_side = ru.airing_rollup(airing_table, buckets="floor")
-    return replace_table(ru.alignment(post_side, ad_side), out("alignment"))
+# Names under which dashboards open the tables, by the folder each is stored in.
+PUBLISHED_NAMES = {
+    "posts": "tweetdata",
+    "airings": "addata",
+    "account_market_scores": "user_dma_bot_scores",
+    "airing_rollup": "addata_analysis",
+    "post_rollup": "tweet_analysis",
+    "alignment": "ad_sentiment_alignment",
+}
+
+
+def dashboard_tables_publish(spark: SparkSession, tables_dir: str,
+                             names: Mapping[str, str] = MappingProxyType(PUBLISHED_NAMES)) -> DataFrame:
+    """Bring the dashboard tables up to date and publish them under stable names.
+
+    Returns one row per table, read by its name: rows, and first and last day.  A rerun
+    replaces the tables and keeps the names; the post table is only built again when its
+    inputs have changed.
+    """
+    posts_path = post_table_path(spark, tables_dir)
+    publish(spark, names["posts"], posts_path, POSTS)
+    for folder, table in _rebuild(spark, tables_dir, posts(spark, tables_dir)).items():
+        publish(spark, names[folder], output_dir(spark, tables_dir, folder), table.schema)
+
+    def facts(name: str) -> DataFrame:
+        table = spark.table(name)
+        day = next((F.col(c) for c in ("date", "ad_date", "tweet_date") if c in table.columns), F.lit(None)).cast("date")
+        return table.agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+            F.lit(name).alias("table_name"), "row_count", "first_date", "last_date")
+
+    return reduce(DataFrame.unionByName, [facts(names[folder]) for folder in PUBLISHED_NAMES])
 
 
 # Reference SQL (DuckDB, input tables registered as views under their names), used to

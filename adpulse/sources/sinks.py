@@ -50,3 +50,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def publish(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the table stored at ``path`` be opened as ``name``.
+
+    The name is a view in the session's catalog, so it moves to another folder in one step
+    and no file is touched.  A table that already has this name is left alone and raises an error.
+    """
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")

@@ -303,3 +303,17 @@ def test_sentiment_shift_around_debates(spark):
     found = {(r["debate_date"].day, r["candidate"]): tuple(r)[3:] for r in reports.sentiment_shift(posts, debates).collect()}
     assert found == {(4, "calloway"): (2, 1, 0.5, 0.1, pytest.approx(-0.4)), (6, "calloway"): (1, 0, 0.1, None, None),
                      (6, "both"): (0, 1, None, -0.5, None)}
+
+
+def test_published_tables_open_by_name(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    first = sorted(tuple(r) for r in dashboard.dashboard_tables_publish(spark, folder).collect())
+    assert sorted(tuple(r) for r in dashboard.dashboard_tables_publish(spark, folder).collect()) == first
+    assert [r[0] for r in first] == sorted(dashboard.PUBLISHED_NAMES.values())
+    for name, job in {"tweetdata": post_jobs.post_enrich_batch, "addata": airing_jobs.airing_snapshot_refresh,
+                      "user_dma_bot_scores": accounts.account_market_scores, "addata_analysis": dashboard.airing_rollup,
+                      "tweet_analysis": dashboard.post_rollup, "ad_sentiment_alignment": dashboard.ad_sentiment_alignment}.items():
+        expected = job(spark, folder)
+        table = spark.table(name)
+        assert sorted(table.columns) == sorted(expected.columns)
+        assert_same_rows(table.collect(), expected.collect(), expected.columns)
