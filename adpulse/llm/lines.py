@@ -17,7 +17,6 @@ from adpulse.llm.storing import stored
 from adpulse.llm.workers import ready_workers
 from adpulse.session import materialize
 
-MIN_WORDS = 5  # shorter lines are never removed
 NEAR_WORDS = 10  # from this length, a line also counts as repeated if one word differs
 BATCH_ROWS = 20_000
 STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
@@ -85,7 +84,7 @@ def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, 128-bit key and half keys of every line with enough words."""
+    """Place, 128-bit key and half keys of every line that has a word."""
     names = ["doc_id", "row", "line", "key", "halves"]
     for batch in batches:
         out: list[tuple] = []
@@ -93,7 +92,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (doc, row, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2))):
             for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")):
                 words = line.split()
-                if len(words) >= MIN_WORDS:
+                if words:
                     out.append((doc, row, number, xxhash.xxh3_128_digest(b" ".join(words)),
                                 half_keys(words) if len(words) >= NEAR_WORDS else ()))
             if out and (len(out) >= BATCH_ROWS or i == last):
@@ -199,8 +198,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Of equal lines the earliest stays, in the order of ``doc_id`` and line number.  A line of
     ten words or more also goes if an earlier one differs by a single word that is
-    inserted, deleted or replaced.  Lines are compared by their words; lines of fewer than
-    five words always stay.
+    inserted, deleted or replaced.  Lines are compared by their words; lines without a word
+    always stay.
 
     Distinct lines that share half of their words with another are found first, and only
     these spread their deletion neighbourhood: a hashed key for each variant with one word

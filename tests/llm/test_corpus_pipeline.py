@@ -46,6 +46,12 @@ def test_line_stage_updates_the_length(spark, folder):
     assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in kept.values())
 
 
+def test_line_stage_drops_whole_copies(spark, folder):
+    text = f"Menu\n{prose(1)}\nRead more"
+    kept = pipeline.drop_repeated_lines(spark, table(spark, [(1, text, "a"), (2, text, "b")]), folder).collect()
+    assert [(r["doc_id"], r["text"]) for r in kept] == [(1, text)]
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     docs = table(spark, [(5, prose(1), "a"), (2, prose(1), "b"), (9, prose(2), "a"), (None, prose(3), "a")])
     assert {r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()} == {2, 9, None}

@@ -87,9 +87,9 @@ def slow_dedup(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            again = len(words) >= lines.MIN_WORDS and any(
+            again = any(
                 w == words or min(len(w), len(words)) >= lines.NEAR_WORDS and slow_edits(w, words) <= 1 for w in seen)
-            if len(words) >= lines.MIN_WORDS:
+            if words:
                 seen.append(words)
             if not again:
                 kept.append(line)
@@ -129,10 +129,17 @@ def test_line_dedup_odd_rows(spark):
     same = "one two three four five six"
     docs = spark.createDataFrame([(1, None), (2, same), (2, same), (3, f"{same}\nshort\nshort"), (None, same)], "doc_id long, text string")
     found = sorted(((r["doc_id"] or 0, r["text"], r["removed_lines"]) for r in lines.dedup_lines(docs).collect()), key=str)
-    assert found == [(0, same, 0), (1, None, 0), (2, "", 1), (2, "", 1), (3, "short\nshort", 1)]
+    assert found == [(0, same, 0), (1, None, 0), (2, "", 1), (2, "", 1), (3, "short", 2)]
     assert lines.dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_short_repeats_go(spark):
+    menu = "Read more\n\n你好，欢迎光临我们的网站\nHome"
+    docs = spark.createDataFrame([(1, menu), (2, f"Home\n{menu}\nAbout us"), (3, " \n\n")], "doc_id long, text string")
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.dedup_lines(docs).collect()} == {
+        1: (menu, 0), 2: ("\nAbout us", 4), 3: (" \n\n", 0)}
+
+
 def slow_vector_links(rows, similarity=0.98):
     ok = [(i, np.array(v, dtype=np.float64), lab) for i, v, lab in rows if v and lab is not None and None not in v
           and np.isfinite(np.array(v, dtype=np.float64)).all() and np.any(v)]
