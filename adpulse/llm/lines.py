@@ -1,4 +1,4 @@
-"""Line deduplication: a line goes if an earlier one is equal or one word edit away."""
+"""Line deduplication: a line goes if an earlier one is equal or one edit away."""
 
 from __future__ import annotations
 
@@ -17,51 +17,83 @@ from adpulse.llm.storing import stored
 from adpulse.llm.workers import ready_workers
 from adpulse.session import materialize
 
-NEAR_WORDS = 10  # from this length, a line also counts as repeated if one word differs
+NEAR_CHARS = 15  # from this length, a line also counts as repeated if one character differs
+NEAR_WORDS = 10  # from this length, if one word differs
 BATCH_ROWS = 20_000
+BATCH_KEYS = 200_000
 STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 STEP_BACK = pow(STEP, -1, 1 << 64)
 WHOLE, SHORTENED, REPLACED = 0, 1, 2
 HEAD, TAIL = 1, 2  # which half of a line others share
+BY_CHARS = 4  # factor of HEAD and TAIL for halves counted in characters
 FILTER_BITS = 1 << 26  # 8 MB, sent to every task
 
 
-def half_keys(words: Sequence[bytes]) -> set[int]:
-    """Keys of which two lines share at least one if they are one word edit apart.
+def characters(words: Sequence[bytes]) -> list[bytes]:
+    """The characters of a line, marked so that they do not equal words."""
+    return [b"\0" + c.encode("utf-8", "surrogatepass") for c in b" ".join(words).decode("utf-8", "surrogatepass")]
 
-    The edit lies in one half of the words and leaves the other as it is.  Lengths may
-    differ by one, so each half is also taken one word shorter.  Keys of heads are odd.
+
+def half_keys(units: Sequence[bytes], by_chars: bool = False) -> set[int]:
+    """Keys of which two lines share at least one if they are one edit apart.
+
+    The edit lies in one half of the units (words or characters) and leaves the other as it
+    is.  Lengths may differ by one, so each half is also taken one unit shorter.  The lowest
+    bit is set in keys of heads, the next one in those of characters.
     """
-    n = len(words)
-    heads = {xxhash.xxh3_64_intdigest(b" ".join(words[:k])) | 1 for k in {n // 2, (n - 1) // 2}}
-    tails = {xxhash.xxh3_64_intdigest(b" ".join(words[n - k:])) & ~1 for k in {n - n // 2, n // 2}}
-    return {k - (1 << 63) for k in heads | tails}
+    n = len(units)
+    heads = {xxhash.xxh3_64_intdigest(b" ".join(units[:k])) & ~3 | 1 for k in {n // 2, (n - 1) // 2}}
+    tails = {xxhash.xxh3_64_intdigest(b" ".join(units[n - k:])) & ~3 for k in {n - n // 2, n // 2}}
+    return {(k | 2 * by_chars) - (1 << 63) for k in heads | tails}
+
 
+def line_halves(words: Sequence[bytes]) -> set[int]:
+    """Half keys of a line in the units by which it is compared: characters below
+    ``NEAR_WORDS`` words, else words.  A line one word below meets longer ones by words too."""
+    keys = half_keys(words) if len(words) >= NEAR_WORDS - 1 else set()
+    if len(words) < NEAR_WORDS and len(units := characters(words)) >= NEAR_CHARS:
+        keys |= half_keys(units, by_chars=True)
+    return keys
 
-def deletion_keys(words: Sequence[bytes], shared: int = HEAD | TAIL) -> tuple[np.ndarray, np.ndarray]:
+
+def deletion_keys(units: Sequence[bytes], shared: int = HEAD | TAIL, free: Sequence[bool] | bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashed keys of a line's deletion neighbourhood, and the kind of each.
 
-    One key is for the whole line.  Each variant with a word deleted has two: one it shares
-    with the line that lacks the word (``SHORTENED`` meets ``WHOLE``), and one that holds the
-    word's place and is shared by lines with another word there (``REPLACED``).  Hashes are
-    sums over words that lose a word in one step, so the work follows the line's length.
-    If others only share the line's head or tail (``shared``), words are deleted in the other half.
+    One key is for the whole line.  Each variant with a unit (word or character) deleted has
+    two: one it shares with the line that lacks the unit (``SHORTENED`` meets ``WHOLE``), and
+    one that holds the unit's place and is shared by lines with another unit there
+    (``REPLACED``).  Hashes are sums over units that lose a unit in one step, so the work
+    follows the line's length.  If others only share the line's head or tail (``shared``),
+    units are deleted in the other half.  Only ``free`` units are deleted.
     """
-    n = len(words)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), dtype=np.uint64, count=n)
+    n = len(units)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(u) for u in units), dtype=np.uint64, count=n)
     powers = np.cumprod(np.full(n, STEP, dtype=np.uint64), dtype=np.uint64)
     sums = np.cumsum(hashes * powers, dtype=np.uint64)
     total = sums[-1]
     shortened = sums - hashes * powers + (total - sums) * np.uint64(STEP_BACK)
     replaced = (shortened ^ (shortened >> np.uint64(32))) * np.uint64(STEP) + powers
-    at = slice(0 if shared & TAIL else (n - 1) // 2, n if shared & HEAD else (n + 1) // 2)
-    count = len(shortened[at])
+    at = np.arange(0 if shared & TAIL else (n - 1) // 2, n if shared & HEAD else (n + 1) // 2)
+    at = at[np.broadcast_to(free, n)[at]]
     return (np.concatenate([[total], shortened[at], replaced[at]]).view(np.int64),
-            np.repeat(np.array([WHOLE, SHORTENED, REPLACED], dtype=np.int8), [1, count, count]))
+            np.repeat(np.array([WHOLE, SHORTENED, REPLACED], dtype=np.int8), [1, len(at), len(at)]))
+
+
+def line_variants(words: Sequence[bytes], shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deletion keys of a line, and their kinds, in the units whose halves others share.
+    Digits and other numerals stay, since another number is another statement."""
+    found = []
+    if shared & (HEAD | TAIL):
+        found.append(deletion_keys(words, shared, len(words) >= NEAR_WORDS))
+    if shared >= BY_CHARS:
+        units = characters(words)
+        found.append(deletion_keys(units, shared // BY_CHARS, [not u[1:].decode("utf-8", "replace").isnumeric() for u in units]))
+    keys, kinds = zip(*found)
+    return np.concatenate(keys), np.concatenate(kinds)
 
 
 def within_one_edit(a: Sequence[str], b: Sequence[str]) -> bool:
-    """Whether one word inserted, deleted or replaced turns ``a`` into ``b``, or none."""
+    """Whether one unit inserted, deleted or replaced turns ``a`` into ``b``, or none."""
     if abs(len(a) - len(b)) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -69,9 +101,16 @@ def within_one_edit(a: Sequence[str], b: Sequence[str]) -> bool:
     return longer[same + 1:] == shorter[same + (len(a) == len(b)):]
 
 
+def nearly_equal(a: Sequence[bytes], b: Sequence[bytes]) -> bool:
+    """Whether two lines are one edit apart: of a word if either is long enough, else of a character."""
+    if max(len(a), len(b)) >= NEAR_WORDS:
+        return within_one_edit(a, b)
+    return within_one_edit(characters(a), characters(b))
+
+
 @F.pandas_udf(BooleanType())
 def _one_edit(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
+    return pd.Series([nearly_equal(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
 
 
 @F.pandas_udf(StringType())
@@ -94,7 +133,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = line.split()
                 if words:
                     out.append((doc, row, number, xxhash.xxh3_128_digest(b" ".join(words)),
-                                half_keys(words) if len(words) >= NEAR_WORDS else ()))
+                                line_halves(words)))
             if out and (len(out) >= BATCH_ROWS or i == last):
                 doc_ids, rows, numbers, keys, halves = zip(*out)
                 ends = np.cumsum([0, *map(len, halves)]).astype(np.int32)
@@ -156,25 +195,28 @@ def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
-            found = [deletion_keys(line.as_py().encode("utf-8", "surrogatepass").split(), shared.as_py())
-                     for line, shared in zip(part.column(3), part.column(4))]
-            at = np.repeat(np.arange(part.num_rows), [len(k) for k, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [*[part.column(i).take(pa.array(at)) for i in range(3)],
-                 pa.array(np.concatenate([k for k, _ in found])), pa.array(np.concatenate([k for _, k in found]))],
-                names=["doc_id", "row", "line", "variant", "kind"])
+        start, found, count = 0, [], 0
+        for end, (line, shared) in enumerate(zip(batch.column(3), batch.column(4)), 1):
+            found.append(line_variants(line.as_py().encode("utf-8", "surrogatepass").split(), shared.as_py()))
+            count += len(found[-1][0])
+            if count >= BATCH_KEYS or end == batch.num_rows:
+                at = pa.array(np.repeat(np.arange(start, end), [len(k) for k, _ in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(i).take(at) for i in range(3)],
+                     pa.array(np.concatenate([k for k, _ in found])), pa.array(np.concatenate([k for _, k in found]))],
+                    names=["doc_id", "row", "line", "variant", "kind"])
+                start, found, count = end, [], 0
 
 
 PLACE = ("doc_id", "row", "line")
 
 
 def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Of the first occurrences of all lines, those one word edit from an earlier one."""
+    """Of the first occurrences of all lines, those one edit from an earlier one."""
     halves = firsts.select("row", "line", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("half")
-    side = F.when(F.col("half").bitwiseAND(1) == 1, HEAD).otherwise(TAIL)
+    side = (F.when(F.col("half").bitwiseAND(1) == 1, HEAD).otherwise(TAIL)
+            * F.when(F.col("half").bitwiseAND(2) == 2, BY_CHARS).otherwise(1))
     chosen = materialize(halves.join(common, "half", "left_semi").groupBy("row", "line")
                          .agg(F.bit_or(side).alias("shared")))
     lines = materialize(_texts_of(docs, chosen))
@@ -196,14 +238,16 @@ def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines``, their number.
 
-    Of equal lines the earliest stays, in the order of ``doc_id`` and line number.  A line of
-    ten words or more also goes if an earlier one differs by a single word that is
-    inserted, deleted or replaced.  Lines are compared by their words; lines without a word
-    always stay.
+    Of equal lines the earliest stays, in the order of ``doc_id`` and line number.  A line also
+    goes if an earlier one differs by a single edit (an insertion, deletion or replacement):
+    of a word if one of the two has ten words or more, else of a character that is no
+    numeral, if both have 15 characters or more.  So a misspelt short line goes, and one with
+    another word or number stays.  White space between words does not count; lines without
+    a word always stay.
 
-    Distinct lines that share half of their words with another are found first, and only
-    these spread their deletion neighbourhood: a hashed key for each variant with one word
-    deleted.  Lines that share a key are checked word by word against the earliest
+    Distinct lines that share half of their words or characters with another are found
+    first, and only these spread their deletion neighbourhood: a hashed key for each variant
+    with one of them deleted.  Lines that share a key are checked against the earliest
     holder of that key, so no list of pairs within a key is made however many lines
     share it.
 

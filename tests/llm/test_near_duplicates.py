@@ -81,14 +81,13 @@ def test_components_of_long_chains_and_stars(spark):
 
 
 def slow_dedup(rows):
-    """Texts without lines equal, or one word edit from, an earlier line."""
+    """Texts without lines equal to, or one edit from, an earlier line."""
     seen, out = [], {}
     for doc, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            again = any(
-                w == words or min(len(w), len(words)) >= lines.NEAR_WORDS and slow_edits(w, words) <= 1 for w in seen)
+            again = any(w == words or slow_near(w, words) for w in seen)
             if words:
                 seen.append(words)
             if not again:
@@ -97,6 +96,15 @@ def slow_dedup(rows):
     return out
 
 
+def slow_near(a, b):
+    if max(len(a), len(b)) >= 10:
+        return slow_edits(a, b) <= 1
+    a, b = " ".join(a), " ".join(b)
+    numbers = [[c for c in t if c.isnumeric()] for t in (a, b)]
+    return (min(len(a), len(b)) >= 15 and abs(len(a) - len(b)) <= 1 and numbers[0] == numbers[1]
+            and slow_edits(a, b) <= 1)
+
+
 def slow_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -116,6 +124,10 @@ def test_line_dedup_matches_all_pairs(spark):
             line[at:at + rnd.randint(0, 1)] = rnd.choice([[], ["new"], ["é"]])
             line = line or ["x"]
         pool.append(line)
+    for _ in range(150):  # misspelt lines, made up for the test
+        text = " ".join(rnd.choice(pool))
+        at = rnd.randrange(len(text))
+        pool.append((text[:at] + rnd.choice(["", "x", "é", "7", "8", " "]) + text[at + rnd.randint(0, 1):]).split() or ["x"])
     rnd.shuffle(pool)
     rows = [(i, "\n".join(" ".join(w) for w in pool[5 * i:5 * i + 5])) for i in range(len(pool) // 5)]
     rows += [(900, rows[0][1]), (901, "")]
@@ -140,6 +152,17 @@ def test_short_repeats_go(spark):
         1: (menu, 0), 2: ("\nAbout us", 4), 3: (" \n\n", 0)}
 
 
+def test_misspelt_short_lines_go(spark):
+    # Made up for the test, with misspellings on purpose.
+    nine = "we print the news of the town every day"
+    rows = ["please read the whole story", "please raed the whole story", "please reed the whole story", "please read the whole storyy",
+            "please read the first story", "chapter 1 of the story", "chapter 2 of the story",
+            "今天天气很好我们一起去公园散步吧", "今天天汽很好我们一起去公园散步吧", nine, f"{nine} here"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in lines.dedup_lines(docs).where("removed_lines > 0").collect()}
+    assert gone == {2, 3, 8, 10}
+
+
 def slow_vector_links(rows, similarity=0.98):
     ok = [(i, np.array(v, dtype=np.float64), lab) for i, v, lab in rows if v and lab is not None and None not in v
           and np.isfinite(np.array(v, dtype=np.float64)).all() and np.any(v)]
