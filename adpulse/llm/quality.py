@@ -125,10 +125,10 @@ def train(good: Sequence[str], bad: Sequence[str]) -> LineModel:
     return LineModel(*fit(lambda w: rows @ w, lambda e: rows.T @ e, single, labels, lengths, rounds=200))
 
 
-def judge(docs: DataFrame, labels: DataFrame, per_label: int = 300) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, per_label: int = 300, passed_on: Sequence[str] = ()) -> DataFrame:
     """Quality facts and the verdict for every row of ``docs`` (``doc_id``, ``text``):
     ``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    content_share, kept)``.
+    content_share, kept)``, with the columns of ``docs`` named in ``passed_on`` before ``kept``.
 
     A text fails outright with fewer than 50 words, or if more than half of its words
     stand in three-word windows that occur twice or more.  Otherwise a linear-chain
@@ -144,7 +144,8 @@ def judge(docs: DataFrame, labels: DataFrame, per_label: int = 300) -> DataFrame
     wanted = [r["doc_id"] for r in chosen if r["doc_id"] is not None]
     sample = sorted((r["quality"], r["text"] or "") for r in known.where(F.col("doc_id").isin(wanted)).collect()) if wanted else []
     model = train([t for q, t in sample if q == 1], [t for q, t in sample if q == 0])
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "content_share"]
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "content_share",
+             *passed_on]
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,11 +157,13 @@ def judge(docs: DataFrame, labels: DataFrame, per_label: int = 300) -> DataFrame
                     counts = zip(*(f.counts for f in facts))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(start, len(facts)), *[pa.array(c, pa.int64()) for c in counts],
-                         pa.array([f.failed for f in facts]), pa.array(model.content_share(facts), pa.float64())], names=names)
+                         pa.array([f.failed for f in facts]), pa.array(model.content_share(facts), pa.float64()),
+                         *[c.slice(start, len(facts)) for c in batch.columns[2:]]], names=names)
                     start, facts, lines = at, [], 0
 
     ready_workers(docs.sparkSession)
     schema = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "base_failed boolean, content_share double")
-    return docs.select("doc_id", "text").mapInArrow(verdicts, schema).withColumn(
+              "base_failed boolean, content_share double"
+              + "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in passed_on))
+    return docs.select("doc_id", "text", *passed_on).mapInArrow(verdicts, schema).withColumn(
         "kept", ~F.col("base_failed") & (F.col("content_share") >= MIN_CONTENT_SHARE))

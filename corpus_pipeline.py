@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import bpe, lines, mixing, quality, simhash
@@ -16,15 +16,18 @@ from adpulse.llm.jobs import vocabulary
 from adpulse.session import checkpoint_root
 
 
-def _rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; null counts as an id of its own."""
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+def _row_key() -> Column:
+    """Tells rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _rows_of(docs, quality.judge(docs, labels).where("kept").select("doc_id").distinct())
+    judged = quality.judge(docs.select("doc_id", "text", _row_key()), labels, passed_on=["row_key"])
+    kept = judged.where("kept").select("row_key").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), _row_key())
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +42,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document (the smallest ``doc_id``) of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return _rows_of(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
+    """One row (the smallest ``doc_id``, null last) of each group of near-duplicates."""
+    groups = (simhash.near_duplicates(docs.select(_row_key().alias("doc_id"), "text"), words=3, distance=3)
+              .select(F.col("doc_id").alias("row_key"), "component_id").distinct())
+    ids = docs.select("doc_id", _row_key()).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.join(ids, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    # Rows that repeat both id and text have one key, and one of them stays.
+    rows = docs.select(F.struct("*").alias("doc"), _row_key()).groupBy("row_key").agg(F.min("doc").alias("doc"))
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

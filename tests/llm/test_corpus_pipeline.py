@@ -37,6 +37,11 @@ def test_quality_stage_keeps_rows_without_an_id(spark, folder):
     assert {r["doc_id"] for r in kept.collect()} == {1, None}
 
 
+def test_quality_stage_judges_each_row(spark, folder):
+    docs = table(spark, [(None, prose(2), "a"), (None, "too short", "a"), (7, prose(3), "a"), (7, "short", "a")])
+    assert {r["text"] for r in pipeline.keep_quality(spark, docs, folder).collect()} == {prose(2), prose(3)}
+
+
 def test_line_stage_updates_the_length(spark, folder):
     shared = prose(1, 1)
     docs = table(spark, [(1, prose(2) + "\n" + shared, "a"), (2, shared + "\n" + prose(3), "a"), (3, shared, "a"), (4, None, "a")])
@@ -57,6 +62,13 @@ def test_one_document_of_each_group_stays(spark, folder):
     assert {r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()} == {2, 9, None}
 
 
+def test_near_duplicate_stage_decides_by_row(spark, folder):
+    rows = [(None, prose(1), "a"), (None, prose(2), "a"), (None, prose(2), "b"), (4, prose(1), "a"),
+            (5, prose(3), "a"), (5, prose(3), "a"), (5, prose(4), "a")]
+    kept = pipeline.drop_near_duplicates(spark, table(spark, rows), folder).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, prose(2)), (4, prose(1)), (5, prose(3)), (5, prose(4))])
+
+
 def test_mixture_repeats_documents(spark, folder):
     docs = table(spark, [(i, prose(i), s) for i, s in enumerate("aaaabbbb")] + [(None, prose(9), None)])
     mixed = pipeline.mix_sources(spark, docs, folder)
