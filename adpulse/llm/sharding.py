@@ -6,14 +6,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.workers import ready_workers
 from adpulse.session import materialize
 
 CELL_BITS = 5
-PREFIX_BYTES = 7
 
 
 @lru_cache
@@ -53,17 +52,25 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _text_rank(column: str, low: str | None, high: str | None) -> Column:
-    """A number that orders texts as their bytes do, from the first bytes after the prefix
-    that all values share."""
-    shared = 0
-    for a, b in zip(low or "", high or ""):
-        if a != b:
-            break
-        shared += 1
-    digits = 2 * PREFIX_BYTES
-    rest = F.hex(F.substring(F.col(column), shared + 1, PREFIX_BYTES))
-    return F.conv(F.substring(F.rpad(rest, digits, "0"), 1, digits), 16, 10).cast("long")
+def _text_cell(rows: DataFrame, column: str) -> Column:
+    """The cell of a text among cells that hold about equally many rows.
+
+    The distinct texts are sorted whole and their row counts summed up; the texts at which
+    the sum passes a cell's share are the cuts.  Only these reach the driver.
+    """
+    counts = (rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+              .agg(F.count("*").alias("rows")).orderBy("value"))
+    ordered = materialize(counts).withColumn("part", F.spark_partition_id())
+    total, starts = 0, []
+    for part, n in ordered.groupBy("part").agg(F.sum("rows")).orderBy("part").collect():  # one row per partition
+        starts.append((part, total))
+        total += n
+    until = F.col("start") + F.sum("rows").over(Window.partitionBy("part").orderBy("value"))
+    share = lambda at: F.expr(f"({at}) * {2 ** CELL_BITS} div {max(total, 1)}")
+    cuts = (ordered.join(rows.sparkSession.createDataFrame(starts, "part int, start long"), "part").withColumn("until", until)
+            .select("value", (share("until") - share("until - rows")).alias("passed")).where("passed > 0").collect())
+    return sum((F.when(F.col(column) > F.lit(value), passed).otherwise(0) for value, passed in cuts),
+               F.when(F.col(column).isNotNull(), 0))
 
 
 def hilbert_order(rows: DataFrame, dims: list[str]) -> DataFrame:
@@ -73,10 +80,7 @@ def hilbert_order(rows: DataFrame, dims: list[str]) -> DataFrame:
     rows, so that cells hold about equally many rows; nulls are in the lowest cell.
     """
     kinds = dict(rows.dtypes)
-    texts = [d for d in dims if kinds[d] == "string"]
-    ends = rows.agg(F.count("*"), *[f(d) for d in texts for f in (F.min, F.max)]).first()[1:]
-    ends = {d: ends[2 * i:2 * i + 2] for i, d in enumerate(texts)}
-    values = [_text_rank(d, *ends[d]) if d in ends else F.col(d).cast("double") for d in dims]
+    values = [_text_cell(rows, d) if kinds[d] == "string" else F.col(d).cast("double") for d in dims]
     cuts = [i / 2 ** CELL_BITS for i in range(1, 2 ** CELL_BITS)]
     bounds = rows.agg(*[F.percentile_approx(v, cuts, 10_000) for v in values]).first()
     bounds = [np.asarray(b if b is not None else [], dtype=np.float64) for b in bounds]
