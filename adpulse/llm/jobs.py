@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import bpe, chat, language, lines, mixing, pii, quality, sharding, simhash, vectors
+from adpulse.llm import (alignment, bpe, chat, decontamination, language, lines, mixing, periodicity, pii, quality, sharding,
+                         simhash, vectors)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SHARDS = 24
 
 
@@ -17,9 +19,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The vocabulary file of a tokenizer folder (default: the one TOKENIZER_DIR names)."""
-    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
+    """A vocabulary file of a tokenizer folder (default: the one TOKENIZER_DIR names)."""
+    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:
@@ -93,3 +95,38 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings among those with the same label."""
     return vectors.near_duplicates(_table(spark, tables_dir, "embeddings"), similarity=0.98)
+
+
+def collapsed_texts(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the most repetitive one, and digests of all runs
+    and of the text without the repeats."""
+    found = periodicity.collapse_runs(docs)
+    # Most repeats first (compared exactly, as fractions), then the smallest start and period.
+    more = (lambda a, b: a["length"].cast("long") * b["period"] - b["length"].cast("long") * a["period"])
+    first = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(more(r, best) > 0, r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("most", first)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"),
+                    *[F.col("most")[c].cast("long").alias(c) for c in ("start", "length", "period")],
+                    F.expr("most.length * 1000L div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document are benchmark passages, and of which items."""
+    found = decontamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: groups of tokens that end together, and links
+    between tokens that overlap, weighed by how many documents have the same link."""
+    byte_level, pieces = (vocabulary(name=name) for name in ALIGNED_VOCABULARIES)
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
