@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import sys
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 from types import ModuleType
@@ -48,14 +49,16 @@ def local_context(spark: SparkSession):
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Falls back to a folder inside the warehouse when the session names none, which is
-    only expected in local runs.
+    A local run that names none uses a folder inside the warehouse; on a cluster that could
+    be a folder of one machine, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     context = local_context(spark)
     if not configured and context is not None:
         configured = context.getCheckpointDir()
     if not configured:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse_root(spark)}/_checkpoints"
     return configured.rstrip("/")
 
@@ -69,6 +72,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+class ScratchFolder:
+    """A new folder in the shared checkpoint folder, for a table that a run needs for a while."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete this folder; its name is new, so nothing else can be in it."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the reliable checkpoint folder and continue from the copy.
 
