@@ -18,7 +18,7 @@ from adpulse.llm.bpe import SPLIT
 from adpulse.llm.storing import stored
 from adpulse.llm.workers import ready_workers
 
-BATCH_BYTES = 4 << 20  # text aligned at once
+BATCH_BYTES = 1 << 20  # text aligned at once
 COMMON_PAIRS = 1 << 20  # at most so many pairs are sent to every task
 
 

@@ -18,6 +18,7 @@ from adpulse.llm.workers import ready_workers
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTION_CHARS = 3
 CACHED = 300_000
+SHARED_BYTES = 64  # prefixes up to this length are shared by all pieces
 BATCH_ROWS = 500
 
 
@@ -25,9 +26,11 @@ class Encoder:
     """Encodes with the ranks of a ``.tiktoken`` file (base64 token and rank on each line).
 
     Merging by rank gives every prefix of a piece exactly one encoding, and all but its last
-    token is the encoding of a shorter prefix.  So a table from prefix to last token
-    is enough: an encoding is read backwards from it, and a longer piece only adds entries.
-    A token can be last if it and the token before it do not merge otherwise.
+    token is the encoding of a shorter prefix.  So the last token of each prefix is enough: an
+    encoding is read backwards from them, and a longer piece only adds entries.  A token can
+    be last if it and the token before it do not merge otherwise.  Short prefixes are kept for
+    all pieces; those of a long piece are only told by their length, so memory grows with the
+    length and not with its square.
     """
 
     def __init__(self, ranks: bytes):
@@ -66,16 +69,16 @@ class Encoder:
         known = self.fit[before << 32 | token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
         return known
 
-    def last_token(self, piece: bytes, end: int) -> int:
-        """The last token of the encoding of ``piece[:end]``; shorter prefixes are in the table."""
-        ids, fit, last = self.ids, self.fit, self.last
+    def last_token(self, piece: bytes, end: int, last: list[int]) -> int:
+        """The last token of the encoding of ``piece[:end]``, from those of shorter prefixes."""
+        ids, fit = self.ids, self.fit
         for length in self.lengths.get(piece[max(0, end - 2):end], (1,)):
             start = end - length
             if start < 0:
                 break
             token = ids.get(piece[start:end])
             if token is not None:
-                before = last[piece[:start]] if start else -1
+                before = last[start]
                 known = fit.get(before << 32 | token)
                 if known or known is None and self.fits(before, token):
                     return token
@@ -85,24 +88,29 @@ class Encoder:
         """The token ids of one match of the split pattern."""
         if piece in self.ids:
             return [self.ids[piece]]
-        last = self.last
-        if len(last) > CACHED:
-            last.clear()
-        for end in range(1, len(piece) + 1):
+        if len(self.last) > CACHED:
+            self.last.clear()
+        last = [-1]  # by the length of the prefix
+        for end in range(1, min(len(piece), SHARED_BYTES) + 1):
             prefix = piece[:end]
-            if prefix not in last:
-                last[prefix] = self.last_token(piece, end)
+            token = self.last.get(prefix)
+            if token is None:
+                token = self.last[prefix] = self.last_token(piece, end, last)
+            last.append(token)
+        for end in range(len(last), len(piece) + 1):
+            last.append(self.last_token(piece, end, last))
         ids, end = [], len(piece)
         while end:
-            ids.append(last[piece[:end]])
+            ids.append(last[end])
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
     def pack(self, piece: str) -> bytes:
-        if len(self.packed) > CACHED:
-            self.packed.clear()
-        ids = self.encode_piece(piece.encode("utf-8", "replace"))
-        packed = self.packed[piece] = np.array(ids, dtype="<i4").tobytes()
+        packed = np.array(self.encode_piece(piece.encode("utf-8", "replace")), dtype="<i4").tobytes()
+        if len(piece) <= SHARED_BYTES:
+            if len(self.packed) > CACHED:
+                self.packed.clear()
+            self.packed[piece] = packed
         return packed
 
     def forget(self) -> None:
@@ -178,7 +186,11 @@ def read_ranks(path: str) -> bytes:
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``(doc_id, ids)`` of every row of ``docs``: the token ids of the whole text, without
-    special tokens.  Null and empty texts have none."""
+    special tokens.
+
+    Null and empty texts have none.  Rows that repeat a ``doc_id`` are encoded each on its own,
+    other columns are ignored, and a single word may be as long as a text can be.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
         for batch in batches:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from adpulse.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 60
+BROADCAST_SOURCES = 1_000_000  # tables with a row for each of more sources are joined as the planner sees fit
 
 
 def word_count(text: Column) -> Column:
@@ -40,6 +40,14 @@ def shares(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
         capped |= above
 
 
+def _of_sources(rows: DataFrame, facts: list[tuple], columns: str) -> DataFrame:
+    """``rows`` whose source is in ``facts`` (``name`` and further ``columns`` of each source)."""
+    table = rows.sparkSession.createDataFrame(facts, f"name string, {columns}")
+    if len(facts) <= BROADCAST_SOURCES:
+        table = F.broadcast(table)
+    return rows.join(table, F.col("source").eqNullSafe(F.col("name")))
+
+
 def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | None, float]] = cycling_weights,
         most: int = 3, digit_bits: int = 10) -> DataFrame:
     """How often a mixture takes each document: ``(doc_id, source, size, source_size, target,
@@ -59,7 +67,6 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | N
     of its own, rows that repeat a ``doc_id`` are taken alike, and other columns are
     ignored.  Only one row for each source (the mixture's own setting) reaches the driver.
     """
-    spark = docs.sparkSession
     sized = materialize(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
         F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS).alias("hash")))
@@ -74,14 +81,12 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | N
     shift = HASH_BITS
     while unsettled and shift > 0:
         width, shift = shift, shift - digit_bits
-        inside = reduce(Column.__or__, (F.col("source").eqNullSafe(F.lit(s))
-                                        & (F.shiftright("hash", width) == (below[s] >> width)) for s in unsettled))
-        ranges = (sized.where(inside).groupBy("source", F.shiftright("hash", shift).alias("range"))
+        left = [(s, below[s] >> width, float(budget[s])) for s in unsettled]
+        ranges = (_of_sources(sized, left, "open long, budget double").where(F.shiftright("hash", width) == F.col("open"))
+                  .groupBy("source", "budget", F.shiftright("hash", shift).alias("range"))
                   .agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
         running = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
-        left = spark.createDataFrame([(s, float(budget[s])) for s in unsettled], "name string, budget double")
-        crossed = (ranges.withColumn("until", running).join(left, F.col("source").eqNullSafe(F.col("name")))
-                   .where(F.col("until") > F.col("budget"))
+        crossed = (ranges.withColumn("until", running).where(F.col("until") > F.col("budget"))
                    .groupBy("source").agg(F.min(F.struct("range", "until", "size", "rows")).alias("at")))
         for source, at in crossed.collect():
             budget[source] -= at["until"] - at["size"]
@@ -89,10 +94,9 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Mapping[str | N
             if at["rows"] == 1 or shift <= 0:
                 below[source] += (1 << shift) if budget[source] * 2 > at["size"] else 0
                 unsettled.discard(source)
-    plan = spark.createDataFrame([(s, sizes[s], float(targets[s]), passes[s], below[s]) for s in sizes],
-                                 "name string, source_size long, target double, passes int, below long")
+    plan = [(s, sizes[s], float(targets[s]), passes[s], below[s]) for s in sizes]
     times = F.col("passes") + (F.col("hash") < F.col("below")).cast("int")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
+    return (_of_sources(sized, plan, "source_size long, target double, passes int, below long")
             .select("doc_id", "source", "size", "source_size", "target", times.alias("times"),
                     (F.col("size") * times).alias("taken")))
 

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.storing import stored
 from adpulse.llm.workers import ready_workers
 from adpulse.session import materialize
 
@@ -97,9 +98,10 @@ def hilbert_order(rows: DataFrame, dims: list[str]) -> DataFrame:
     return rows.withColumn("curve", curve(*values))
 
 
-def shard_layout(docs: DataFrame, shards: int, dims: tuple[str, ...] = ("source", "lang", "size")) -> DataFrame:
+def shard_layout(docs: DataFrame, shards: int, dims: tuple[str, ...] = ("source", "lang", "size"),
+                 passed_on: tuple[str, ...] = ()) -> DataFrame:
     """Shard and slot of every document, along a Hilbert curve through ``dims``:
-    ``(doc_id, size, text_crc32, shard, slot)``.
+    ``(doc_id, size, text_crc32, shard, slot)``, then the columns of ``docs`` named in ``passed_on``.
 
     The curve is cut into ``shards`` runs whose row counts differ by at most one; slots
     number a shard's rows from 0 in curve order.  Rows alike in all dimensions are close
@@ -114,8 +116,9 @@ def shard_layout(docs: DataFrame, shards: int, dims: tuple[str, ...] = ("source"
     text = F.coalesce(F.col("text"), F.lit(""))
     size = (F.octet_length(text) + 8).cast("long").alias("size")
     crc = F.crc32(text.cast("binary")).alias("text_crc32")
-    meta = materialize(docs.select("doc_id", size, crc, *[d for d in dims if d != "size"]))
-    ordered = materialize(hilbert_order(meta, list(dims)).select("doc_id", "size", "text_crc32", "curve")
+    meta = materialize(docs.select("doc_id", size, crc, *[d for d in dims if d != "size"],
+                                   *[F.col(c).alias(f"passed_{c}") for c in passed_on]))
+    ordered = materialize(hilbert_order(meta, list(dims)).drop(*[d for d in dims if d != "size"])
                           .orderBy("curve", "doc_id", "text_crc32"))
     numbered = ordered.withColumn("part", F.spark_partition_id()).withColumn(
         "at", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
@@ -129,11 +132,22 @@ def shard_layout(docs: DataFrame, shards: int, dims: tuple[str, ...] = ("source"
     shard = F.expr(f"at * {shards} div {max(total, 1)}")
     return (place.withColumn("shard", shard.cast("int"))
             .select("doc_id", "size", "text_crc32", "shard",
-                    F.expr(f"at - (shard * {total}L + {shards - 1}) div {shards}").alias("slot")))
+                    F.expr(f"at - (shard * {total}L + {shards - 1}) div {shards}").alias("slot"),
+                    *[F.col(f"passed_{c}").alias(c) for c in passed_on]))
 
 
-def write_shards(docs: DataFrame, layout: DataFrame, path: str) -> None:
-    """Write whole documents as one folder per shard; each file holds a run of the shard's slots."""
-    (docs.join(layout.select("doc_id", "shard", "slot"), "doc_id")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop("slot")
+def write_shards(docs: DataFrame, path: str, shards: int, dims: tuple[str, ...] = ("source", "lang", "size")) -> None:
+    """Write whole documents as one folder per shard of ``shard_layout``; each file holds a run of
+    the shard's slots.
+
+    Every row is written once, also if its ``doc_id`` is null or repeated: rows are numbered in a
+    stored copy, so that layout and documents meet by number.  A column named ``shard`` is
+    replaced.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")))
+    facts = [F.col("doc")[c].alias(c) for c in dict.fromkeys(["doc_id", "text", *dims]) if c != "size"]
+    layout = shard_layout(rows.select(*facts, F.col("number").alias("stored_row")), shards, dims, passed_on=("stored_row",))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"]
+    (rows.join(layout.select(F.col("stored_row").alias("number"), "shard", "slot"), "number")
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").select(*columns, "shard")
      .write.partitionBy("shard").parquet(path))

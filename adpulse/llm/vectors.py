@@ -124,14 +124,16 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, trees: int = 6
     vector is indexed; only the trees' thresholds come from a sample (``SAMPLE_ROWS``).
 
     Null vectors or labels, zero vectors and vectors with null or non-finite components are
-    linked with nothing, as are vectors of different lengths.  Other columns are ignored.
+    linked with nothing, as are vectors of different lengths.  Rows that repeat a ``vec_id``, or have
+    none, are vectors of their own.  Other columns are ignored.
     """
     ready_workers(vectors.sparkSession)
-    usable = materialize(vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-                         .select("vec_id", "label", F.size("embedding").alias("dims"), "embedding"))
+    numbered = materialize(vectors.select("vec_id", "label", "embedding", F.monotonically_increasing_id().alias("row")))
+    usable = (numbered.where(F.col("label").isNotNull() & _usable(F.col("embedding")))
+              .select("row", "label", F.size("embedding").alias("dims"), "embedding"))
     rows, dims = usable.agg(F.count("*"), F.coalesce(F.max("dims"), F.lit(1))).first()
     share = min(1.0, SAMPLE_ROWS / max(rows, 1))
-    sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * SAMPLE_ROWS)
+    sample = usable.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * SAMPLE_ROWS)
     known = np.array([np.pad(np.asarray(r[0], dtype=np.float64), (0, dims - len(r[0]))) for r in
                       sorted(sample.select("embedding").collect())]).reshape(-1, dims)
     forest = fit_forest(known / np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-300), rows, similarity, trees)
@@ -149,12 +151,12 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, trees: int = 6
                 yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaf)], names=[*batch.schema.names, "leaf"])
 
     kind = dict(usable.dtypes)
-    base = f"vec_id long, label {kind['label']}, dims int, embedding {kind['embedding']}"
+    base = f"row long, label {kind['label']}, dims int, embedding {kind['embedding']}"
     leaves = usable.mapInArrow(planted, f"{base}, leaf long")
 
     def blocks(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for table, block in whole_blocks(batches, [*keys, "block"], BLOCK_ROWS):
-            ids, part, mixed = (table[c].to_numpy() for c in ("vec_id", "part", "mixed"))
+            ids, part, mixed = (table[c].to_numpy() for c in ("row", "part", "mixed"))
             data = _matrix(table["embedding"].combine_chunks(), dims)
             starts = np.flatnonzero(np.diff(block, prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(ids)]):
@@ -168,15 +170,17 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, trees: int = 6
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, close in blocks(batches, ["component"]):
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close.sum(axis=1))], names=["vec_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close.sum(axis=1))], names=["row", "n"])
 
     groups = materialize(connected_components(
-        in_blocks(leaves, ["label", "dims", "leaf"], "vec_id", BLOCK_ROWS).mapInArrow(links, "a long, b long")))
-    members = usable.join(groups, usable["vec_id"] == groups["node"]).select("vec_id", "component", "embedding")
-    counted = (in_blocks(members, ["component"], "vec_id", BLOCK_ROWS).mapInArrow(counts, "vec_id long, n long")
-               .groupBy("vec_id").agg(F.sum("n").alias("n_links")))
-    found = groups.withColumnRenamed("node", "vec_id").join(counted, "vec_id", "left")
-    return (vectors.select("vec_id").join(found, "vec_id", "left")
+        in_blocks(leaves, ["label", "dims", "leaf"], "row", BLOCK_ROWS).mapInArrow(links, "a long, b long")))
+    members = usable.join(groups, usable["row"] == groups["node"]).select("row", "component", "embedding")
+    counted = (in_blocks(members, ["component"], "row", BLOCK_ROWS).mapInArrow(counts, "row long, n long")
+               .groupBy("row").agg(F.sum("n").alias("n_links")))
+    ids = numbered.select("row", "vec_id")
+    named = (groups.join(ids, groups["node"] == ids["row"]).groupBy("component").agg(F.min("vec_id").alias("component_id")))
+    found = groups.join(named, "component").select(F.col("node").alias("row"), "component_id").join(counted, "row", "left")
+    return (ids.join(found, "row", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline as pipeline
+from adpulse.session import checkpoint_root
 
 # Clashing names on purpose: the stages use such columns themselves.
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, times int, copy string, removed_lines int"
@@ -57,6 +59,14 @@ def test_line_stage_drops_whole_copies(spark, folder):
     assert [(r["doc_id"], r["text"]) for r in kept] == [(1, text)]
 
 
+def test_near_copies_leave_no_fragments(spark, folder):
+    lines = prose(1).split("\n")
+    near = "\n".join([*lines[:5], prose(2, 1), *lines[6:]])
+    docs = table(spark, [(1, prose(1), "a"), (2, near, "a"), (3, f"{lines[0]}\n{prose(3)}", "a")])
+    kept = {r["doc_id"]: r["text"] for r in pipeline.drop_repeated_lines(spark, docs, folder).collect()}
+    assert kept == {1: prose(1), 3: prose(3)}
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     docs = table(spark, [(5, prose(1), "a"), (2, prose(1), "b"), (9, prose(2), "a"), (None, prose(3), "a")])
     assert {r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()} == {2, 9, None}
@@ -82,7 +92,11 @@ def test_mixture_repeats_documents(spark, folder):
 def test_whole_run(spark, folder):
     rows = [(i, prose(i), "ab"[i % 2]) for i in range(20)] + [(50, prose(3), "a"), (51, None, "a"), (52, "", None)]
     table(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("*-*"))
     found = {r["doc_id"]: r for r in pipeline.run(spark, folder).collect()}
+    made = {p.name.split("-")[0] for p in set(root.glob("*-*")) - before if p.name.split("-")[0] in ("stored", "corpus")}
+    assert made == {"corpus"} and len(set(root.glob("corpus-*")) - before) == 1
     assert found and set(found) <= set(range(20))
     assert all(r["n_tokens"] == len(r["ids"]) > 0 for r in found.values())
 

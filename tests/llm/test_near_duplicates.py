@@ -195,6 +195,15 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert vectors.near_duplicates(empty).count() == 0
 
 
+def test_vectors_that_share_an_id(spark):
+    near, other = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(4, near, "a"), (4, near, "a"), (4, near, "b"), (5, near, "b"), (3, other, "a"), (3, near, "b"), (None, near, "a"), (9, other, "b")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, embedding array<double>, label string, row string")
+    found = sorted((tuple(r) for r in vectors.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(4, 2, 4, True), (4, 2, 4, True), (4, 2, 3, False), (5, 2, 3, False), (3, 0, 3, True), (3, 2, 3, True),
+                            (None, 2, 4, False), (9, 0, 9, True)], key=str)
+
+
 def test_forest_recall(spark):
     """With leaves far smaller than the data, nearly all close pairs still share a leaf."""
     random_rows = np.random.default_rng(1)
