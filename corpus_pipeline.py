@@ -6,14 +6,13 @@ returns the documents it keeps, with the same columns; the last returns token id
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import bpe, lines, mixing, quality, simhash
 from adpulse.llm.jobs import vocabulary
-from adpulse.session import checkpoint_root
+from adpulse.llm.storing import stored_for_now
+from adpulse.session import ScratchFolder
 
 
 def _row_key() -> Column:
@@ -31,14 +30,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that earlier ones have; those left without a word go.
-    ``n_chars`` follows the shorter text."""
+    """Documents without the lines that earlier ones have.
+
+    A document that loses lines goes altogether if it is left with fewer words than the quality
+    rules ask for, so a near copy leaves no fragment.  ``n_chars`` follows the shorter text.
+    """
     cleaned = lines.dedup_lines(docs)
     shorter = F.col("removed_lines") > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
-    return cleaned.where(~shorter | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
+    return cleaned.where(~shorter | (mixing.word_count(F.col("text")) >= quality.MIN_WORDS)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +78,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder.  Each stage's result is written to a new
-    folder in the shared checkpoint folder and read back by the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    base = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{base}/{number}")
-        docs = spark.read.parquet(f"{base}/{number}")
+    """All stages over the ``documents`` of a folder.
+
+    Each stage's result is written to a new folder in the shared checkpoint folder and read
+    back by the next; then the folder before it and all tables that the stage stored are removed.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for _, stage in STAGES:
+        folder = ScratchFolder(spark, "corpus")
+        with stored_for_now():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if before:
+            before.remove()
+        docs, before = spark.read.parquet(folder.path), folder
     return docs
