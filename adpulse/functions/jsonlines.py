@@ -16,11 +16,13 @@ def single_value(value: Column) -> Column:
     """True when the whole line is exactly one JSON value (surrounding white space aside).
 
     Spark's JSON readers stop after the first value and ignore what follows, so the line
-    is read as the first of two elements of an array: anything before or after the value
-    breaks the array or changes its length.
+    is read as the first of two elements of an array, with a hash of the line as the second.
+    Anything before or after the value breaks the array or changes its length, and a line
+    that closes the array itself does not know the hash.
     """
-    pair = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", STRICT)
-    return F.coalesce(F.size(pair) == 2, F.lit(False))
+    check = F.xxhash64(value).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(","), check, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == check), F.lit(False))
 
 
 def text_value(field: Column) -> Column:

@@ -71,14 +71,19 @@ def attach_location(posts: DataFrame, gazetteer: DataFrame, prefer: str = "place
     outputs did; by default the lowest-keyed row decides the market.  ``longest``
     prefers the longest place name at the leftmost position.
     """
-    pairs = posts.select("place", "user_location").distinct()
+    # Posts without a location have none to look up, and are spread by their id.
+    given = (F.coalesce("place", F.lit("")) != "") | (F.coalesce("user_location", F.lit("")) != "")
+    pairs = posts.where(given).select("place", "user_location").distinct()
     resolved = resolve_locations(pairs, gazetteer, prefer, longest).select(
+        F.xxhash64("place", "user_location").alias("_r_key"),
         F.col("place").alias("_r_place"), F.col("user_location").alias("_r_location"), "city", "state")
-    located = posts.join(
+    keyed = posts.withColumn("_key", F.when(given, F.xxhash64("place", "user_location")).otherwise(F.xxhash64("id")))
+    located = keyed.join(
         resolved,
-        posts["place"].eqNullSafe(resolved["_r_place"]) & posts["user_location"].eqNullSafe(resolved["_r_location"]),
+        (keyed["_key"] == resolved["_r_key"]) & keyed["place"].eqNullSafe(resolved["_r_place"])
+        & keyed["user_location"].eqNullSafe(resolved["_r_location"]),
         "left",
-    ).drop("_r_place", "_r_location")
+    ).drop("_key", "_r_key", "_r_place", "_r_location")
     if fan_out:
         markets = gazetteer.select(F.col("name").alias("city"), F.col("state_abbrev").alias("state"), "dma_name")
     else:
@@ -121,7 +126,10 @@ def enrich_posts(lines: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, pre
 
 
 def _absent_as_blank(rows: DataFrame) -> DataFrame:
-    """Legacy placeholders: ``'NA'`` for no place, ``''`` for an absent string key."""
+    """Legacy placeholders: ``'NA'`` for no place, ``''`` for an absent string key.
+
+    The delivered ``text``, from which posts are scored, stays as it is.
+    """
     top = F.json_object_keys("value")
     user_keys = F.json_object_keys(F.get_json_object("value", "$.user"))
     place_obj = F.get_json_object("value", "$.place")
@@ -131,7 +139,6 @@ def _absent_as_blank(rows: DataFrame) -> DataFrame:
 
     return (rows
             .withColumn("place", F.when(place_obj.isNull(), F.lit("NA")).otherwise(F.col("place")))
-            .withColumn("text", blank_if_absent("text", top, "text"))
             .withColumn("clean_text", blank_if_absent("clean_text", top, "text"))
             .withColumn("user_location", blank_if_absent("user_location", user_keys, "location"))
             .withColumn("user_name", blank_if_absent("user_name", user_keys, "name"))

@@ -148,8 +148,9 @@ def creative_reach(airings: DataFrame) -> DataFrame:
 
 
 def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int = 30) -> DataFrame:
-    """Per airing: posts about the same contender in the same market in the ``window``
-    before and after it started, with their mean polarity.
+    """Per airing and market: posts about the same contender in the same market in the ``window``
+    before and after it started, with their mean polarity.  An airing whose feed spelling
+    maps to several master markets has a row for each.
 
     A range join done as equi-joins on pre-summed posts.  Posts are summed per (market,
     contender, second) and per (market, contender, minute).  Each airing's two ranges
@@ -168,9 +169,8 @@ def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int =
                   .agg(F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")))
     spots = (airings.where(F.col("location").isNotNull() & F.col("start_time").isNotNull()
                            & F.col("candidates").isNotNull())
-             .groupBy("id").agg(F.min(F.struct("location", "candidates", "start_time")).alias("a"))
-             .select("id", F.col("a.location").alias("dma_name"), F.col("a.candidates").alias("candidate"),
-                     F.col("a.start_time").alias("start_time")))
+             .groupBy("id", F.col("location").alias("dma_name")).agg(F.min(F.struct("candidates", "start_time")).alias("a"))
+             .select("id", "dma_name", F.col("a.candidates").alias("candidate"), F.col("a.start_time").alias("start_time")))
     s_ = F.col("start_time").cast("long")
     ranges = spots.select("id", "dma_name", "candidate", F.explode(F.array(
         F.struct(F.lit("before").alias("side"), (s_ - w).alias("lo"), s_.alias("hi")),
@@ -192,19 +192,19 @@ def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int =
 
     keys = ["dma_name", "candidate", "minute"]
     sums = [F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")]
-    from_full = full.join(per_minute, keys).groupBy("id", "side").agg(*sums)
+    from_full = full.join(per_minute, keys).groupBy("id", "dma_name", "side").agg(*sums)
     from_partial = (partial.join(per_second, keys).where((F.col("t") >= F.col("plo")) & (F.col("t") < F.col("phi")))
-                    .groupBy("id", "side").agg(*sums))
+                    .groupBy("id", "dma_name", "side").agg(*sums))
     both = from_full.unionByName(from_partial)
 
     def side(name: str, c: str):
         return F.sum(F.when(F.col("side") == name, F.col(c)))
 
-    per_airing = both.groupBy("id").agg(
+    per_airing = both.groupBy("id", "dma_name").agg(
         side("before", "n").alias("nb"), side("after", "n").alias("na"),
         side("before", "sum_p").alias("pb"), side("after", "sum_p").alias("pa"),
         side("before", "cnt_p").alias("cb"), side("after", "cnt_p").alias("ca"))
-    out = spots.join(per_airing, "id", "left")
+    out = spots.join(per_airing, ["id", "dma_name"], "left")
     return out.select("id", "dma_name", "candidate", "start_time",
                       F.coalesce("nb", F.lit(0)).cast("long").alias("posts_before"),
                       F.coalesce("na", F.lit(0)).cast("long").alias("posts_after"),

@@ -12,7 +12,8 @@ Rules:
 3. A sentence scores the mean of its hits (0 and 0 without hits); a post scores the
    maximum polarity and, independently, the maximum subjectivity over its sentences
    (0 and 0 without sentences).  A lexicon word without a polarity (or subjectivity)
-   value still counts as a hit but adds nothing to that mean.
+   value still counts as a hit but adds nothing to that mean; a modifier without a
+   factor leaves its hit as it is.
 
 Plan shape: the caller groups posts by their key once (one shuffle).  Sentences and
 tokens are exploded inside those partitions, the lexicon (a small dimension, broadcast
@@ -71,9 +72,9 @@ def score_sentences(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str
                      F.col("polarity").alias("w_p"), F.col("subjectivity").alias("w_s")))
     modifiers = (lexicon.where(F.col("kind").isin("intensifier", "negator"))
                  .select(F.col("token").alias("prev1"), F.col("kind").alias("prev1_kind"),
-                         F.col("factor").alias("prev1_factor")))
+                         F.coalesce("factor", F.lit(1.0)).alias("prev1_factor")))
     negators = (lexicon.where(F.col("kind") == "negator")
-                .select(F.col("token").alias("prev2"), F.col("factor").alias("prev2_factor")))
+                .select(F.col("token").alias("prev2"), F.coalesce("factor", F.lit(1.0)).alias("prev2_factor")))
 
     exploded = sentence_tokens(sentences, keys).select(*keys, "pos", "token", "prev1", "prev2")
     joined = (exploded.join(words, "token", "left")

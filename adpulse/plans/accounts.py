@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import accounts as acc
 from adpulse.operators import reports
+from adpulse.operators.audiences import posting_rhythm
 from adpulse.operators.rollups import relevant_located
-from adpulse.plans.common import inputs, posts
+from adpulse.plans.common import inputs, posts, staged_messages
 from adpulse.plans.posts import flat_labelled_timed
 from adpulse.schemas import BOT_SCORES, SCORE_CATEGORIES
 from adpulse.session import output_dir
@@ -58,6 +59,11 @@ def bot_score_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *scores.columns)
 
 
+def account_posting_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strictly each busy account posts to a fixed rhythm, and to which."""
+    return posting_rhythm(staged_messages(spark, tables_dir))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load check: the row count of every input table."""
     counts = [read_table(spark, tables_dir, name).agg(F.count("*").alias("n"))

@@ -5,17 +5,14 @@ Parsing the archive and enriching posts are the costly steps, and most jobs read
 results.  Both are kept as stored tables, versioned by a signature of the input files
 they are built from (paths, sizes and modification times, listed with the
 ``binaryFile`` source and folded on the executors) and a version number of their content.
-A job reads the newest complete build of the current version and builds one when
-there is none, so a changed input or code gives a new version, and builds never
-overwrite one another.
+The version is noted beside the table once it is complete.  A job that finds another
+version, because an input or the code has changed, replaces the table first.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,7 +25,7 @@ from adpulse.operators.messages import STAGED_COLUMNS, archive_lines, stage_mess
 from adpulse.operators.posts import enrich_posts, enrich_staged
 from adpulse.schemas import POSTS, STAGED_MESSAGES
 from adpulse.session import ensure_utc, output_dir
-from adpulse.sources.sinks import read_back
+from adpulse.sources.sinks import read_back, replace_table
 from adpulse.sources.files import ARCHIVE_MARKER
 from adpulse.sources.tables import Inputs, spread, table_path
 
@@ -44,7 +41,7 @@ def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
 
 
 # Raised whenever a change of the code changes what the stored tables hold.
-TABLE_VERSION = 2
+TABLE_VERSION = 3
 
 
 def archive(spark: SparkSession, tables_dir: str, marker: str = ARCHIVE_MARKER) -> DataFrame:
@@ -66,58 +63,35 @@ def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str])
     return f"{TABLE_VERSION}:{row['n']}:{row['h']}"
 
 
-def _version_dir(spark: SparkSession, tables_dir: str, name: str, signature: str) -> str:
-    digest = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:16]
-    return output_dir(spark, tables_dir, f"{name}/v_{digest}")
-
-
-def _ready_build(spark: SparkSession, version_dir: str) -> str | None:
-    """The newest complete build of a version, from its ``ready_*`` markers (a file
-    listing, no Spark job); None when there is none yet."""
+def _noted_version(spark: SparkSession, path: str) -> str | None:
+    """The version of the table at ``path``, from a file listing (no Spark job)."""
     try:
-        files = spark.read.text(f"{version_dir}/ready_*").inputFiles()
+        files = spark.read.text(f"{path}_version").inputFiles()
     except AnalysisException:
         return None
-    builds = sorted({m.group(1) for f in files if (m := re.search(r"/ready_(\w+)/", f))})
-    return f"{version_dir}/build_{builds[-1]}" if builds else None
+    return next((m.group(1) for f in files if (m := re.search(r"/version=(\w+)/", f))), None)
 
 
-def _build(spark: SparkSession, version_dir: str, table: DataFrame, partition_by: Sequence[str] = ()) -> str:
-    """Write a new build of a version and mark it ready once it is complete.
-
-    Builds never overwrite: each goes to its own folder (named by time and a random
-    part), so concurrent builders and readers never see a half-written table and
-    nothing older is deleted.
-    """
-    build_id = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
-    path = f"{version_dir}/build_{build_id}"
-    if partition_by:
-        table = table.hint("rebalance", *partition_by)
-    writer = table.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.createDataFrame([(build_id,)], "build string").coalesce(1).write.text(f"{version_dir}/ready_{build_id}")
+def _stored_path(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
+                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> str:
+    """Folder of the stored dataset ``name`` for the current inputs and code, built first when
+    there is none (or when ``force``)."""
+    ensure_utc(spark)
+    path = output_dir(spark, tables_dir, name)
+    version = hashlib.sha1(input_signature(spark, tables_dir, names).encode("utf-8")).hexdigest()[:16]
+    if force or _noted_version(spark, path) != version:
+        replace_table(build(), path, partition_by)
+        note = spark.range(1).select(F.lit("").alias("value"), F.lit(version).alias("version"))
+        note.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("version").text(f"{path}_version")
     return path
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str], schema: StructType,
             build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> DataFrame:
-    """The stored dataset ``name`` for the current inputs and code: the newest ready
-    build of the matching version, built first when there is none (or when ``force``)."""
+    """The rows of ``_stored_path``."""
     return read_back(spark, _stored_path(spark, tables_dir, name, names, build, partition_by, force), schema)
 
 
-def _stored_path(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
-                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> str:
-    ensure_utc(spark)
-    version_dir = _version_dir(spark, tables_dir, name, input_signature(spark, tables_dir, names))
-    path = None if force else _ready_build(spark, version_dir)
-    if path is None:
-        path = _build(spark, version_dir, build(), partition_by)
-    return path
-
-
 def staged_messages(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The staged archive (every message object flattened, labelled and timed), stored
     and built again only when the archive or the code changed (or when ``force``)."""

@@ -14,6 +14,9 @@ from adpulse.operators import reports
 from adpulse.operators import rollups as ru
 from adpulse.operators import trends
 from adpulse.operators.accounts import market_scores
+from adpulse.operators.audiences import account_summaries, audience_overlap, telling_word_pairs
+from adpulse.operators.echo import subject_echo
+from adpulse.operators.exposure import on_screen, peak_effect
 from adpulse.plans.airings import AIRING_SNAPSHOT_SQL
 from adpulse.plans.common import airings, build_post_table, inputs, post_table_path, posts, staged_messages
 from adpulse.schemas import AIRING_COLUMNS, POSTS
@@ -118,6 +121,35 @@ def ad_effect_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.ad_effects(posts(spark, tables_dir), airings(spark, tables_dir))
 
 
+def ad_subject_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often posts mention each ad subject where and when such ads air, and elsewhere."""
+    return subject_echo(airings(spark, tables_dir), posts(spark, tables_dir))
+
+
+def airings_on_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ads were on screen per market and day, and how many ran at once."""
+    return on_screen(airings(spark, tables_dir))
+
+
+def ad_peak_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift in tone after a market's heaviest day of ads, against similar markets without ads."""
+    return peak_effect(posts(spark, tables_dir), airings(spark, tables_dir))
+
+
+def contender_audience_overlap(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Accounts per market that talk about each contender and about both, over the last ``days``.
+
+    Stores a summary per market and day, from which any other span can be answered too.
+    """
+    summaries = replace_table(account_summaries(posts(spark, tables_dir)), output_dir(spark, tables_dir, "account_summaries"))
+    return audience_overlap(summaries, days)
+
+
+def contender_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that set posts about one contender apart from posts about the other."""
+    return telling_word_pairs(staged_messages(spark, tables_dir))
+
+
 def airing_post_response(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
     """Post volume and tone in the half hour before and after each airing."""
     return reports.airing_response(airings(spark, tables_dir), posts(spark, tables_dir), window_minutes)

@@ -55,7 +55,7 @@ def unresolved_location_top(spark: SparkSession, tables_dir: str, top: int = 100
 
 def gazetteer_latin1_read(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless Latin-1 gazetteer file with the gazetteer schema."""
-    return read_headerless_csv(spark, path, GAZETTEER, encoding="ISO-8859-1")
+    return read_headerless_csv(spark, path, GAZETTEER, encoding="ISO-8859-1", multiline=True)
 
 
 def write_gazetteer_latin1(df: DataFrame, path: str) -> None:

@@ -32,7 +32,7 @@ def market_crosswalk_build(spark: SparkSession, tables_dir: str, min_ratio: floa
 def load_crosswalk_file(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Load a headerless, quoted crosswalk CSV (feed spelling, master name) into the
     crosswalk table at ``target``, replacing what was there; returns the stored rows."""
-    return replace_table(read_headerless_csv(spark, path, MARKET_CROSSWALK), target)
+    return replace_table(read_headerless_csv(spark, path, MARKET_CROSSWALK, multiline=True), target)
 
 
 def market_match_levenshtein(spark: SparkSession, tables_dir: str) -> DataFrame:

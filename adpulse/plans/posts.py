@@ -15,10 +15,13 @@ from adpulse.functions.text import trim_blanks
 from adpulse.operators import accounts as acc
 from adpulse.operators import messages as msg
 from adpulse.operators import sentiment as sen
-from adpulse.operators.posts import enrich_posts
+from adpulse.operators.posts import enrich_posts, enrich_staged
+from adpulse.operators.staging import cast_staging
+from adpulse.operators.versions import latest_versions, withdrawn_ids
 from adpulse.plans.common import archive, build_post_table, inputs, posts, staged_messages
 from adpulse.schemas import POST_COLUMNS, POSTS
-from adpulse.session import output_dir
+from adpulse.session import materialize, output_dir
+from adpulse.sources.escaped import read_escaped_csv
 from adpulse.sources.files import first_archive_file, write_headerless_csv
 from adpulse.sources.sinks import replace_table
 from adpulse.sources.tables import spread
@@ -101,6 +104,24 @@ def post_enrich_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts(spark, tables_dir, prefer="profile", fan_out=True, sentinels=True)
 
 
+def post_current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post table as it should stand now: each post once, in its latest version and scored
+    from that version's text, without posts that a delete notice withdraws.
+
+    The table is replaced whole, so a post withdrawn since the last run leaves it.
+    """
+    t = inputs(spark, tables_dir)
+    lines = archive(spark, tables_dir)
+    current = latest_versions(msg.stage_messages(lines, keep=("value",))).join(withdrawn_ids(lines), "id", "left_anti")
+    table = enrich_staged(materialize(current), t.gazetteer, t.sentiment_lexicon)
+    return replace_table(table, output_dir(spark, tables_dir, "current_posts"), ["date"])
+
+
+def load_staged_posts(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load posts staged as quoted, backslash-escaped text files into the typed table at ``target``."""
+    return replace_table(cast_staging(read_escaped_csv(spark, path, POST_COLUMNS)), target, ["date"])
+
+
 def post_trim_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post table with surrounding blanks stripped from every text column."""
     table = posts(spark, tables_dir)

@@ -45,7 +45,7 @@ def first_archive_file(lines: DataFrame, marker: str = ARCHIVE_MARKER) -> DataFr
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                        encoding: str = "UTF-8", multiline: bool = True, escape: str = '"') -> DataFrame:
+                        encoding: str = "UTF-8", multiline: bool = False, escape: str = '"') -> DataFrame:
     """Headerless delimited text with double-quote quoting.
 
     Quotes inside fields are doubled, or follow ``escape`` where that is a backslash (which

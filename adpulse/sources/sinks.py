@@ -1,33 +1,57 @@
 """Writing result tables and reading them back.
 
-Tables are Parquet folders.  A rebuild replaces a table whole (``overwrite``); loads
-append.  Reading the written table back gives callers a short lineage and the stored
+Tables are Parquet folders.  A rebuild replaces a table whole; loads append.  Reading the written table back gives callers a short lineage and the stored
 result rather than a recomputation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Tables without partitions of their own lie in one partition of this column.
+WHOLE = "whole_table"
+
+
+def _files(spark: SparkSession, path: str) -> set[str]:
+    """The data files at ``path``; none if there is no table."""
+    try:
+        return set(spark.read.parquet(path).inputFiles())
+    except AnalysisException:
+        return set()
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop the table at ``path`` and recreate it from ``df``; returns the stored rows.
+    """Put ``df`` in the place of the table at ``path``; returns the stored rows.
 
-    Partitioned tables are replaced whole (static overwrite), so partitions whose rows
-    are gone from the input disappear too.  Rows are first rebalanced on the partition
-    columns, so each task writes few partitions (few, larger files) while adaptive
-    execution still splits a partition that holds many rows.
+    New files are written aside and only take the place of the old ones when all are
+    complete, so a write that fails leaves the old table as it was.  Afterwards, partitions
+    that the new rows do not have are emptied.  Nothing else of the old table remains, and
+    ``path`` stays the same, so views over it stay right.  A table has one writer at a time.
+
+    Rows are first rebalanced on the partition columns, so each task writes few partitions
+    (few, larger files) while adaptive execution still splits a partition that holds many rows.
     """
+    spark, schema = df.sparkSession, df.schema
+    before = _files(spark, path)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_back(df.sparkSession, path, df.schema)
+    else:
+        df, partition_by = df.withColumn(WHOLE, F.lit(1)), [WHOLE]
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    rest = [f for f in schema if f.name not in partition_by]
+    left = {unquote(file.rsplit("/", 1)[0]) for file in before & _files(spark, path)} if before else set()
+    if not left and not before and not _files(spark, path):  # no rows, so no partition was written
+        left = {f"{path}/{partition_by[0]}={'1' if partition_by == [WHOLE] else '__HIVE_DEFAULT_PARTITION__'}"}
+    for folder in left:
+        spark.createDataFrame([], StructType(rest)).write.mode("overwrite").parquet(folder)
+    return read_back(spark, path, schema)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

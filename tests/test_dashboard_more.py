@@ -44,16 +44,14 @@ def test_airing_post_response(spark, odd):
     spots = {}
     for a in airings:
         if a["location"] is not None and a["start_time"] is not None and a["candidates"] is not None:
-            key = (a["location"], a["candidates"], a["start_time"])
-            if a["id"] not in spots or key < spots[a["id"]]:
-                spots[a["id"]] = key
+            spots[a["id"], a["location"]] = (a["location"], a["candidates"], a["start_time"])
     by_group = defaultdict(list)
     for p in posts:
         if p["date_time"] is not None and p["dma_name"] is not None:
             by_group[(p["dma_name"], p["candidate"])].append(p)
     w = timedelta(minutes=30)
     expected = []
-    for i, (dma, cand, start) in spots.items():
+    for (i, _), (dma, cand, start) in spots.items():
         group = by_group.get((dma, cand), [])
         before = [p["polarity"] for p in group if start - w <= p["date_time"] < start]
         after = [p["polarity"] for p in group if start <= p["date_time"] < start + w]

@@ -154,6 +154,7 @@ def test_json_line_checks_match_strict_json(spark):
     lines = ['{"a":1,"b":2}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1,"a":2}', ' {"a":1} ',
              '{"a":[1,{"b":2}]}', '[1,2]', '"s"', '12', '', '  ', '{"a":1', '{"a":1},{"b":2}', 'null',
              '{"a":"x]"}', '{"a":"\\"]"}', '1 2', '{"a":1}\t', '{"a":"b\x01"}', '\x0c{"a":1}',
+             '{"id":2,"text":"x","c":3},0] trailing junk', '{"a":1},0]', '{"a":1,"b":2,"c":3},[0]]', '{"a":1,"b":2},"x"] [',
              '{"a":"tab\there"}', '{"a":\t1,\r\n"b":"x\\\\"}', '{"a":"esc\\"q\\u0041"}', '{"a":"open}']
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     rows = df.select(top_level_key_count(F.col("value")), is_json(F.col("value"))).collect()

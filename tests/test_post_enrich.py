@@ -31,3 +31,15 @@ def test_first_file_bootstrap_matches_plain_python(spark, data_root):
                                  _rows(spark, tables, "sentiment_lexicon"))
     actual = post_jobs.post_first_file_bootstrap(spark, tables).collect()
     assert_same_rows(actual, expected, list(POST_COLUMNS))
+
+
+def test_legacy_posts_are_scored_from_delivered_texts(spark, data_root, scratch_dir):
+    tables = str(data_root / "sf0.001")
+    for name in ("gazetteer", "sentiment_lexicon"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    word = spark.read.parquet(f"{tables}/sentiment_lexicon.parquet").where("kind = 'word' AND polarity > 0").first()
+    # A made-up post, delivered once more without its text.
+    lines = [("a.tweets", f'{{"id": 1, "text": "calloway {word["token"]}", "user": {{"id": 7}}}}'), ("b.tweets", '{"id": 1, "retweet_count": 2, "user": {"id": 7}}')]
+    spark.createDataFrame(lines, "file_name string, value string").write.parquet(f"{scratch_dir}/message_lines.parquet")
+    found = post_jobs.post_enrich_as_written(spark, scratch_dir).collect()
+    assert [(r["text"], r["polarity"]) for r in found] == [(f"calloway {word['token']}", word["polarity"])]

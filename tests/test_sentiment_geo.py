@@ -48,6 +48,13 @@ def test_text_cases(spark, lexicon):
         assert scores[i] == pytest.approx((p, s)), text
 
 
+def test_modifiers_without_a_factor_change_nothing(spark):
+    lexicon = spark.createDataFrame([*LEXICON[:4], ("very", "intensifier", None, None, None), ("not", "negator", None, None, None)], LEXICON_SCHEMA)
+    texts = ["very good", "not good", "not very good"]
+    units = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert {tuple(r) for r in sentiment.score_units(units, lexicon, ["id"]).collect()} == {(i, 0.5, 0.5) for i in range(3)}
+
+
 def test_sentence_split_and_scores_match_plain_python(spark, lexicon):
     # Made-up texts with odd spacing and punctuation.
     texts = ["  Hi!  Not very bad... ok?  ", "no end", "a.b.c", "  lead. trail  ", "!!!", "very very good."]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from adpulse.operators.airings import snapshot
 from adpulse.plans import matching
 from adpulse.plans.airings import snapshot_refresh
+import pytest
+
 from adpulse.sources.files import read_header_csv, read_headerless_csv, write_headerless_csv
 from adpulse.sources.sinks import append_table, overwrite_partitions, read_back, replace_table
 from adpulse.sources.tables import spread
@@ -29,7 +31,7 @@ def test_latin1_and_quoted_fields_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(rows, "name string, key int, market string")
     path = os.path.join(scratch_dir, "latin1")
     write_headerless_csv(df, path, encoding="ISO-8859-1")
-    back = read_headerless_csv(spark, path, "name string, key int, market string", encoding="ISO-8859-1")
+    back = read_headerless_csv(spark, path, "name string, key int, market string", encoding="ISO-8859-1", multiline=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     raw = b"".join(open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.startswith("part-"))
     assert "ñ".encode("latin-1") in raw
@@ -100,3 +102,27 @@ def test_spread_splits_copies_of_one_line(spark):
     assert sum(sizes) == 800
     assert len([s for s in sizes if s > 0]) > 1
     assert spread_out.columns == lines.columns
+
+
+def test_backslash_escaped_fields(spark, scratch_dir):
+    # Made-up lines of an export that escapes quotes with a backslash.
+    lines = [r'"say \"hi\"","a,b"', r'"plain","c\\"', ',"x"']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch_dir}/escaped")
+    rows = read_headerless_csv(spark, f"{scratch_dir}/escaped", "a string, b string", escape="\\").collect()
+    assert {tuple(r) for r in rows} == {('say "hi"', "a,b"), ("plain", "c\\"), (None, "x")}
+
+
+def test_failed_write_leaves_the_old_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "safe")
+    for partition_by in ([], ["day"]):
+        own = f"{path}{len(partition_by)}"
+        replace_table(spark.createDataFrame([("a", 1), ("b", 2)], "day string, n int"), own, partition_by)
+        broken = spark.range(100, numPartitions=4).selectExpr("'a' AS day", "CASE WHEN id = 99 THEN raise_error('stop') ELSE 3 END AS n")
+        with pytest.raises(Exception, match="stop"):
+            replace_table(broken, own, partition_by)
+        old = read_back(spark, own, broken.schema)
+        assert sorted(tuple(r) for r in old.collect()) == [("a", 1), ("b", 2)]
+        # Partitions that are gone, and even all rows, leave the table.
+        assert [tuple(r) for r in replace_table(spark.createDataFrame([("b", 2)], broken.schema), own, partition_by).collect()] == [("b", 2)]
+        assert replace_table(spark.createDataFrame([], broken.schema), own, partition_by).count() == 0
+        assert replace_table(spark.createDataFrame([], broken.schema), f"{own}_new", partition_by).count() == 0
