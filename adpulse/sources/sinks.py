@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 WHOLE = "whole_table"
 
 
-def _files(spark: SparkSession, path: str) -> set[str]:
-    """The data files at ``path``; none if there is no table."""
+def _files(spark: SparkSession, path: str, schema: StructType) -> set[str]:
+    """The data files at ``path``, from a listing alone; none if there is no table."""
     try:
-        return set(spark.read.parquet(path).inputFiles())
+        return set(spark.read.schema(schema).parquet(path).inputFiles())
     except AnalysisException:
         return set()
 
@@ -39,16 +39,17 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     (few, larger files) while adaptive execution still splits a partition that holds many rows.
     """
     spark, schema = df.sparkSession, df.schema
-    before = _files(spark, path)
+    before = _files(spark, path, schema)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     else:
         df, partition_by = df.withColumn(WHOLE, F.lit(1)), [WHOLE]
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     rest = [f for f in schema if f.name not in partition_by]
-    left = {unquote(file.rsplit("/", 1)[0]) for file in before & _files(spark, path)} if before else set()
-    if not left and not before and not _files(spark, path):  # no rows, so no partition was written
-        left = {f"{path}/{partition_by[0]}={'1' if partition_by == [WHOLE] else '__HIVE_DEFAULT_PARTITION__'}"}
+    after = _files(spark, path, schema)
+    left = {unquote(file.rsplit("/", 1)[0]) for file in before & after}
+    if not after:  # no rows, so no partition was written
+        left = {"/".join([path, *(f"{c}=1" if c == WHOLE else f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)])}
     for folder in left:
         spark.createDataFrame([], StructType(rest)).write.mode("overwrite").parquet(folder)
     return read_back(spark, path, schema)
