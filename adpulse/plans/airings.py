@@ -3,11 +3,15 @@ airing reports."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import airings as air
 from adpulse.operators import reports
+from adpulse.operators.feedhistory import feed_history, load_snapshot
 from adpulse.plans.common import airings, inputs
 from adpulse.schemas import AIRING_FEED
 from adpulse.session import ensure_utc, output_dir
@@ -64,6 +68,15 @@ def airing_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(airings(spark, tables_dir), output_dir(spark, tables_dir, "airings"), ["ad_date"])
 
 
+def airing_feed_history(spark: SparkSession, snapshots: Mapping[date, DataFrame], log: str, target: str) -> DataFrame:
+    """Load nightly feed snapshots, oldest first, onto the change log at ``log`` and write the
+    history of all airing versions to the table at ``target``."""
+    ensure_utc(spark)
+    for night in sorted(snapshots):
+        load_snapshot(snapshots[night], night, log)
+    return replace_table(feed_history(spark, log), target)
+
+
 def airing_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine feed rows with unreadable times, missing or unmapped markets, or no label."""
     t = inputs(spark, tables_dir)

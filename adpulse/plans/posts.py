@@ -15,7 +15,8 @@ from adpulse.functions.text import trim_blanks
 from adpulse.operators import accounts as acc
 from adpulse.operators import messages as msg
 from adpulse.operators import sentiment as sen
-from adpulse.operators.posts import enrich_posts, enrich_staged
+from adpulse.operators.homes import home_markets, with_home_markets
+from adpulse.operators.posts import attach_location, enrich_posts, enrich_staged
 from adpulse.operators.staging import cast_staging
 from adpulse.operators.versions import latest_versions, withdrawn_ids
 from adpulse.plans.common import archive, build_post_table, inputs, posts, staged_messages
@@ -117,6 +118,19 @@ def post_current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(table, output_dir(spark, tables_dir, "current_posts"), ["date"])
 
 
+def post_home_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets of posts, with the account's home market for posts that name no usable place.
+
+    Writes the post table with the added markets, as ``posts_home_market``.  Home markets are learnt
+    from all posts of the archive, whatever they are about.
+    """
+    messages = staged_messages(spark, tables_dir).select("id", "user_id", "place", "user_location")
+    located = attach_location(messages, inputs(spark, tables_dir).gazetteer)
+    table = with_home_markets(posts(spark, tables_dir), home_markets(located))
+    stored = replace_table(table, output_dir(spark, tables_dir, "posts_home_market"), ["date"])
+    return stored.select("id", "user_id", "date", "dma_name", "market_source")
+
+
 def load_staged_posts(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Load posts staged as quoted, backslash-escaped text files into the typed table at ``target``."""
     return replace_table(cast_staging(read_escaped_csv(spark, path, POST_COLUMNS)), target, ["date"])
