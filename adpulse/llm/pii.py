@@ -20,18 +20,20 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Forms that only count if the votes say so.
-SPELT_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}+){1,8}+"
+SPELT_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63}+){1,8}+"
 LOCAL_PHONE = r"(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
 KINDS = ["email", "ip", "card", "phone"]
 # First digits of payment cards by issuer.
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|3[068]|6)"
 # Endings of common mail domains.
-DOMAINS = r"(?i)\.(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"
-# Words before a span that speak for or against personal data.
-SPEAKS_FOR = r"(?i)\b(mail|contact|write|reach|call|phone|tel|mobile|fax|card|visa|pay|host|server|from|by|client)\W*$"
+DOMAINS = r"(?i)(?:\.|[\[(]dot[\])]) ?(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"
+# Words before a span that speak for or against personal data, perhaps with a short word between.
+SPEAKS_FOR = r"(?i)\b(mail|contact|write|reach|call|phone|tel|mobile|fax|card|visa|pay|host|server|from|by|client)\W*(?:(?:to|me|us|at|on|is)\W+)?$"
 SPEAKS_AGAINST = r"(?i)\b(version|v|isbn|issn|order|no|nr|serial|item|section|figure|table|license|licence)\W*$"
 CONTEXT_CHARS = 24
 VOTERS = ["pattern", "gazetteer", "context", "shape"]
+# How often each labeler is taken to be right before its votes are compared with the others'.
+TRUST = [0.95, 0.7, 0.95, 0.7]
 ACCEPTED = 0.9
 
 
@@ -102,21 +104,35 @@ def estimate(patterns: Sequence[Pattern], rounds: int = 50) -> list[float]:
 
     Expectation-maximisation over labelers that err independently: chances weigh each
     labeler's record among true and false spans of a kind, and the records give new
-    chances.  It starts from the share of votes in favour.
+    chances.  A labeler that does not vote (0) says nothing either way.  ``TRUST`` weighs as
+    much as all spans of a kind, so it decides where votes alone cannot tell true from false.
+    Spans that pass their pattern's checks are true throughout.
     """
-    chance = [(1 + sum(v > 0 for v in votes)) / (2 + sum(v != 0 for v in votes)) for _, votes, _, _ in patterns]
+    start = [sum(vote * log(trust / (1 - trust)) for vote, trust in zip(votes, TRUST)) for _, votes, _, _ in patterns]
+    chance = [1.0 if votes[0] > 0 else 1 / (1 + exp(-odds)) for (_, votes, _, _), odds in zip(patterns, start)]
+    spans: dict[int, int] = defaultdict(int)
+    for kind, _, _, n in patterns:
+        spans[kind] += n
     for _ in range(rounds):
-        record: dict[tuple, float] = defaultdict(lambda: 0.5)
+        record: dict[tuple, float] = {}
+        for kind, n in spans.items():
+            for voter, trust in enumerate(TRUST):
+                for truth, right in ((1, 1), (0, -1)):
+                    record[kind, truth, voter, right] = n * trust
+                    record[kind, truth, voter, -right] = n * (1 - trust)
         for (kind, votes, _, n), p in zip(patterns, chance):
             for truth, weight in ((1, p * n), (0, (1 - p) * n)):
-                record[kind, truth] += weight
                 for voter, vote in enumerate(votes):
-                    record[kind, truth, voter, vote] += weight
+                    if vote:
+                        record[kind, truth, voter, vote] += weight
         for i, (kind, votes, _, _) in enumerate(patterns):
-            odds = log(record[kind, 1] / record[kind, 0])
+            if votes[0] > 0:
+                continue
+            odds = 0.0  # true and false are equally likely before the votes
             for voter, vote in enumerate(votes):
-                odds += log(record[kind, 1, voter, vote] / (record[kind, 1] + 1))
-                odds -= log(record[kind, 0, voter, vote] / (record[kind, 0] + 1))
+                if vote:
+                    odds += log(record[kind, 1, voter, vote] / (record[kind, 1, voter, 1] + record[kind, 1, voter, -1]))
+                    odds -= log(record[kind, 0, voter, vote] / (record[kind, 0, voter, 1] + record[kind, 0, voter, -1]))
             chance[i] = 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
     return chance
 
@@ -130,7 +146,7 @@ def fit_classifier(patterns: Sequence[Pattern], chance: Sequence[float], rounds:
     for _ in range(rounds):
         slope: dict[tuple, float] = defaultdict(float)
         for (kind, votes, digits, n), wanted in zip(patterns, chance):
-            features = [("kind", kind), ("digits", kind, digits), *[(name, v) for name, v in zip(VOTERS, votes)]]
+            features = [("kind", kind), ("digits", kind, digits), *[(name, v) for name, v in zip(VOTERS, votes) if v]]
             guess = 1 / (1 + exp(-max(-30.0, min(30.0, sum(weights[f] for f in features)))))
             for f in features:
                 slope[f] += (wanted - guess) * n / total
