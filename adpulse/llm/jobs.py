@@ -54,7 +54,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the certain spans, and all spans."""
     found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("certain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("certain")), 256).alias("base_sha256"),
                         pii.listed(F.col("spans")).alias("spans"))
