@@ -68,3 +68,11 @@ def test_all_phrases_in_one_search(spark):
     posts = spark.createDataFrame([(1, "one two three"), (1, "two")], "k int, text string")
     phrases = spark.createDataFrame([("two",), ("two three",), ("two",), ("four",)], "phrase string")
     assert {tuple(r) for r in phrase_mentions(posts, phrases, ["k"]).collect()} == {(1, "two", 2), (1, "two three", 1)}
+
+
+def test_posts_are_never_broadcast(spark, capsys):
+    posts = spark.range(10).selectExpr("id AS k", "concat('one two ', id) AS text")
+    phrases = spark.range(10_000).selectExpr("concat('subject ', id) AS phrase")
+    phrase_mentions(posts, phrases, ["k"]).explain()
+    plan = capsys.readouterr().out
+    assert "Inner, BuildRight" in plan and "BuildLeft" not in plan
