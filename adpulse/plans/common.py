@@ -5,14 +5,17 @@ Parsing the archive and enriching posts are the costly steps, and most jobs read
 results.  Both are kept as stored tables, versioned by a signature of the input files
 they are built from (paths, sizes and modification times, listed with the
 ``binaryFile`` source and folded on the executors) and a version number of their content.
-The version is noted beside the table once it is complete.  A job that finds another
-version, because an input or the code has changed, replaces the table first.
+A job reads the newest complete build of the current version and builds one when there is
+none, because an input or the code has changed.  Each build has a folder of its own, so a
+rebuild takes no file from jobs that still read the one before.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -63,26 +66,33 @@ def input_signature(spark: SparkSession, tables_dir: str, names: Sequence[str])
     return f"{TABLE_VERSION}:{row['n']}:{row['h']}"
 
 
-def _noted_version(spark: SparkSession, path: str) -> str | None:
-    """The version of the table at ``path``, from a file listing (no Spark job)."""
+def _newest_build(spark: SparkSession, version_dir: str) -> str | None:
+    """Folder of the newest complete build of a version, from a file listing (no Spark job)."""
     try:
-        files = spark.read.text(f"{path}_version").inputFiles()
+        files = spark.read.text(f"{version_dir}/ready_*").inputFiles()
     except AnalysisException:
         return None
-    return next((m.group(1) for f in files if (m := re.search(r"/version=(\w+)/", f))), None)
+    builds = [m.group(1) for f in files if (m := re.search(r"/ready_(\w+)/", f))]
+    return f"{version_dir}/build_{max(builds)}" if builds else None
 
 
 def _stored_path(spark: SparkSession, tables_dir: str, name: str, names: Sequence[str],
                  build: Callable[[], DataFrame], partition_by: Sequence[str] = (), force: bool = False) -> str:
     """Folder of the stored dataset ``name`` for the current inputs and code, built first when
-    there is none (or when ``force``)."""
+    there is none (or when ``force``).
+
+    A build is marked ready once it is complete.  Earlier builds stay as they are for jobs
+    that read them; they can be deleted once none does.
+    """
     ensure_utc(spark)
-    path = output_dir(spark, tables_dir, name)
     version = hashlib.sha1(input_signature(spark, tables_dir, names).encode("utf-8")).hexdigest()[:16]
-    if force or _noted_version(spark, path) != version:
+    version_dir = output_dir(spark, tables_dir, f"{name}/v_{version}")
+    path = None if force else _newest_build(spark, version_dir)
+    if path is None:
+        made = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        path = f"{version_dir}/build_{made}"
         replace_table(build(), path, partition_by)
-        note = spark.range(1).select(F.lit("").alias("value"), F.lit(version).alias("version"))
-        note.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("version").text(f"{path}_version")
+        spark.range(1).select(F.lit(made)).write.text(f"{version_dir}/ready_{made}")
     return path
 
 

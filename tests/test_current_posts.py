@@ -6,6 +6,8 @@ import json
 
 import pytest
 
+from adpulse.operators.homes import with_home_markets
+from adpulse.plans import common
 from adpulse.plans import posts as post_jobs
 from adpulse.schemas import POST_COLUMNS
 from tests import bruteforce
@@ -66,3 +68,10 @@ def test_ties_notices_and_reruns(spark, data_root, scratch_dir):
     assert texts() == {1: "calloway new", 2: "trumbull a", 5: "calloway stays"}
     write(first + first[:3] + [("d.tweets", notice % 1)])
     assert texts() == {2: "trumbull a", 5: "calloway stays"}
+
+
+def test_home_markets_join_posts_across_a_rebuild(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    held = with_home_markets(common.posts(spark, tables), spark.createDataFrame([], "user_id long, home_market string"))
+    rows = post_jobs.post_enrich_batch(spark, tables).count()
+    assert rows > 0 and len(held.collect()) == rows
