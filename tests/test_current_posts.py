@@ -75,3 +75,10 @@ def test_home_markets_join_posts_across_a_rebuild(spark, data_root):
     held = with_home_markets(common.posts(spark, tables), spark.createDataFrame([], "user_id long, home_market string"))
     rows = post_jobs.post_enrich_batch(spark, tables).count()
     assert rows > 0 and len(held.collect()) == rows
+
+
+def test_a_rebuild_leaves_readers_their_files(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    trimmed = post_jobs.post_trim_strings(spark, tables)
+    rows = post_jobs.post_enrich_batch(spark, tables).count()
+    assert rows > 0 and len(trimmed.collect()) == rows
