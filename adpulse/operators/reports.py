@@ -152,64 +152,36 @@ def airing_response(airings: DataFrame, posts: DataFrame, window_minutes: int =
     before and after it started, with their mean polarity.  An airing whose feed spelling
     maps to several master markets has a row for each.
 
-    A range join done as equi-joins on pre-summed posts.  Posts are summed per (market,
-    contender, second) and per (market, contender, minute).  Each airing's two ranges
-    are cut into the whole minutes they cover, joined to the per-minute sums, and at
-    most two partial minutes at the range ends, joined to the per-second sums of that
-    minute with the exact bounds applied.  An airing thus meets at most about 300 summed
-    rows, however many posts or other airings share its market and time.
+    A range join done with running sums.  Posts are summed per (market, contender, second), and
+    time is cut into blocks as long as the window.  Each range then ends in the block after the
+    one it starts in, so it is the rest of one block and the beginning of the next.  A start
+    time thus costs three rows, however many airings share it and however long the window is,
+    and no block holds more rows than it has seconds.
     """
-    w = window_minutes * 60
+    w, keys, sums = window_minutes * 60, ["dma_name", "candidate"], ("n", "sum_p", "cnt_p")
     per_second = (posts.where(F.col("date_time").isNotNull() & F.col("dma_name").isNotNull())
-                  .groupBy("dma_name", "candidate", F.col("date_time").cast("long").alias("t"))
+                  .groupBy(*keys, F.col("date_time").cast("long").alias("t"))
                   .agg(F.count("*").alias("n"), F.sum("polarity").alias("sum_p"),
-                       F.count("polarity").alias("cnt_p"))
-                  .withColumn("minute", F.floor(F.col("t") / 60)))
-    per_minute = (per_second.groupBy("dma_name", "candidate", "minute")
-                  .agg(F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")))
+                       F.count("polarity").alias("cnt_p")))
     spots = (airings.where(F.col("location").isNotNull() & F.col("start_time").isNotNull()
                            & F.col("candidates").isNotNull())
              .groupBy("id", F.col("location").alias("dma_name")).agg(F.min(F.struct("candidates", "start_time")).alias("a"))
-             .select("id", "dma_name", F.col("a.candidates").alias("candidate"), F.col("a.start_time").alias("start_time")))
-    s_ = F.col("start_time").cast("long")
-    ranges = spots.select("id", "dma_name", "candidate", F.explode(F.array(
-        F.struct(F.lit("before").alias("side"), (s_ - w).alias("lo"), s_.alias("hi")),
-        F.struct(F.lit("after").alias("side"), s_.alias("lo"), (s_ + w).alias("hi")),
-    )).alias("r")).select("id", "dma_name", "candidate", "r.*")
-
-    lo, hi = F.col("lo"), F.col("hi")
-    first_full, last_full = F.ceil(lo / 60), F.floor(hi / 60) - 1
-    full = ranges.select("id", "dma_name", "candidate", "side", F.explode(
-        F.when(first_full <= last_full, F.sequence(first_full, last_full))).alias("minute"))
-    lo_minute, hi_minute = F.floor(lo / 60), F.floor(hi / 60)
-    head = F.when(lo % 60 != 0, F.struct(lo_minute.alias("minute"), lo.alias("plo"),
-                                         F.least(hi, (lo_minute + 1) * 60).alias("phi")))
-    tail = F.when((hi % 60 != 0) & ((lo % 60 == 0) | (hi_minute != lo_minute)),
-                  F.struct(hi_minute.alias("minute"), F.greatest(lo, hi_minute * 60).alias("plo"), hi.alias("phi")))
-    partial = (ranges.select("id", "dma_name", "candidate", "side",
-                             F.explode(F.filter(F.array(head, tail), lambda x: x.isNotNull())).alias("p"))
-               .select("id", "dma_name", "candidate", "side", "p.*"))
-
-    keys = ["dma_name", "candidate", "minute"]
-    sums = [F.sum("n").alias("n"), F.sum("sum_p").alias("sum_p"), F.sum("cnt_p").alias("cnt_p")]
-    from_full = full.join(per_minute, keys).groupBy("id", "dma_name", "side").agg(*sums)
-    from_partial = (partial.join(per_second, keys).where((F.col("t") >= F.col("plo")) & (F.col("t") < F.col("phi")))
-                    .groupBy("id", "dma_name", "side").agg(*sums))
-    both = from_full.unionByName(from_partial)
-
-    def side(name: str, c: str):
-        return F.sum(F.when(F.col("side") == name, F.col(c)))
-
-    per_airing = both.groupBy("id", "dma_name").agg(
-        side("before", "n").alias("nb"), side("after", "n").alias("na"),
-        side("before", "sum_p").alias("pb"), side("after", "sum_p").alias("pa"),
-        side("before", "cnt_p").alias("cb"), side("after", "cnt_p").alias("ca"))
-    out = spots.join(per_airing, ["id", "dma_name"], "left")
-    return out.select("id", "dma_name", "candidate", "start_time",
-                      F.coalesce("nb", F.lit(0)).cast("long").alias("posts_before"),
-                      F.coalesce("na", F.lit(0)).cast("long").alias("posts_after"),
-                      F.when(F.col("cb") > 0, F.col("pb") / F.col("cb")).alias("avg_polarity_before"),
-                      F.when(F.col("ca") > 0, F.col("pa") / F.col("ca")).alias("avg_polarity_after"))
+             .select("id", "dma_name", F.col("a.candidates").alias("candidate"), F.col("a.start_time").alias("start_time"),
+                     F.col("a.start_time").cast("long").alias("start")))
+    start, t = F.col("start"), F.col("t")
+    bounds = spots.select(*keys, "start").distinct().select("*", F.explode(F.array(start - w, start, start + w)).alias("t"))
+    line = per_second.unionByName(bounds, allowMissingColumns=True).withColumn("block", F.floor(t / w))
+    # A second's posts come after a bound at that second.
+    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until, since = block.orderBy(t, start.isNull()), block.orderBy(t.desc(), start.isNull().desc())
+    summed = line.select(*keys, "start", "t", *[F.sum(c).over(until).alias(f"{c}_until") for c in sums],
+                         *[F.sum(c).over(since).alias(f"{c}_since") for c in sums]).where(start.isNotNull())
+    before = [F.sum(F.when(t < start, F.col(f"{c}_since")).when(t == start, F.col(f"{c}_until"))).alias(f"{c}_before") for c in sums]
+    after = [F.sum(F.when(t == start, F.col(f"{c}_since")).when(t > start, F.col(f"{c}_until"))).alias(f"{c}_after") for c in sums]
+    out = spots.join(summed.groupBy(*keys, "start").agg(*before, *after), [*keys, "start"], "left")
+    count = lambda side: F.coalesce(f"n_{side}", F.lit(0)).cast("long").alias(f"posts_{side}")
+    mean = lambda side: F.when(F.col(f"cnt_p_{side}") > 0, F.col(f"sum_p_{side}") / F.col(f"cnt_p_{side}")).alias(f"avg_polarity_{side}")
+    return out.select("id", "dma_name", "candidate", "start_time", count("before"), count("after"), mean("before"), mean("after"))
 
 
 def account_market_spread(posts: DataFrame, min_markets: int = 2) -> DataFrame:
