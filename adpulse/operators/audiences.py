@@ -15,10 +15,16 @@ SKETCH_SIZE = 12  # log2 of the accounts a sketch keeps; below that counts are e
 
 def account_summaries(posts: DataFrame) -> DataFrame:
     """``(dma_name, date, calloway, trumbull)``: per market and day, a sketch of the accounts that
-    post about each contender.  Sketches can be merged and intersected later."""
+    post about each contender.  Sketches can be merged and intersected later.
+
+    Each account first becomes one row per market and day, and those rows meet before they are
+    sketched, so there is one sketch per market and day and not one in every task that has posts of it.
+    """
     rows = located(posts).where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
-    about = lambda name: F.when(F.col("candidate").isin(name, "both"), F.col("user_id"))
-    return rows.groupBy("dma_name", "date").agg(*[F.theta_sketch_agg(about(name), SKETCH_SIZE).alias(name) for name in CONTENDERS])
+    about = [F.max(F.coalesce(F.col("candidate").isin(name, "both"), F.lit(False))).alias(name) for name in CONTENDERS]
+    users = rows.groupBy("dma_name", "date", "user_id").agg(*about).repartition("dma_name", "date")
+    return users.groupBy("dma_name", "date").agg(
+        *[F.theta_sketch_agg(F.when(F.col(name), F.col("user_id")), SKETCH_SIZE).alias(name) for name in CONTENDERS])
 
 
 def audience_overlap(summaries: DataFrame, days: int = 7) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from adpulse.operators import rollups as ru
+from adpulse.operators.audiences import account_summaries
 from adpulse.operators.posts import enrich_staged
 from adpulse.plans import accounts, common, dashboard, geo, matching
 from adpulse.plans import posts as post_jobs
@@ -65,3 +66,14 @@ def test_alignment_joins_aggregated_sides(spark, folder, capsys):
     assert "FullOuter" in head
     before_join = head.split("FullOuter", 1)[1]
     assert before_join.count("HashAggregate") >= 4
+
+
+def test_start_times_are_not_spread_over_minutes(spark, folder, capsys):
+    assert "sequence(" not in plan_text(dashboard.airing_post_response(spark, folder), capsys)
+
+
+def test_accounts_meet_before_they_are_sketched(spark, folder, capsys):
+    capsys.readouterr()
+    account_summaries(common.posts(spark, folder)).explain()
+    sketched = capsys.readouterr().out.split("partial_theta_sketch_agg")[0]
+    assert "theta_sketch_agg" in sketched and "Exchange" not in sketched
