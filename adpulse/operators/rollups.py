@@ -83,28 +83,29 @@ def post_rollup(posts: DataFrame, account_scores: DataFrame, keep_blank: bool =
 
     ``account_scores`` holds ``(screen_name, score)`` rows; an account matching k rows
     counts k times, one with none counts once with a null score.  A score of exactly
-    ``threshold`` (or null) is in neither class.
+    ``threshold`` (or null) is in neither class.  Score rows are counted per account first, so
+    posts meet one row per account however many scores it has.
     """
     keyed = relevant_located(posts, keep_blank).withColumnRenamed("date", "tweet_date")
     partial = _per_account(keyed, POST_ROLLUP_KEYS)
-    scores = account_scores.select(F.col("screen_name").alias("user_screen_name"), "score")
-    joined = partial.join(scores, "user_screen_name", "left")
-    bot = F.col("score") > threshold
-    human = F.col("score") < threshold
+    scores = account_scores.groupBy(F.col("screen_name").alias("user_screen_name")).agg(
+        F.count("*").alias("every"), F.count_if(F.col("score") > threshold).alias("bot"),
+        F.count_if(F.col("score") < threshold).alias("human"))
+    joined = partial.join(scores, "user_screen_name", "left").withColumn("every", F.coalesce("every", F.lit(1)))
 
-    def part(cond, c):
-        return F.sum(F.when(cond, F.col(c)))
+    def part(times, c):
+        return F.sum(F.when(F.col(times) > 0, F.col(times) * F.col(c)))
 
     out = joined.groupBy(*POST_ROLLUP_KEYS).agg(
-        F.sum("n").alias("tweetcount"),
-        F.sum("n_pos").alias("positive_tweet_count"),
-        F.sum("n_neg").alias("negative_tweet_count"),
-        (F.sum("sum_p") / F.sum("cnt_p")).alias("avg_polarity"),
-        (F.sum("sum_s") / F.sum("cnt_s")).alias("avg_subjectivity"),
-        (part(bot, "sum_p") / part(bot, "cnt_p")).alias("avg_bot_polarity"),
-        (part(human, "sum_p") / part(human, "cnt_p")).alias("avg_non_bot_polarity"),
-        F.coalesce(part(bot, "n"), F.lit(0)).alias("bot_tweet_count"),
-        F.coalesce(part(human, "n"), F.lit(0)).alias("non_bot_tweet_count"),
+        part("every", "n").alias("tweetcount"),
+        part("every", "n_pos").alias("positive_tweet_count"),
+        part("every", "n_neg").alias("negative_tweet_count"),
+        (part("every", "sum_p") / part("every", "cnt_p")).alias("avg_polarity"),
+        (part("every", "sum_s") / part("every", "cnt_s")).alias("avg_subjectivity"),
+        (part("bot", "sum_p") / part("bot", "cnt_p")).alias("avg_bot_polarity"),
+        (part("human", "sum_p") / part("human", "cnt_p")).alias("avg_non_bot_polarity"),
+        F.coalesce(part("bot", "n"), F.lit(0)).alias("bot_tweet_count"),
+        F.coalesce(part("human", "n"), F.lit(0)).alias("non_bot_tweet_count"),
     )
     return out
 

@@ -10,6 +10,7 @@ import pytest
 
 from adpulse.operators import reports
 from adpulse.operators.reports import airing_response
+from adpulse.operators.rollups import post_rollup
 from adpulse.plans import accounts, dashboard
 from adpulse.plans import airings as airing_jobs
 from adpulse.plans import posts as post_jobs
@@ -315,3 +316,13 @@ def test_published_tables_open_by_name(spark, data_root):
         table = spark.table(name)
         assert sorted(table.columns) == sorted(expected.columns)
         assert_same_rows(table.collect(), expected.collect(), expected.columns)
+
+
+def test_rollup_of_an_account_with_very_many_scores(spark):
+    posts = spark.range(20_000).selectExpr("'M' AS dma_name", "'both' AS candidate", "date_add(DATE'2016-10-01', int(id % 90)) AS date",
+                                           "int(id / 90) AS five_minute_interval", "'a' AS user_screen_name", "0.5D AS polarity", "0.25D AS subjectivity")
+    scores = spark.range(1_000_000).selectExpr("'a' AS screen_name", "CASE id % 4 WHEN 0 THEN 0.9D WHEN 1 THEN 0.1D WHEN 2 THEN 0.4D END AS score")
+    rows = post_rollup(posts, scores).collect()
+    assert len(rows) == 20_000
+    assert {(r["tweetcount"], r["bot_tweet_count"], r["non_bot_tweet_count"], r["avg_polarity"], r["avg_bot_polarity"]) for r in rows} == {
+        (1_000_000, 250_000, 250_000, 0.5, 0.5)}
