@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -144,26 +144,50 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out = []
 
 
-def _bit(row: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """The bit of a line's place in the filter of chosen lines."""
-    mixed = (row.astype(np.uint64) ^ (line.astype(np.uint64) * np.uint64(STEP))) * np.uint64(STEP)
-    return (mixed >> np.uint64(38)).astype(np.int64)
+def _bit(key: np.ndarray, line: np.ndarray | None = None) -> np.ndarray:
+    """The bit of a key, or of a line's place (``row`` and ``line``), in a filter."""
+    mixed = key.astype(np.uint64)
+    if line is not None:
+        mixed ^= line.astype(np.uint64) * np.uint64(STEP)
+    return (mixed * np.uint64(STEP) >> np.uint64(38)).astype(np.int64)
 
 
-def _marked(chosen: DataFrame) -> bytes:
-    """A bitmap of ``FILTER_BITS`` bits with those of the chosen lines set."""
+def _marked(chosen: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with those of the chosen keys or places set."""
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = _bit(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            at = _bit(*(column.to_numpy() for column in batch.columns))
             yield pa.RecordBatch.from_arrays([pa.array(at)], names=["bit"])
 
-    parts = (chosen.select("row", "line").mapInArrow(bits, "bit long")
+    parts = (chosen.mapInArrow(bits, "bit long")
              .groupBy(F.shiftright("bit", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).collect())
     whole = bytearray(FILTER_BITS // 8)
     for part, own in parts:
         whole[4096 * part:4096 * part + 4096] = own
-    return bytes(whole)
+    return np.frombuffer(bytes(whole), dtype=np.uint8)
+
+
+def _is_marked(marked: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (marked[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def _sharing(rows: DataFrame, key: str, spread: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+             schema: str | None = None) -> DataFrame:
+    """``rows``, or what ``spread`` makes of them, without most rows whose ``key`` no other has.
+
+    Nearly all keys occur once.  Only the keys are shuffled to count them; a bitmap of the
+    repeated ones then tells which rows are worth a shuffle.  Rows that only share a bit
+    with a repeated key stay in as well, so readers still count.
+    """
+    made = rows.mapInArrow(spread, schema) if schema else rows
+    marked = _marked(made.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > 1).select(key))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in spread(batches):  # in the same worker, which halves their number
+            yield batch.filter(pa.array(_is_marked(marked, _bit(batch.column(key).to_numpy()))))
+
+    return stored(rows.mapInArrow(pick, schema or rows.schema))
 
 
 def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -173,7 +197,7 @@ def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     the chosen ones, and the join drops those that only share a bit.  With very many chosen
     lines more pass the bitmap; the result is the same.
     """
-    marked = np.frombuffer(_marked(chosen), dtype=np.uint8)
+    marked = _marked(chosen.select("row", "line"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +206,7 @@ def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             at = np.repeat(np.arange(len(texts)), counts)
             line = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
             bit = _bit(batch.column(1).to_numpy()[at], line)
-            hits = np.flatnonzero(marked[bit >> 3] >> (bit & 7) & 1)
+            hits = np.flatnonzero(_is_marked(marked, bit))
             content = [texts[i][j] for i, j in zip(at[hits].tolist(), line[hits].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(i).take(pa.array(at[hits])) for i in range(2)],
@@ -213,14 +237,14 @@ PLACE = ("doc_id", "row", "line")
 
 def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Of the first occurrences of all lines, those one edit from an earlier one."""
-    halves = firsts.select("row", "line", F.explode("halves").alias("half"))
+    halves = _sharing(firsts.select("row", "line", F.explode("halves").alias("half")), "half")
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("half")
     side = (F.when(F.col("half").bitwiseAND(1) == 1, HEAD).otherwise(TAIL)
             * F.when(F.col("half").bitwiseAND(2) == 2, BY_CHARS).otherwise(1))
     chosen = materialize(halves.join(common, "half", "left_semi").groupBy("row", "line")
                          .agg(F.bit_or(side).alias("shared")))
     lines = materialize(_texts_of(docs, chosen))
-    variants = lines.mapInArrow(_neighbourhoods, "doc_id long, row long, line int, variant long, kind byte")
+    variants = _sharing(lines, "variant", _neighbourhoods, "doc_id long, row long, line int, variant long, kind byte")
     place = F.struct(*PLACE)
     earliest = (variants.groupBy("variant")
                 .agg(F.count("*").alias("n"), F.min(F.when(F.col("kind") == WHOLE, place)).alias("whole"),
@@ -259,13 +283,15 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     lines = stored(keyed.select("doc_id", "row", "text").mapInArrow(
         _lines, "doc_id long, row long, line int, key binary, halves array<long>"))
-    firsts = stored(lines.groupBy("key").agg(F.min(F.struct(*PLACE, "halves")).alias("first"))
-                    .select("key", "first.row", "first.line", "first.halves"))
-    near = _near_copies(keyed, firsts).withColumn("near", F.lit(True))
-    marks = (firsts.select("key", "row", "line").join(near, ["row", "line"], "left")
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct(*PLACE, "halves")).alias("first"), F.count("*").alias("copies"))
+                    .select("key", "first.row", "first.line", "first.halves", "copies"))
+    near = materialize(_near_copies(keyed, firsts))
+    marks = (firsts.where(F.col("copies") > 1).select("key", "row", "line")
+             .join(near.withColumn("near", F.lit(True)), ["row", "line"], "left")
              .select("key", F.col("row").alias("first_row"), F.col("line").alias("first_line"), "near"))
     gone = (lines.select("row", "line", "key").join(marks, "key")
             .where(F.col("near").isNotNull() | (F.col("row") != F.col("first_row")) | (F.col("line") != F.col("first_line")))
+            .select("row", "line").union(near)
             .groupBy("row").agg(F.collect_set("line").alias("gone")))
     joined = docs.select(F.struct("*").alias("doc")).join(gone, F.xxhash64("doc.doc_id", "doc.text") == gone["row"], "left")
     touched = F.when(F.col("gone").isNotNull(), F.col("doc.text"))

@@ -163,6 +163,28 @@ def test_misspelt_short_lines_go(spark):
     assert gone == {2, 3, 8, 10}
 
 
+def test_only_rows_with_shared_keys_are_shuffled(spark):
+    rnd = random.Random(8)
+    keys = [rnd.getrandbits(64) - (1 << 63) for _ in range(20_000)]
+    rows = list(enumerate([*keys, *keys[:300], *keys[:100]]))
+    found = {tuple(r) for r in lines._sharing(spark.createDataFrame(rows, "id long, key long"), "key").collect()}
+    shared = {(i, k) for i, k in rows if k in set(keys[:300])}
+    assert shared <= found <= set(rows)
+    assert len(found) < len(shared) + 20  # a few others have the bit of a shared key
+    assert lines._sharing(spark.createDataFrame([], "id long, key long"), "key").count() == 0
+
+
+def test_line_dedup_with_a_full_bitmap(spark, monkeypatch):
+    """However many rows pass the bitmap, the same lines go."""
+    rnd = random.Random(4)
+    pool = [" ".join(rnd.choice(["read", "more", "about", "this", "town"]) for _ in range(rnd.randint(2, 12))) for _ in range(40)]
+    pool += [line.replace("town", "towns", 1) for line in pool] + pool[:9]
+    rows = [(i, "\n".join(pool[3 * i:3 * i + 3])) for i in range(len(pool) // 3 + 1)]
+    monkeypatch.setattr(lines, "_marked", lambda chosen: np.full(lines.FILTER_BITS // 8, 255, dtype=np.uint8))
+    found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == slow_dedup(rows)
+
+
 def slow_vector_links(rows, similarity=0.98):
     ok = [(i, np.array(v, dtype=np.float64), lab) for i, v, lab in rows if v and lab is not None and None not in v
           and np.isfinite(np.array(v, dtype=np.float64)).all() and np.any(v)]
