@@ -17,11 +17,38 @@ from adpulse.llm.workers import ready_workers
 # How texts are split before encoding; each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTION_CHARS = 3
-CACHED = 300_000
+CACHED = 50_000  # entries that a table gets before those not used meanwhile go
 SHARED_BYTES = 64  # prefixes up to this length are shared by all pieces
 BATCH_ROWS = 500
 
 
+class Recent(dict):
+    """What was used lately, None for any other key.
+
+    After ``CACHED`` new entries, those that were not used since the last time go.  Frequent ones
+    stay, so a small table finds nearly as much as one that holds everything.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.older = {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        return value if value is None else self.keep(key, value)
+
+    def keep(self, key, value):
+        if len(self) >= CACHED:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
+
 class Encoder:
     """Encodes with the ranks of a ``.tiktoken`` file (base64 token and rank on each line).
 
@@ -43,9 +70,9 @@ class Encoder:
             lengths.setdefault(token[-2:], {1}).add(len(token))
         self.lengths = {end: sorted(found) for end, found in lengths.items()}
         self.split = regex.compile(SPLIT).findall
-        self.last: dict[bytes, int] = {}
-        self.fit: dict[int, bool] = {}
-        self.packed: dict[str, bytes] = {}
+        self.last = Recent()  # token by prefix
+        self.fit = Recent()  # whether two tokens stay as they are
+        self.packed = Recent()  # token ids by word
         size = max(self.tokens) + 1
         self.sizes = np.array([len(self.tokens.get(i, b"")) for i in range(size)], dtype=np.int64)
         self.begins = np.cumsum(self.sizes) - self.sizes
@@ -64,10 +91,7 @@ class Encoder:
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` after ``before`` stays as it is (-1: whether it stands alone)."""
         pair = [token] if before < 0 else [before, token]
-        if len(self.fit) > CACHED:
-            self.fit.clear()
-        known = self.fit[before << 32 | token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
-        return known
+        return self.fit.keep(before << 32 | token, self.merged(b"".join(self.tokens[t] for t in pair)) == pair)
 
     def last_token(self, piece: bytes, end: int, last: list[int]) -> int:
         """The last token of the encoding of ``piece[:end]``, from those of shorter prefixes."""
@@ -79,7 +103,7 @@ class Encoder:
             token = ids.get(piece[start:end])
             if token is not None:
                 before = last[start]
-                known = fit.get(before << 32 | token)
+                known = fit[before << 32 | token]
                 if known or known is None and self.fits(before, token):
                     return token
         raise ValueError("the vocabulary lacks single bytes")
@@ -88,14 +112,12 @@ class Encoder:
         """The token ids of one match of the split pattern."""
         if piece in self.ids:
             return [self.ids[piece]]
-        if len(self.last) > CACHED:
-            self.last.clear()
         last = [-1]  # by the length of the prefix
         for end in range(1, min(len(piece), SHARED_BYTES) + 1):
             prefix = piece[:end]
-            token = self.last.get(prefix)
+            token = self.last[prefix]
             if token is None:
-                token = self.last[prefix] = self.last_token(piece, end, last)
+                token = self.last.keep(prefix, self.last_token(piece, end, last))
             last.append(token)
         for end in range(len(last), len(piece) + 1):
             last.append(self.last_token(piece, end, last))
@@ -108,20 +130,18 @@ class Encoder:
     def pack(self, piece: str) -> bytes:
         packed = np.array(self.encode_piece(piece.encode("utf-8", "replace")), dtype="<i4").tobytes()
         if len(piece) <= SHARED_BYTES:
-            if len(self.packed) > CACHED:
-                self.packed.clear()
-            self.packed[piece] = packed
+            self.packed.keep(piece, packed)
         return packed
 
     def forget(self) -> None:
-        """Free the tables of words and prefixes."""
-        self.packed.clear()
-        self.last.clear()
+        """Free the tables of words, prefixes and pairs of tokens."""
+        for table in (self.packed, self.last, self.fit):
+            table.forget()
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        known = self.packed.get
-        return np.frombuffer(b"".join([known(p) or self.pack(p) for p in self.split(text)]), dtype="<i4")
+        known = self.packed
+        return np.frombuffer(b"".join([known[p] or self.pack(p) for p in self.split(text)]), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
